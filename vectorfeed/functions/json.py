@@ -29,3 +29,43 @@ def is_json_object(text: Column) -> Column:
 def has_repeated_keys(keys: Column) -> Column:
     """True when an array of field names holds a name twice."""
     return F.size(F.array_distinct(keys)) < F.size(keys)
+
+
+# An escaped UTF-16 surrogate pair (😀), not preceded by a backslash.
+_SURROGATE_PAIR = r"(?<!\\)\\u([dD][89abAB][0-9a-fA-F]{2})\\u([dD][c-fC-F][0-9a-fA-F]{2})"
+
+
+def _hex_byte(value: Column) -> Column:
+    return F.lpad(F.hex(value), 2, "0")
+
+
+def _pair_to_char(match: Column) -> Column:
+    """The character an escaped surrogate pair stands for, built from its UTF-8 bytes."""
+    high = F.conv(F.substr(match, F.lit(3), F.lit(4)), 16, 10).cast("long")
+    low = F.conv(F.substr(match, F.lit(9), F.lit(4)), 16, 10).cast("long")
+    cp = F.lit(0x10000) + F.shiftleft(high - 0xD800, 10) + (low - 0xDC00)
+    utf8 = F.concat(
+        _hex_byte(F.shiftright(cp, 18).bitwiseOR(F.lit(0xF0))),
+        _hex_byte(F.shiftright(cp, 12).bitwiseAND(F.lit(0x3F)).bitwiseOR(F.lit(0x80))),
+        _hex_byte(F.shiftright(cp, 6).bitwiseAND(F.lit(0x3F)).bitwiseOR(F.lit(0x80))),
+        _hex_byte(cp.bitwiseAND(F.lit(0x3F)).bitwiseOR(F.lit(0x80))),
+    )
+    return F.decode(F.unhex(utf8), "UTF-8")
+
+
+def unescape_surrogate_pairs(text: Column) -> Column:
+    """Write characters outside the Basic Multilingual Plane as themselves in JSON text.
+
+    When Spark turns a nested JSON value back into text it escapes such a
+    character as a surrogate pair (``\\uD83D\\uDE00``).  The pairs are found,
+    turned into their characters, and the text is stitched back together.
+    """
+    parts = F.split(text, _SURROGATE_PAIR, -1)
+    chars = F.transform(F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), 0), _pair_to_char)
+    stitched = F.array_join(F.zip_with(parts, F.concat(chars, F.array(F.lit(""))), lambda p, c: F.concat(p, c)), "")
+    return F.when(text.rlike(_SURROGATE_PAIR), stitched).otherwise(text)
+
+
+def unescape_map_values(doc: Column) -> Column:
+    """``unescape_surrogate_pairs`` on every value of a name-to-text map."""
+    return F.transform_values(doc, lambda _, v: unescape_surrogate_pairs(v))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vectorfeed.functions.json import has_repeated_keys, is_json_object
+from vectorfeed.functions.json import has_repeated_keys, is_json_object, unescape_map_values
 from vectorfeed.functions.pyliteral import python_literal
 from vectorfeed.functions.text import utf8_text
 from vectorfeed.schemas import CHANGE_EVENT_DDL
@@ -48,7 +48,7 @@ def document_map(text: Column) -> Column:
     NULL when the text is not one JSON object or a field name repeats.
     """
     raw = F.from_json(text, "MAP<STRING, STRING>")
-    return F.when(is_json_object(text) & ~has_repeated_keys(F.map_keys(raw)), raw)
+    return F.when(is_json_object(text) & ~has_repeated_keys(F.map_keys(raw)), unescape_map_values(raw))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         .withColumn("cluster_t", F.col("_event.clusterTime.$timestamp.t"))
         .withColumn("cluster_i", F.col("_event.clusterTime.$timestamp.i"))
         .withColumn("doc_present", raw_doc.isNotNull())
-        .withColumn("doc", F.when(raw_doc.isNotNull() & ~repeated, raw_doc))
+        .withColumn("doc", F.when(raw_doc.isNotNull() & ~repeated, unescape_map_values(raw_doc)))
         .withColumn("reason", reason)
         .drop("_event")
     )
