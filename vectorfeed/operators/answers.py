@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vectorfeed.functions.json import is_one_json_value
 from vectorfeed.functions.url import query_param
 from vectorfeed.functions.vectors import vector_problem
+from vectorfeed.operators.rows import keep_where
 from vectorfeed.schemas import EMBEDDING_DIM
 
 # Defaults of the question service: request path, parameter, chat model and prompt.
@@ -55,7 +56,7 @@ def default_empty_context(
     ``questions``: ``query_id, question`` (NULL questions are dropped);
     ``hit_texts``: ``query_id, texts, n_hits`` from ``collect_hit_texts``.
     """
-    asked = questions.where(F.col("question").isNotNull())
+    asked = keep_where(questions, F.col("question").isNotNull())
     vectors = question_vectors.select("query_id", "embedding", F.lit(True).alias("_has_vector"))
     joined = asked.join(vectors, "query_id", "left").join(hit_texts, "query_id", "left")
     return joined.select(

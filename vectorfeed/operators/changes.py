@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vectorfeed.functions.json import has_repeated_keys, is_json_object, unescape_map_values
 from vectorfeed.functions.pyliteral import python_literal
 from vectorfeed.functions.text import utf8_text
+from vectorfeed.operators.rows import keep_where
 from vectorfeed.schemas import CHANGE_EVENT_DDL
 from vectorfeed.session import ship_package
 
@@ -140,14 +141,14 @@ def sorted_document_json(doc: Column) -> Column:
 
 def render_document_text(records: DataFrame) -> DataFrame:
     """Deterministic JSON text of every good record's document."""
-    good = quarantine_bad_records(records).where(F.col("reason").isNull())
+    good = keep_where(quarantine_bad_records(records), F.col("reason").isNull())
     return good.select("partition", "offset", sorted_document_json(F.col("doc")).alias("text"))
 
 
 def render_document_repr(records: DataFrame) -> DataFrame:
     """The Python dictionary literal the store holds for every good record's document."""
     ship_package(records.sparkSession)
-    good = quarantine_bad_records(records).where(F.col("reason").isNull())
+    good = keep_where(quarantine_bad_records(records), F.col("reason").isNull())
     return good.select("partition", "offset", python_literal(F.map_entries(F.col("doc"))).alias("text"))
 
 
@@ -160,7 +161,7 @@ def scope_change_feed(
     """Events of namespace ``db.coll`` only, with the topic they are routed to (repeats kept)."""
     parsed = parse_records(records)
     in_scope = F.col("event_ok") & (F.col("ns_db") == F.lit(db)) & (F.col("ns_coll") == F.lit(coll))
-    return parsed.where(in_scope).select(
+    return keep_where(parsed, in_scope).select(
         "partition", "offset", "operation", F.lit(topic_name(prefix, db, coll)).alias("target_topic")
     )
 
@@ -231,10 +232,9 @@ def lookup_full_document(records: DataFrame, current: DataFrame) -> DataFrame:
     ``oid``; adaptive execution broadcasts the collection when it is small and
     splits a hot document's partition when one document has many updates.
     """
-    updates = (
-        parse_records(distinct_records(records))
-        .where(F.col("event_ok") & (F.col("operation") == F.lit("update")))
-        .select("partition", "offset", "oid")
+    parsed = parse_records(distinct_records(records))
+    updates = keep_where(parsed, F.col("event_ok") & (F.col("operation") == F.lit("update"))).select(
+        "partition", "offset", "oid"
     )
     return updates.join(current.select("oid", "doc"), "oid", "left").select("partition", "offset", "oid", "doc")
 
@@ -270,7 +270,7 @@ def encode_change_records(events: DataFrame, prefix: str = TOPIC_PREFIX) -> Data
         F.to_json(event).alias("payload"),
     )
     topic = F.concat_ws(".", F.lit(prefix), F.col("db"), F.col("coll"))
-    return events.where(F.col("doc").isNotNull()).select(
+    return keep_where(events, F.col("doc").isNotNull()).select(
         "oid",
         topic.alias("topic"),
         F.to_json(F.struct(F.struct(F.col("oid").alias("$oid")).alias("_id"))).cast("binary").alias("key"),
@@ -294,7 +294,7 @@ def latest_state_events(records: DataFrame, db: str = SOURCE_DB, coll: str = SOU
         & F.col("operation").isin(*OPERATIONS)
         & ((F.col("operation") == F.lit("delete")) | F.col("doc").isNotNull())
     )
-    return parsed.where(usable).select(
+    return keep_where(parsed, usable).select(
         "oid",
         F.when(F.col("operation") != F.lit("delete"), F.col("doc")).alias("doc"),
         "operation",
@@ -364,7 +364,9 @@ def copy_existing_changes(
         & (F.col("ns_coll") == F.lit(coll))
         & ~is_snapshot_copy(F.col("key"))
     )
-    changes = parsed.where(in_scope).select("partition", "offset", "operation", "oid", F.col("doc").alias("event_doc"))
+    changes = keep_where(parsed, in_scope).select(
+        "partition", "offset", "operation", "oid", F.col("doc").alias("event_doc")
+    )
     looked_up = current.select(F.col("oid").alias("_cur_oid"), document_map(F.col("doc")).alias("current_doc"))
     changes = changes.join(looked_up, changes["oid"] == looked_up["_cur_oid"], "left").select(
         F.lit(1).alias("_part_order"),

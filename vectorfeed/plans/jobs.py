@@ -42,16 +42,16 @@ from vectorfeed.streaming.ingest import start_ingest_stream
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "change_records")
+    return read_table(spark, data_dir, "change_records", spread_rows=True)
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "people_current")
+    return read_table(spark, data_dir, "people_current", spread_rows=True)
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rows of ``embedded_texts``: what a store of that table holds."""
-    return retrieval.accepted_rows(read_table(spark, data_dir, "embedded_texts"))
+    return retrieval.accepted_rows(read_table(spark, data_dir, "embedded_texts", spread_rows=True))
 
 
 # ---------------------------------------------------------------- change feed
@@ -317,17 +317,17 @@ def generate_completions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_completion_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per choice of each valid chunk line of each response."""
-    return ans.explode_completion_chunks(read_table(spark, data_dir, "completions"))
+    return ans.explode_completion_chunks(read_table(spark, data_dir, "completions", spread_rows=True))
 
 
 def assemble_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer text of each response, with status and error."""
-    return ans.assemble_answers(read_table(spark, data_dir, "completions"))
+    return ans.assemble_answers(read_table(spark, data_dir, "completions", spread_rows=True))
 
 
 def final_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per question from its attempts."""
-    return ans.final_answers(ans.assemble_answers(read_table(spark, data_dir, "completions")))
+    return ans.final_answers(ans.assemble_answers(read_table(spark, data_dir, "completions", spread_rows=True)))
 
 
 def extract_questions(spark: SparkSession, data_dir: str) -> DataFrame:

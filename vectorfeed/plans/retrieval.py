@@ -14,6 +14,7 @@ from vectorfeed.operators.answers import (
     extract_questions,
     render_context,
 )
+from vectorfeed.operators.rows import keep_where
 from vectorfeed.operators.search import collect_hit_texts, fetch_output_fields, search_exact
 from vectorfeed.operators.store import check_rows, distinct_ids
 from vectorfeed.schemas import DEFAULT_TOP_K, EMBEDDING_DIM, MAX_TEXT_LENGTH
@@ -21,11 +22,8 @@ from vectorfeed.schemas import DEFAULT_TOP_K, EMBEDDING_DIM, MAX_TEXT_LENGTH
 
 def accepted_rows(rows: DataFrame, dim: int = EMBEDDING_DIM, max_length: int = MAX_TEXT_LENGTH) -> DataFrame:
     """The rows a store accepts from a table of embedded texts, one per distinct id."""
-    return (
-        check_rows(distinct_ids(rows), dim, max_length)
-        .where(F.col("status") == "stored")
-        .select("id", "batch_id", "text", "embedding")
-    )
+    checked = check_rows(distinct_ids(rows), dim, max_length)
+    return keep_where(checked, F.col("status") == "stored").select("id", "batch_id", "text", "embedding")
 
 
 def hits_with_texts(question_vectors: DataFrame, stored: DataFrame, k: int = DEFAULT_TOP_K, hits: DataFrame | None = None) -> DataFrame:
@@ -64,7 +62,7 @@ def embed_questions(questions: DataFrame, embedder) -> DataFrame:
     The model input is the question with line feeds turned into spaces,
     with no prefix and no trimming.  Equal questions share one result.
     """
-    asked = questions.where(F.col("question").isNotNull())
+    asked = keep_where(questions, F.col("question").isNotNull())
     distinct = asked.select("question").distinct().withColumn("model_input", flatten_newlines(F.col("question")))
     embedded = embed_column(distinct, embedder).select("question", "embedding", "error")
     return asked.join(embedded, "question", "left").select("query_id", "question", "embedding", "error")
@@ -72,7 +70,7 @@ def embed_questions(questions: DataFrame, embedder) -> DataFrame:
 
 def retrieve_get_requests(log: DataFrame, stored: DataFrame, embedder, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The store's lookup for logged ``/get?query=`` requests: ``query_id, query, reply, error``."""
-    queries = extract_questions(log, LOOKUP_PATH, LOOKUP_PARAM).where(F.col("question").isNotNull())
+    queries = keep_where(extract_questions(log, LOOKUP_PATH, LOOKUP_PARAM), F.col("question").isNotNull())
     vectors = embed_questions(queries, embedder).persist()
     ranked = hits_with_texts(vectors.select("query_id", "embedding"), stored, k)
     texts = collect_hit_texts(ranked)

@@ -6,12 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vectorfeed.operators.rows import spread
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` inside ``data_dir`` (``<name>.parquet``)."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``; column pruning and filters push into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Read table ``name`` from ``data_dir``; column pruning and filters push into the scan.
+
+    ``spread_rows`` spreads a table that scans as fewer splits than the
+    cluster's parallelism, before CPU-heavy per-row work.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_rows else df
