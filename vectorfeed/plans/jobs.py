@@ -355,7 +355,7 @@ def retrieve_get_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged question: retrieve, prompt the (stub) model, assemble the reply."""
     contexts = retrieve(spark, data_dir)
-    return answering.answer_contexts(contexts, StubChatClient(), work_dir(spark, "responses"))
+    return answering.answer_contexts(contexts, StubChatClient(), work_dir(spark, "answers"))
 
 
 def answer_question_stream(spark: SparkSession, data_dir: str) -> DataFrame:
