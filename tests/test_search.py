@@ -49,7 +49,7 @@ def test_fixture_cases_with_ties_negatives_and_zero(spark):
     assert got == [(1, 1, 1, 1.0), (1, 2, 2, 1.0), (1, 3, 3, 0.6), (1, 4, 4, 0.0), (1, 5, 5, -1.0)]
 
 
-def test_blocked_search_matches_brute_force(spark):
+def test_both_plans_match_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(7)
     base = rng.normal(size=(40, 8))
     vectors = [(i, base[i % 30].tolist()) for i in range(40)]  # ids 30..39 repeat earlier vectors: ties
@@ -57,12 +57,23 @@ def test_blocked_search_matches_brute_force(spark):
     q, v = frames(spark, questions, vectors, 8)
     want = brute_force(questions, vectors, 5)
     qs = srch.valid_questions(q, 8).select("query_id", F.lit(0).alias("block"), F.col("embedding").alias("qvec"))
-    vs = v.select("id", F.lit(0).alias("block"), "embedding")
-    blocked = srch.rank_top_k(srch.block_candidates(qs, vs, 5, 8, vectors_per_block=7, questions_per_block=2), 5)
-    assert sorted(tuple(r) for r in blocked.collect()) == want
+    vs = v.select("id", F.lit(0).alias("block"), "embedding").repartition(3)
+    cogrouped = srch.cogroup_candidates(qs, vs, 5, 8, vectors_per_block=7, questions_per_block=2)
+    assert sorted(tuple(r) for r in srch.rank_top_k(cogrouped, 5).collect()) == want
+    monkeypatch.setattr(srch, "BROADCAST_QUESTIONS", 2)
+    broadcast = srch.block_candidates(qs, vs, 5, 8, by_block=False, plan="broadcast")
+    assert sorted(tuple(r) for r in srch.rank_top_k(broadcast, 5).collect()) == want
     assert sorted(tuple(r) for r in srch.search_exact(q, v, k=5, dim=8).collect()) == want
 
 
+def test_prune_keeps_ties_at_the_cut():
+    q = np.array([0, 0, 0, 0, 1, 1])
+    v = np.array([1, 2, 3, 4, 5, 6])
+    s = np.array([0.9, 0.5, 0.5000004, 0.1, 0.3, 0.2])
+    kept = srch.prune_candidates(q, v, s, k=2)
+    assert sorted(kept[1].tolist()) == [1, 2, 3, 5, 6]
+
+
 def test_hits_texts_and_native_cosine(spark):
     vectors = [(1, [1.0, 0.0]), (2, [1.0, 1.0])]
     q, v = frames(spark, [(1, [1.0, 0.0])], vectors, 2)
@@ -114,6 +125,8 @@ def test_index_search_full_probe_equals_exact_and_recall_grows(spark, scratch_di
     exact = srch.search_exact(q, v, k=10, dim=8)
     full = index.search(q, k=10, nprobe=12)
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, exact.collect()))
+    cogrouped = ivf.search_ivf(q, index.cells(), index.centroids(), k=10, nprobe=12, dim=8, plan="cogroup")
+    assert sorted(map(tuple, cogrouped.collect())) == sorted(map(tuple, exact.collect()))
     recalls = [ivf.ivf_recall(exact, index.search(q, k=10, nprobe=n)).first()["recall"] for n in (1, 4, 12)]
     assert recalls[0] <= recalls[1] <= recalls[2] == 1.0
     for r in index.search(q, k=10, nprobe=2).collect():

@@ -1,21 +1,30 @@
 """Cosine top-k search of question vectors against stored vectors.
 
-Scoring every question against every vector is a matrix product, so it runs
-as one: questions and vectors are split into bounded blocks, each pair of
-blocks meets in one co-grouped task, and NumPy multiplies the two unit-length
-matrices there.  No (question, vector) pair ever becomes a row.  Each task
-keeps, per question, only the candidates that can still reach the top k, and
-a window with a row limit (which Spark evaluates partially before its
-shuffle) makes the final cut.
+Scoring questions against vectors is a matrix product, so it runs as one,
+in NumPy inside tasks; no (question, vector) pair ever becomes a row.  Two
+plans, chosen by the number of questions:
+
+* **Broadcast scan** (bounded question sets).  Questions are cut into blocks
+  whose size in bytes is checked against a hard cap; each block is broadcast
+  and every task of the vector scan scores its rows against it.  Vectors are
+  read where they lie and never shuffled; only each task's candidates move.
+* **Co-grouped blocks** (beyond that bound).  Questions and vectors are split
+  into bounded blocks by id hash, each pair of blocks meets in one
+  co-grouped task, so memory per task stays bounded however many questions
+  there are, at the price of shuffling the vectors.
+
+Either way each task keeps, per question, only the candidates that can still
+reach the top k, and a window with a row limit (which Spark evaluates
+partially before its shuffle) makes the final cut.
 
 Ranking is by the cosine rounded to 6 places, descending, then by id, so
 equal vectors under different ids tie and are ordered by id.  A task keeps
 every vector within 1e-6 of its k-th best raw score, which covers every
 vector that can round to the same value as the k-th.
 
-The same block scorer serves exact search (one block holding all vectors),
-the inverted-file search (one block per probed cell) and search with rows
-newer than the index (an extra block every question probes).
+Vectors may carry a ``block`` (an index cell, or the block of rows newer than
+the index) and questions name the blocks they probe; the same scorers then
+serve exact search, the inverted-file search and search with fresh rows.
 """
 
 from __future__ import annotations
@@ -24,6 +33,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +41,14 @@ from vectorfeed.functions.vectors import vector_problem
 from vectorfeed.schemas import DEFAULT_TOP_K, EMBEDDING_DIM
 from vectorfeed.session import ship_package
 
-# Rows of a vector block and of a question block meeting in one task.
+# Rows of a vector block and of a question block meeting in one co-grouped task.
 VECTORS_PER_BLOCK = 65536
 QUESTIONS_PER_BLOCK = 4096
+# Broadcast scan: questions per broadcast block, its byte cap (float64 vectors),
+# and the most blocks (vector scans) before the co-grouped plan is used instead.
+BROADCAST_QUESTIONS = 4096
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_BLOCKS = 8
 # Questions scored against a block per matrix product inside a task.
 QUESTION_CHUNK = 256
 # Slack kept below the k-th best raw score (rounding to 6 places, plus float noise).
@@ -80,6 +95,103 @@ def top_candidates(q_ids, q_unit, v_ids, v_unit, k: int, margin: float = RANK_MA
     return np.concatenate(out_q), np.concatenate(out_v), np.concatenate(out_s)
 
 
+def prune_candidates(q_idx, v_ids, scores, k: int, margin: float = RANK_MARGIN):
+    """Keep, per question, the candidates within ``margin`` of its k-th best score."""
+    if len(q_idx) == 0:
+        return q_idx, v_ids, scores
+    order = np.lexsort((-scores, q_idx))
+    q_sorted, v_sorted, s_sorted = q_idx[order], v_ids[order], scores[order]
+    starts = np.r_[0, np.nonzero(np.diff(q_sorted))[0] + 1]
+    counts = np.diff(np.r_[starts, len(q_sorted)])
+    kth = np.full(len(starts), -np.inf)
+    full = counts >= k
+    kth[full] = s_sorted[starts[full] + k - 1]
+    keep = s_sorted >= np.repeat(kth - margin, counts)
+    return q_sorted[keep], v_sorted[keep], s_sorted[keep]
+
+
+def _scan_kernel(bc_questions, k: int, dim: int, by_block: bool):
+    def scan(batches):
+        q_ids, q_unit, probes = bc_questions.value
+        parts_q, parts_v, parts_s = [], [], []
+        held = 0
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            v_ids = batch.column("id").to_numpy()
+            v_unit = unit_rows(list_matrix(batch.column("embedding"), dim))
+            if by_block:
+                blocks = batch.column("block").to_numpy()
+                groups = []
+                for block in np.unique(blocks):
+                    rows = probes.get(int(block))
+                    if rows is not None:
+                        groups.append((rows, np.nonzero(blocks == block)[0]))
+            else:
+                groups = [(np.arange(len(q_ids)), np.arange(len(v_ids)))]
+            for q_rows, v_rows in groups:
+                qs, vs, ss = top_candidates(q_rows, q_unit[q_rows], v_ids[v_rows], v_unit[v_rows], k)
+                parts_q.append(qs)
+                parts_v.append(vs)
+                parts_s.append(ss)
+                held += len(qs)
+            if held > 4 * k * len(q_ids):
+                merged = prune_candidates(np.concatenate(parts_q), np.concatenate(parts_v), np.concatenate(parts_s), k)
+                parts_q, parts_v, parts_s = [merged[0]], [merged[1]], [merged[2]]
+                held = len(merged[0])
+        if parts_q:
+            qs, vs, ss = prune_candidates(np.concatenate(parts_q), np.concatenate(parts_v), np.concatenate(parts_s), k)
+            yield pa.RecordBatch.from_pydict(
+                {"query_id": pa.array(q_ids[qs], pa.int64()), "id": pa.array(vs, pa.int64()), "score": pa.array(ss, pa.float64())}
+            )
+
+    return scan
+
+
+def broadcast_candidates(questions: DataFrame, vectors: DataFrame, k: int, dim: int, by_block: bool) -> DataFrame:
+    """Candidates from scanning the vectors once per broadcast block of questions.
+
+    ``questions``: ``query_id, block, qvec``.  They are grouped per question
+    (one vector, the list of probed blocks), cut into blocks of at most
+    ``BROADCAST_QUESTIONS`` rows and ``BROADCAST_MAX_BYTES`` bytes, and each
+    block is collected and broadcast on its own, so the driver never holds
+    more than one bounded block.
+    """
+    spark = questions.sparkSession
+    per_question = questions.groupBy("query_id").agg(
+        F.first("qvec").alias("qvec"), F.collect_set("block").alias("blocks")
+    )
+    per_question = per_question.persist(StorageLevel.MEMORY_AND_DISK)
+    total = per_question.count()
+    rows_cap = max(1, min(BROADCAST_QUESTIONS, BROADCAST_MAX_BYTES // (8 * dim)))
+    n_blocks = max(1, math.ceil(total / rows_cap))
+    keyed = per_question.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
+    parts = []
+    for b in range(n_blocks):
+        rows = keyed.where(F.col("_qb") == b).select("query_id", "qvec", "blocks").collect()
+        if not rows:
+            continue
+        if len(rows) * dim * 8 > 2 * BROADCAST_MAX_BYTES:
+            raise ValueError("a question block exceeds the broadcast bound")
+        q_ids = np.array([r["query_id"] for r in rows], dtype=np.int64)
+        q_unit = unit_rows(np.array([r["qvec"] for r in rows], dtype=np.float64).reshape(len(rows), dim))
+        probes: dict = {}
+        for i, r in enumerate(rows):
+            for block in r["blocks"]:
+                probes.setdefault(int(block), []).append(i)
+        probes = {block: np.array(idx, dtype=np.int64) for block, idx in probes.items()}
+        bc = spark.sparkContext.broadcast((q_ids, q_unit, probes))
+        columns = ["id", "block", "embedding"] if by_block else ["id", "embedding"]
+        parts.append(vectors.select(*columns).mapInArrow(_scan_kernel(bc, k, dim, by_block), CANDIDATE_SCHEMA))
+    per_question.unpersist()
+    if not parts:
+        return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    result = parts[0]
+    for more in parts[1:]:
+        result = result.unionByName(more)
+    return result
+
+
 def _block_kernel(k: int, dim: int):
     empty = pa.table(
         {"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())}
@@ -112,7 +224,7 @@ def _lookup(mapping: dict, key_col):
     return F.coalesce(F.element_at(F.create_map(*entries), key_col), F.lit(1))
 
 
-def block_candidates(
+def cogroup_candidates(
     questions: DataFrame,
     vectors: DataFrame,
     k: int = DEFAULT_TOP_K,
@@ -120,7 +232,7 @@ def block_candidates(
     vectors_per_block: int = VECTORS_PER_BLOCK,
     questions_per_block: int = QUESTIONS_PER_BLOCK,
 ) -> DataFrame:
-    """Candidate hits ``(query_id, id, score)`` of questions against the blocks they probe.
+    """Candidates from co-grouped blocks of questions and vectors (unbounded question sets).
 
     ``questions``: ``query_id, block, qvec`` (one row per probed block);
     ``vectors``: ``id, block, embedding``.  A block larger than
@@ -156,6 +268,31 @@ def block_candidates(
     )
 
 
+def block_candidates(
+    questions: DataFrame,
+    vectors: DataFrame,
+    k: int = DEFAULT_TOP_K,
+    dim: int = EMBEDDING_DIM,
+    by_block: bool = True,
+    plan: str = "auto",
+) -> DataFrame:
+    """Candidate hits ``(query_id, id, score)`` of questions against the blocks they probe.
+
+    ``questions``: ``query_id, block, qvec`` (one row per probed block);
+    ``vectors``: ``id, block, embedding``.  ``plan='auto'`` broadcasts the
+    questions when they fit ``MAX_BROADCAST_BLOCKS`` bounded blocks and
+    co-groups otherwise; ``'broadcast'`` and ``'cogroup'`` force a plan.
+    """
+    ship_package(questions.sparkSession)
+    if plan == "auto":
+        n_questions = questions.select("query_id").distinct().count()
+        rows_cap = max(1, min(BROADCAST_QUESTIONS, BROADCAST_MAX_BYTES // (8 * dim)))
+        plan = "broadcast" if n_questions <= rows_cap * MAX_BROADCAST_BLOCKS else "cogroup"
+    if plan == "broadcast":
+        return broadcast_candidates(questions, vectors, k, dim, by_block)
+    return cogroup_candidates(questions, vectors, k, dim)
+
+
 def rank_top_k(candidates: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """``(query_id, rank, id, score)``: score rounded to 6 places, best first, ties by id.
 
@@ -183,7 +320,7 @@ def search_exact(
     """
     q = valid_questions(questions, dim).select("query_id", F.lit(0).alias("block"), F.col("embedding").alias("qvec"))
     v = vectors.select("id", F.lit(0).alias("block"), "embedding")
-    return rank_top_k(block_candidates(q, v, k, dim), k)
+    return rank_top_k(block_candidates(q, v, k, dim, by_block=False), k)
 
 
 def fetch_output_fields(hits: DataFrame, vectors: DataFrame, fields=("text",)) -> DataFrame:
