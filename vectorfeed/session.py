@@ -17,11 +17,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", app_name: str = "vectorfeed") -> SparkSession:
-    """Build (or get) a local session with the settings the jobs expect."""
+def local_session(cores: int | str = "*", app_name: str = "vectorfeed", memory: str = "8g") -> SparkSession:
+    """Build (or get) a local session with the settings the jobs expect.
+
+    ``memory`` sizes the single JVM (it only applies when this call starts it).
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
