@@ -149,3 +149,12 @@ def test_fresh_rows_and_new_batches(spark, scratch_dir):
     assert sorted(r["id"] for r in added.collect()) == list(range(60, 90))
     assert index.meta()["last_indexed_batch"] == 1
     assert index.cells().count() == 90
+
+
+def test_tree_cut_equals_single_cut(spark):
+    rng = np.random.default_rng(1)
+    rows = [(int(q), int(i), float(np.round(rng.random(), 3))) for q in range(3) for i in range(300)]
+    candidates = spark.createDataFrame(rows, srch.CANDIDATE_SCHEMA).repartition(40)
+    single = srch.rank_top_k(candidates, k=25, fan_in=1000)
+    tree = srch.rank_top_k(candidates, k=25, fan_in=4)
+    assert sorted(map(tuple, tree.collect())) == sorted(map(tuple, single.collect()))

@@ -293,18 +293,26 @@ def block_candidates(
     return cogroup_candidates(questions, vectors, k, dim)
 
 
-def rank_top_k(candidates: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+def _top_rows(df, keys: list, k: int):
+    order = Window.partitionBy(*keys).orderBy(F.col("score").desc(), F.col("id").asc())
+    return df.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def rank_top_k(candidates: DataFrame, k: int = DEFAULT_TOP_K, fan_in: int = 64) -> DataFrame:
     """``(query_id, rank, id, score)``: score rounded to 6 places, best first, ties by id.
 
-    A vector reached through several blocks counts once.
+    A vector reached through several blocks counts once.  Every scan task
+    contributes up to k candidates per question, so with many tasks the cut
+    runs as a tree: first per (question, id bucket), then per question,
+    keeping each window partition at most about ``fan_in`` x k rows.
     """
     rounded = candidates.select("query_id", "id", F.round("score", 6).alias("score")).dropDuplicates(["query_id", "id"])
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("id").asc())
-    return (
-        rounded.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "id", "score")
-    )
+    sources = candidates.rdd.getNumPartitions()
+    if sources > fan_in:
+        buckets = max(2, math.ceil(sources / fan_in))
+        bucketed = rounded.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
+        rounded = _top_rows(bucketed, ["query_id", "_bucket"], k).select("query_id", "id", "score")
+    return _top_rows(rounded, ["query_id"], k).select("query_id", "rank", "id", "score")
 
 
 def search_exact(
