@@ -206,3 +206,18 @@ def test_copy_existing_numbers_snapshot_then_changes(spark):
         (4, "change", "a", "delete"),
     ]
     assert rows[2]["doc"] == {"v": "1"} and rows[3]["doc"] is None
+
+
+def test_document_change_counts(spark):
+    values = [
+        envelope(event("insert", "hot", {"v": 1}, t=1)),
+        envelope(event("update", "hot", {"v": 2}, t=2)),
+        envelope(event("update", "hot", {"v": 3}, t=3)),
+        envelope(event("delete", "hot", t=4)),
+        envelope(event("replace", "cold", {"v": 1}, t=5)),
+        envelope(event("insert", "elsewhere", {"v": 1}, db="crm_db", t=6)),
+        b"broken",
+    ]
+    df = records(spark, values).unionByName(records(spark, values[:1]))  # a repeated delivery counts once
+    got = {r["oid"]: tuple(r)[1:] for r in ch.document_change_counts(df).collect()}
+    assert got == {"hot": (4, 1, 2, 0, 1), "cold": (1, 0, 0, 1, 0)}

@@ -179,3 +179,18 @@ def final_answers(answers: DataFrame) -> DataFrame:
         F.col("_pick.status").alias("status"),
         F.col("_pick.error").alias("error"),
     )
+
+
+def attempts_report(responses: DataFrame) -> DataFrame:
+    """Chat calls per attempt number and HTTP status: ``attempt, status, n, n_error, n_empty_answer``.
+
+    Counts distinct (query_id, attempt) responses; ``n_error`` have a client
+    error, ``n_empty_answer`` assemble to ''.  It shows how often the model
+    endpoint fails, times out (NULL status) or answers with an empty stream.
+    """
+    answers = assemble_answers(responses)
+    return answers.groupBy("attempt", "status").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("error").alias("n_error"),
+        F.count(F.when(F.col("answer") == F.lit(""), F.lit(1))).alias("n_empty_answer"),
+    )

@@ -387,3 +387,29 @@ def sequence_order() -> list[Column]:
     """Snapshot rows first by oid, then change rows by partition and offset."""
     snapshot_oid = F.when(F.col("_part_order") == 0, F.col("oid"))
     return [F.col("_part_order"), snapshot_oid.asc_nulls_first(), F.col("partition").asc_nulls_first(), F.col("offset").asc_nulls_first()]
+
+
+def document_change_counts(records: DataFrame, db: str = SOURCE_DB, coll: str = SOURCE_COLL) -> DataFrame:
+    """Events per document of the source namespace, by operation, busiest first in meaning.
+
+    ``oid, events, inserts, updates, replaces, deletes`` over distinct
+    records whose payload parses.  One document can carry a large share of
+    the feed; the counts aggregate on the map side, so it costs one row per
+    task before the shuffle, and they show which keys need skew handling.
+    """
+    parsed = parse_records(distinct_records(records))
+    in_scope = (
+        F.col("event_ok") & (F.col("ns_db") == F.lit(db)) & (F.col("ns_coll") == F.lit(coll)) & F.col("oid").isNotNull()
+    )
+    events = keep_where(parsed, in_scope).select("oid", "operation")
+
+    def count_of(op: str):
+        return F.count(F.when(F.col("operation") == F.lit(op), F.lit(1)))
+
+    return events.groupBy("oid").agg(
+        F.count(F.lit(1)).alias("events"),
+        count_of("insert").alias("inserts"),
+        count_of("update").alias("updates"),
+        count_of("replace").alias("replaces"),
+        count_of("delete").alias("deletes"),
+    )

@@ -89,3 +89,22 @@ def model_input(rows: DataFrame) -> DataFrame:
 def ingest_report(outcomes: DataFrame) -> DataFrame:
     """Rows per (batch_id, status, reason); NULL reason (stored) is its own group."""
     return outcomes.groupBy("batch_id", "status", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+def stored_text_duplicates(stored: DataFrame) -> DataFrame:
+    """Texts stored under more than one id: ``text_sha256, n_ids, first_id, last_id, first_batch, last_batch``.
+
+    The store never deduplicates, so a document ingested again (or an update
+    that changes nothing) costs another row and another vector.  Groups are
+    keyed by the text's SHA-256 and aggregated partially before the shuffle,
+    so a text stored very many times stays one row per task.
+    """
+    keyed = stored.where(F.col("text").isNotNull()).withColumn("text_sha256", F.sha2(F.col("text"), 256))
+    grouped = keyed.groupBy("text_sha256").agg(
+        F.count(F.lit(1)).alias("n_ids"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.min("batch_id").alias("first_batch"),
+        F.max("batch_id").alias("last_batch"),
+    )
+    return grouped.where(F.col("n_ids") > 1)

@@ -457,3 +457,21 @@ def retrieve_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = _built_index(spark, data_dir, stored).search(qv)
     result = retrieval.retrieve(read_table(spark, data_dir, "query_log"), qv, stored, hits=hits)
     return result.select("query_id", "question", "context", "n_chars")
+
+
+# ---------------------------------------------------------------- reports
+
+
+def stored_text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts the store holds under more than one id."""
+    return st.stored_text_duplicates(_stored(spark, data_dir))
+
+
+def document_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change events per document of the source namespace, by operation."""
+    return ch.document_change_counts(_records(spark, data_dir))
+
+
+def attempts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat calls per attempt and status, with error and empty-answer counts."""
+    return ans.attempts_report(read_table(spark, data_dir, "completions", spread_rows=True))
