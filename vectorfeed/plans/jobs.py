@@ -50,8 +50,15 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted rows of ``embedded_texts``: what a store of that table holds."""
-    return retrieval.accepted_rows(read_table(spark, data_dir, "embedded_texts", spread_rows=True))
+    """What a store of ``embedded_texts`` holds: its accepted rows, written once and read back.
+
+    Searches read the collection several times (block sizes, scans, text
+    fetch); reading a written collection keeps the deduplication and checks
+    from running again each time, and cuts the lineage.
+    """
+    collection = VectorCollection(spark, work_dir(spark, "collection")).create()
+    collection.append(retrieval.accepted_rows(read_table(spark, data_dir, "embedded_texts", spread_rows=True)))
+    return collection.read().select("id", "batch_id", "text", "embedding")
 
 
 # ---------------------------------------------------------------- change feed
@@ -205,7 +212,7 @@ def validate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _filled_collection(spark: SparkSession, data_dir: str) -> VectorCollection:
     collection = VectorCollection(spark, work_dir(spark, "collection")).create()
-    collection.append(_stored(spark, data_dir))
+    collection.append(retrieval.accepted_rows(read_table(spark, data_dir, "embedded_texts", spread_rows=True)))
     return collection
 
 
