@@ -148,7 +148,16 @@ def _scan_kernel(bc_questions, k: int, dim: int, by_block: bool):
     return scan
 
 
-def broadcast_candidates(questions: DataFrame, vectors: DataFrame, k: int, dim: int, by_block: bool) -> DataFrame:
+def questions_by_id(questions: DataFrame) -> tuple[DataFrame, int]:
+    """One row per question (its vector and the blocks it probes), cached, and their number."""
+    per_question = questions.groupBy("query_id").agg(F.first("qvec").alias("qvec"), F.collect_set("block").alias("blocks"))
+    per_question = per_question.persist(StorageLevel.MEMORY_AND_DISK)
+    return per_question, per_question.count()
+
+
+def broadcast_candidates(
+    questions: DataFrame, vectors: DataFrame, k: int, dim: int, by_block: bool, grouped: tuple | None = None
+) -> DataFrame:
     """Candidates from scanning the vectors once per broadcast block of questions.
 
     ``questions``: ``query_id, block, qvec``.  They are grouped per question
@@ -158,11 +167,7 @@ def broadcast_candidates(questions: DataFrame, vectors: DataFrame, k: int, dim:
     more than one bounded block.
     """
     spark = questions.sparkSession
-    per_question = questions.groupBy("query_id").agg(
-        F.first("qvec").alias("qvec"), F.collect_set("block").alias("blocks")
-    )
-    per_question = per_question.persist(StorageLevel.MEMORY_AND_DISK)
-    total = per_question.count()
+    per_question, total = grouped if grouped is not None else questions_by_id(questions)
     rows_cap = max(1, min(BROADCAST_QUESTIONS, BROADCAST_MAX_BYTES // (8 * dim)))
     n_blocks = max(1, math.ceil(total / rows_cap))
     keyed = per_question.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
@@ -284,12 +289,13 @@ def block_candidates(
     co-groups otherwise; ``'broadcast'`` and ``'cogroup'`` force a plan.
     """
     ship_package(questions.sparkSession)
-    if plan == "auto":
-        n_questions = questions.select("query_id").distinct().count()
-        rows_cap = max(1, min(BROADCAST_QUESTIONS, BROADCAST_MAX_BYTES // (8 * dim)))
-        plan = "broadcast" if n_questions <= rows_cap * MAX_BROADCAST_BLOCKS else "cogroup"
-    if plan == "broadcast":
-        return broadcast_candidates(questions, vectors, k, dim, by_block)
+    if plan == "cogroup":
+        return cogroup_candidates(questions, vectors, k, dim)
+    grouped = questions_by_id(questions)
+    rows_cap = max(1, min(BROADCAST_QUESTIONS, BROADCAST_MAX_BYTES // (8 * dim)))
+    if plan == "broadcast" or grouped[1] <= rows_cap * MAX_BROADCAST_BLOCKS:
+        return broadcast_candidates(questions, vectors, k, dim, by_block, grouped)
+    grouped[0].unpersist()
     return cogroup_candidates(questions, vectors, k, dim)
 
 

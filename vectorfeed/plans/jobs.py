@@ -56,9 +56,9 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     fetch); reading a written collection keeps the deduplication and checks
     from running again each time, and cuts the lineage.
     """
-    collection = VectorCollection(spark, work_dir(spark, "collection")).create()
-    collection.append(retrieval.accepted_rows(read_table(spark, data_dir, "embedded_texts", spread_rows=True)))
-    return collection.read().select("id", "batch_id", "text", "embedding")
+    path = work_dir(spark, "stored")
+    retrieval.accepted_rows(read_table(spark, data_dir, "embedded_texts", spread_rows=True)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- change feed
