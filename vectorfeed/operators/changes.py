@@ -12,7 +12,7 @@ plans; nothing leaves the JVM except the Python-literal renderer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorfeed.functions.json import has_repeated_keys, is_json_object, unescape_map_values
@@ -141,14 +141,14 @@ def sorted_document_json(doc: Column) -> Column:
 
 def render_document_text(records: DataFrame) -> DataFrame:
     """Deterministic JSON text of every good record's document."""
-    good = keep_where(quarantine_bad_records(records), F.col("reason").isNull())
+    good = keep_where(quarantine_bad_records(records), F.col("reason").isNull(), ["partition", "offset", "doc"])
     return good.select("partition", "offset", sorted_document_json(F.col("doc")).alias("text"))
 
 
 def render_document_repr(records: DataFrame) -> DataFrame:
     """The Python dictionary literal the store holds for every good record's document."""
     ship_package(records.sparkSession)
-    good = keep_where(quarantine_bad_records(records), F.col("reason").isNull())
+    good = keep_where(quarantine_bad_records(records), F.col("reason").isNull(), ["partition", "offset", "doc"])
     return good.select("partition", "offset", python_literal(F.map_entries(F.col("doc"))).alias("text"))
 
 
@@ -161,7 +161,7 @@ def scope_change_feed(
     """Events of namespace ``db.coll`` only, with the topic they are routed to (repeats kept)."""
     parsed = parse_records(records)
     in_scope = F.col("event_ok") & (F.col("ns_db") == F.lit(db)) & (F.col("ns_coll") == F.lit(coll))
-    return keep_where(parsed, in_scope).select(
+    return keep_where(parsed, in_scope, ["partition", "offset", "operation"]).select(
         "partition", "offset", "operation", F.lit(topic_name(prefix, db, coll)).alias("target_topic")
     )
 
@@ -183,10 +183,13 @@ def assign_ids(records: DataFrame) -> DataFrame:
 def drop_redelivered_records(records: DataFrame) -> DataFrame:
     """Keep one row per record and drop redeliveries of the same bytes under a later offset.
 
-    Redeliveries are found on narrow digests: SHA-256 of key and of value
-    (lengths included) are grouped per (topic, partition) to find the first
-    offset of each content.  Only then are the full rows shuffled, once, by
-    (topic, partition, offset) to keep the survivors and drop copies.
+    Every row gets a content key: SHA-256 of key and of value (with their
+    lengths), or, when either is NULL, its own offset.  One window over
+    (topic, partition, content key), ordered by offset, keeps the first row
+    of each group: the earliest delivery of those bytes, and one of the
+    identical copies of a record.  The table is read once and shuffled once;
+    a content group is only as large as its redeliveries, so a document with
+    many distinct events spreads over many groups.
     """
     digest = F.concat_ws(
         ":",
@@ -195,25 +198,14 @@ def drop_redelivered_records(records: DataFrame) -> DataFrame:
         F.length("value").cast("string"),
         F.sha2(F.col("value"), 256),
     )
-    keyed = records.select(
-        "topic",
-        "partition",
-        "offset",
-        F.when(F.col("key").isNotNull() & F.col("value").isNotNull(), digest).alias("_digest"),
-    )
-    first = (
-        keyed.where(F.col("_digest").isNotNull())
-        .groupBy("topic", "partition", "_digest")
-        .agg(F.min("offset").alias("_first"))
-    )
-    keep = (
-        keyed.join(first, ["topic", "partition", "_digest"], "left")
-        .where(F.col("_digest").isNull() | (F.col("offset") == F.col("_first")))
-        .select("topic", "partition", "offset")
+    content = F.when(F.col("key").isNotNull() & F.col("value").isNotNull(), digest).otherwise(
+        F.concat(F.lit("offset:"), F.col("offset").cast("string"))
     )
+    first = Window.partitionBy("topic", "partition", "_content").orderBy("offset")
     return (
-        records.join(keep, ["topic", "partition", "offset"], "left_semi")
-        .dropDuplicates(["topic", "partition", "offset"])
+        records.withColumn("_content", content)
+        .withColumn("_rank", F.row_number().over(first))
+        .where(F.col("_rank") == 1)
         .select(records.columns)
     )
 
@@ -233,9 +225,8 @@ def lookup_full_document(records: DataFrame, current: DataFrame) -> DataFrame:
     splits a hot document's partition when one document has many updates.
     """
     parsed = parse_records(distinct_records(records))
-    updates = keep_where(parsed, F.col("event_ok") & (F.col("operation") == F.lit("update"))).select(
-        "partition", "offset", "oid"
-    )
+    is_update = F.col("event_ok") & (F.col("operation") == F.lit("update"))
+    updates = keep_where(parsed, is_update, ["partition", "offset", "oid"])
     return updates.join(current.select("oid", "doc"), "oid", "left").select("partition", "offset", "oid", "doc")
 
 
@@ -270,7 +261,7 @@ def encode_change_records(events: DataFrame, prefix: str = TOPIC_PREFIX) -> Data
         F.to_json(event).alias("payload"),
     )
     topic = F.concat_ws(".", F.lit(prefix), F.col("db"), F.col("coll"))
-    return keep_where(events, F.col("doc").isNotNull()).select(
+    return keep_where(events, F.col("doc").isNotNull(), ["oid", "operation", "db", "coll", "doc"]).select(
         "oid",
         topic.alias("topic"),
         F.to_json(F.struct(F.struct(F.col("oid").alias("$oid")).alias("_id"))).cast("binary").alias("key"),
@@ -294,7 +285,8 @@ def latest_state_events(records: DataFrame, db: str = SOURCE_DB, coll: str = SOU
         & F.col("operation").isin(*OPERATIONS)
         & ((F.col("operation") == F.lit("delete")) | F.col("doc").isNotNull())
     )
-    return keep_where(parsed, usable).select(
+    kept = ["oid", "doc", "operation", "partition", "offset", "has_cluster_time", "cluster_t", "cluster_i"]
+    return keep_where(parsed, usable, kept).select(
         "oid",
         F.when(F.col("operation") != F.lit("delete"), F.col("doc")).alias("doc"),
         "operation",
@@ -364,8 +356,8 @@ def copy_existing_changes(
         & (F.col("ns_coll") == F.lit(coll))
         & ~is_snapshot_copy(F.col("key"))
     )
-    changes = keep_where(parsed, in_scope).select(
-        "partition", "offset", "operation", "oid", F.col("doc").alias("event_doc")
+    changes = keep_where(parsed, in_scope, ["partition", "offset", "operation", "oid", "doc"]).withColumnRenamed(
+        "doc", "event_doc"
     )
     looked_up = current.select(F.col("oid").alias("_cur_oid"), document_map(F.col("doc")).alias("current_doc"))
     changes = changes.join(looked_up, changes["oid"] == looked_up["_cur_oid"], "left").select(
@@ -401,7 +393,7 @@ def document_change_counts(records: DataFrame, db: str = SOURCE_DB, coll: str =
     in_scope = (
         F.col("event_ok") & (F.col("ns_db") == F.lit(db)) & (F.col("ns_coll") == F.lit(coll)) & F.col("oid").isNotNull()
     )
-    events = keep_where(parsed, in_scope).select("oid", "operation")
+    events = keep_where(parsed, in_scope, ["oid", "operation"])
 
     def count_of(op: str):
         return F.count(F.when(F.col("operation") == F.lit(op), F.lit(1)))

@@ -17,9 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_where(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows of ``df`` where ``condition`` holds, without re-evaluating computed columns."""
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+def keep_where(df: DataFrame, condition: Column, columns: list[str] | None = None) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, without re-evaluating computed columns.
+
+    Only ``columns`` (default: all) are kept; naming them lets column pruning
+    reach the scan, since the kept columns travel inside one struct.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in (columns or df.columns)])
     return df.select(F.inline(F.when(condition, F.array(row))))
 
 
