@@ -45,19 +45,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint directory; on a cluster an unset value is an error, because a
     machine-local folder is not visible to every executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.removeprefix("file:") if root.startswith("file:/") else root
-    master = spark.sparkContext.master or ""
+    master = sc.master or ""
     if not master.startswith("local"):
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at shared storage so that "
             "jobs can write their tables and checkpoints"
         )
     root = tempfile.mkdtemp(prefix="vectorfeed-")
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root
 
