@@ -356,7 +356,8 @@ def retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieve_get_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's lookup for logged /get requests (offline embedder)."""
-    return retrieval.retrieve_get_requests(read_table(spark, data_dir, "query_log"), _stored(spark, data_dir), HashingEmbedder())
+    log = read_table(spark, data_dir, "query_log")
+    return retrieval.retrieve_get_requests(log, _stored(spark, data_dir), HashingEmbedder(), work_dir(spark, "lookup_vectors"))
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +374,7 @@ def answer_question_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         .option("pathGlobFilter", "query_log.parquet")
         .parquet(data_dir)
     )
-    stored = _stored(spark, data_dir).persist()
+    stored = _stored(spark, data_dir)
     query = start_answer_stream(
         log,
         read_table(spark, data_dir, "question_vectors"),
@@ -398,7 +399,7 @@ def train_ivf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored vector's most similar trained centroid."""
-    stored = _stored(spark, data_dir).select("id", "embedding").persist()
+    stored = _stored(spark, data_dir).select("id", "embedding")
     return ivf.assign_cells(stored, ivf.train_ivf(stored))
 
 
@@ -421,10 +422,12 @@ def search_ivf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ivf_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall of the index search against exact top 10, at 8, 32 and 128 probes."""
-    stored = _stored(spark, data_dir).persist()
+    stored = _stored(spark, data_dir)
     questions = read_table(spark, data_dir, "question_vectors")
     index = _built_index(spark, data_dir, stored)
-    exact = srch.search_exact(questions, stored.select("id", "embedding"), k=10).persist()
+    exact_path = work_dir(spark, "exact_top10")
+    srch.search_exact(questions, stored.select("id", "embedding"), k=10).write.parquet(exact_path)
+    exact = spark.read.parquet(exact_path)
     rows = []
     for nprobe in (8, 32, 128):
         approx = index.search(questions, k=10, nprobe=nprobe)
@@ -442,7 +445,7 @@ def _split_batch(stored: DataFrame) -> int:
 
 def index_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index built on the older half of the batches; the newer rows filed under its centroids."""
-    stored = _stored(spark, data_dir).persist()
+    stored = _stored(spark, data_dir)
     last = _split_batch(stored)
     index = _built_index(spark, data_dir, stored.where(F.col("batch_id") <= last))
     return index.add_batches(stored)
@@ -450,7 +453,7 @@ def index_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_with_fresh_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index search over the older batches plus exact scoring of the newer ones."""
-    stored = _stored(spark, data_dir).persist()
+    stored = _stored(spark, data_dir)
     last = _split_batch(stored)
     index = _built_index(spark, data_dir, stored.where(F.col("batch_id") <= last))
     fresh = stored.where(F.col("batch_id") > last).select("id", "embedding")
@@ -459,7 +462,7 @@ def search_with_fresh_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieve_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question text to context through the index instead of exact search."""
-    stored = _stored(spark, data_dir).persist()
+    stored = _stored(spark, data_dir)
     qv = read_table(spark, data_dir, "question_vectors")
     hits = _built_index(spark, data_dir, stored).search(qv)
     result = retrieval.retrieve(read_table(spark, data_dir, "query_log"), qv, stored, hits=hits)

@@ -68,10 +68,16 @@ def embed_questions(questions: DataFrame, embedder) -> DataFrame:
     return asked.join(embedded, "question", "left").select("query_id", "question", "embedding", "error")
 
 
-def retrieve_get_requests(log: DataFrame, stored: DataFrame, embedder, k: int = DEFAULT_TOP_K) -> DataFrame:
-    """The store's lookup for logged ``/get?query=`` requests: ``query_id, query, reply, error``."""
+def retrieve_get_requests(log: DataFrame, stored: DataFrame, embedder, work_path: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The store's lookup for logged ``/get?query=`` requests: ``query_id, query, reply, error``.
+
+    The query embeddings are written to ``work_path`` before they are used
+    twice (search and reply), so the model is called once per distinct query.
+    """
+    spark = log.sparkSession
     queries = keep_where(extract_questions(log, LOOKUP_PATH, LOOKUP_PARAM), F.col("question").isNotNull())
-    vectors = embed_questions(queries, embedder).persist()
+    embed_questions(queries, embedder).write.parquet(work_path)
+    vectors = spark.read.parquet(work_path)
     ranked = hits_with_texts(vectors.select("query_id", "embedding"), stored, k)
     texts = collect_hit_texts(ranked)
     joined = vectors.join(texts, "query_id", "left")
