@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 import os
 
-from pyspark.sql import functions as F
 
 from vectorfeed.operators import store as st
 from vectorfeed.plans.ingest import store_texts

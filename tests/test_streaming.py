@@ -6,7 +6,6 @@ import datetime
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from vectorfeed.models.chat import StubChatClient
 from vectorfeed.models.embedders import HashingEmbedder
