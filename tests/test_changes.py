@@ -160,10 +160,22 @@ def test_merge_is_idempotent(spark):
 def test_lookup_uses_current_collection(spark):
     values = [envelope(event("update", "d1", {"v": "old"}, t=1)), envelope(event("update", "gone", {"v": "x"}, t=2))]
     current = spark.createDataFrame([("d1", '{"v":"now"}', T0)], "oid string, doc string, read_at timestamp")
-    rows = {r["oid"]: r["doc"] for r in ch.lookup_full_document(records(spark, values), current).collect()}
+    updates = ch.update_events(records(spark, values))
+    rows = {r["oid"]: r["doc"] for r in ch.lookup_full_document(updates, current).collect()}
     assert rows == {"d1": '{"v":"now"}', "gone": None}
 
 
+def test_hot_keys_take_the_broadcast_path(spark):
+    from vectorfeed.operators.rows import hot_keys, join_with_hot_keys
+
+    left = spark.createDataFrame([(i, "hot" if i % 3 == 0 else f"k{i}") for i in range(300)] + [(999, None)], "n long, oid string")
+    right = spark.createDataFrame([("hot", "H"), ("k1", "one")], "oid string, doc string")
+    assert hot_keys(left, "oid", share=0.1) == ["hot"]
+    joined = join_with_hot_keys(left, right, "oid", "left", hot=["hot"])
+    plain = left.join(right, "oid", "left")
+    assert sorted(map(repr, joined.select("n", "oid", "doc").collect())) == sorted(map(repr, plain.select("n", "oid", "doc").collect()))
+
+
 def test_snapshot_and_encode_round_trip(spark):
     current = spark.createDataFrame(
         [("d1", '{"b": 2, "a": "x", "n": null}', T0), ("d2", '{"a":1,"a":2}', T0), ("d3", "[1]", T0)],

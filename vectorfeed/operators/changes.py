@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vectorfeed.functions.json import has_repeated_keys, is_json_object, unescape_map_values
 from vectorfeed.functions.pyliteral import python_literal
 from vectorfeed.functions.text import utf8_text
-from vectorfeed.operators.rows import keep_where
+from vectorfeed.operators.rows import join_with_hot_keys, keep_where
 from vectorfeed.schemas import CHANGE_EVENT_DDL
 from vectorfeed.session import ship_package
 
@@ -216,18 +216,24 @@ def is_snapshot_copy(key: Column) -> Column:
     return F.coalesce(flag == F.lit("true"), F.lit(False))
 
 
-def lookup_full_document(records: DataFrame, current: DataFrame) -> DataFrame:
-    """Every update event with the document as the current collection holds it, or NULL.
+def update_events(records: DataFrame) -> DataFrame:
+    """``partition, offset, oid`` of every distinct update event whose payload parses."""
+    parsed = parse_records(distinct_records(records))
+    is_update = F.col("event_ok") & (F.col("operation") == F.lit("update"))
+    return keep_where(parsed, is_update, ["partition", "offset", "oid"])
+
+
+def lookup_full_document(updates: DataFrame, current: DataFrame) -> DataFrame:
+    """Every update event (``update_events``) with the document as the current collection holds it.
 
     The lookup is against the collection as read, not as of the event, so all
-    updates of one document get the same text.  The join is an equi-join on
-    ``oid``; adaptive execution broadcasts the collection when it is small and
-    splits a hot document's partition when one document has many updates.
+    updates of one document get the same text; a document that is gone gives
+    NULL.  One document may carry a large share of the updates, so the
+    equi-join on ``oid`` sends the rows of such hot documents through a
+    broadcast of just their current rows and the rest through a shuffle.
     """
-    parsed = parse_records(distinct_records(records))
-    is_update = F.col("event_ok") & (F.col("operation") == F.lit("update"))
-    updates = keep_where(parsed, is_update, ["partition", "offset", "oid"])
-    return updates.join(current.select("oid", "doc"), "oid", "left").select("partition", "offset", "oid", "doc")
+    joined = join_with_hot_keys(updates, current.select("oid", "doc"), "oid", "left")
+    return joined.select("partition", "offset", "oid", "doc")
 
 
 def snapshot_as_inserts(current: DataFrame, db: str = SOURCE_DB, coll: str = SOURCE_COLL) -> DataFrame:

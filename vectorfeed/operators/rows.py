@@ -33,3 +33,44 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 1e-3, limit: int = 1000) -> list:
+    """Keys holding more than ``share`` of the rows (at most ``limit``, busiest first).
+
+    The count aggregates on the map side, so even a key with a third of all
+    rows costs one row per task; only the bounded list reaches the driver.
+    """
+    total = df.count()
+    threshold = max(1, int(total * share))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    rows = counts.where(F.col("_n") > threshold).orderBy(F.col("_n").desc()).limit(limit).collect()
+    return [r[key] for r in rows]
+
+
+def join_with_hot_keys(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: list | None = None,
+    max_broadcast_rows: int = 100_000,
+) -> DataFrame:
+    """Equi-join on ``key`` in which rows of hot keys never go through the shuffle.
+
+    Rows of the left side whose key is hot join a broadcast of the right
+    rows of those keys (checked to hold at most ``max_broadcast_rows``);
+    all other rows, NULL keys included, take the usual shuffle join.  When
+    the hot right rows exceed the bound, the plain join is used and adaptive
+    execution splits skewed partitions instead.
+    """
+    hot = hot_keys(left, key) if hot is None else hot
+    if not hot:
+        return left.join(right, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_right = right.where(is_hot)
+    if hot_right.count() > max_broadcast_rows:
+        return left.join(right, key, how)
+    hot_part = left.where(is_hot).join(F.broadcast(hot_right), key, how)
+    cold_part = left.where(~is_hot).join(right.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)
