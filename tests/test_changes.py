@@ -165,15 +165,19 @@ def test_lookup_uses_current_collection(spark):
     assert rows == {"d1": '{"v":"now"}', "gone": None}
 
 
-def test_hot_keys_take_the_broadcast_path(spark):
+def test_hot_keys_take_the_broadcast_path(spark, scratch_dir):
+    import os
+
     from vectorfeed.operators.rows import hot_keys, join_with_hot_keys
 
     left = spark.createDataFrame([(i, "hot" if i % 3 == 0 else f"k{i}") for i in range(300)] + [(999, None)], "n long, oid string")
     right = spark.createDataFrame([("hot", "H"), ("k1", "one")], "oid string, doc string")
     assert hot_keys(left, "oid", share=0.1) == ["hot"]
-    joined = join_with_hot_keys(left, right, "oid", "left", hot=["hot"])
-    plain = left.join(right, "oid", "left")
-    assert sorted(map(repr, joined.select("n", "oid", "doc").collect())) == sorted(map(repr, plain.select("n", "oid", "doc").collect()))
+    plain = sorted(map(repr, left.join(right, "oid", "left").select("n", "oid", "doc").collect()))
+    small = join_with_hot_keys(left, right, "oid", "left")
+    split = join_with_hot_keys(left, right, "oid", "left", os.path.join(scratch_dir, "left"), max_broadcast_bytes=0)
+    for joined in (small, split):
+        assert sorted(map(repr, joined.select("n", "oid", "doc").collect())) == plain
 
 
 def test_snapshot_and_encode_round_trip(spark):

@@ -223,16 +223,16 @@ def update_events(records: DataFrame) -> DataFrame:
     return keep_where(parsed, is_update, ["partition", "offset", "oid"])
 
 
-def lookup_full_document(updates: DataFrame, current: DataFrame) -> DataFrame:
+def lookup_full_document(updates: DataFrame, current: DataFrame, work_path: str | None = None) -> DataFrame:
     """Every update event (``update_events``) with the document as the current collection holds it.
 
     The lookup is against the collection as read, not as of the event, so all
     updates of one document get the same text; a document that is gone gives
-    NULL.  One document may carry a large share of the updates, so the
-    equi-join on ``oid`` sends the rows of such hot documents through a
-    broadcast of just their current rows and the rest through a shuffle.
+    NULL.  One document may carry a large share of the updates: a small
+    collection is broadcast whole; a large one gets the hot-key split of
+    ``join_with_hot_keys`` (the updates are written to ``work_path`` first).
     """
-    joined = join_with_hot_keys(updates, current.select("oid", "doc"), "oid", "left")
+    joined = join_with_hot_keys(updates, current.select("oid", "doc"), "oid", "left", work_path)
     return joined.select("partition", "offset", "oid", "doc")
 
 

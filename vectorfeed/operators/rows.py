@@ -48,28 +48,57 @@ def hot_keys(df: DataFrame, key: str, share: float = 1e-3, limit: int = 1000) ->
     return [r[key] for r in rows]
 
 
+# Most bytes a whole side may have to be broadcast in a join.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Bytes of ``df``'s rows: text and binary lengths, 8 bytes per other value or element."""
+    sizes = []
+    for field in df.schema.fields:
+        col = F.col(f"`{field.name}`")
+        kind = field.dataType.typeName()
+        if kind in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(col), F.lit(0)))
+        elif kind in ("array", "map"):
+            sizes.append(F.coalesce(F.size(col), F.lit(0)) * 8)
+        else:
+            sizes.append(F.lit(8))
+    total = sizes[0]
+    for size in sizes[1:]:
+        total = total + size
+    return int(df.agg(F.coalesce(F.sum(total), F.lit(0))).first()[0])
+
+
 def join_with_hot_keys(
     left: DataFrame,
     right: DataFrame,
     key: str,
     how: str = "left",
-    hot: list | None = None,
-    max_broadcast_rows: int = 100_000,
+    work_path: str | None = None,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
+    max_hot_rows: int = 100_000,
 ) -> DataFrame:
-    """Equi-join on ``key`` in which rows of hot keys never go through the shuffle.
+    """Equi-join on ``key`` that no hot key can turn into a straggler.
 
-    Rows of the left side whose key is hot join a broadcast of the right
-    rows of those keys (checked to hold at most ``max_broadcast_rows``);
-    all other rows, NULL keys included, take the usual shuffle join.  When
-    the hot right rows exceed the bound, the plain join is used and adaptive
-    execution splits skewed partitions instead.
+    When the right side measures at most ``max_broadcast_bytes`` it is
+    broadcast whole and the left side is never shuffled.  Otherwise the left
+    side is written to ``work_path`` (so it is computed once), keys holding
+    a large share of it are found, their rows join a broadcast of just
+    those keys' right rows (at most ``max_hot_rows`` of them), and all other
+    rows, NULL keys included, take the usual shuffle join.
     """
-    hot = hot_keys(left, key) if hot is None else hot
+    if estimated_bytes(right) <= max_broadcast_bytes:
+        return left.join(F.broadcast(right), key, how)
+    if work_path is not None:
+        left.write.parquet(work_path)
+        left = left.sparkSession.read.parquet(work_path)
+    hot = hot_keys(left, key)
     if not hot:
         return left.join(right, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     hot_right = right.where(is_hot)
-    if hot_right.count() > max_broadcast_rows:
+    if hot_right.count() > max_hot_rows:
         return left.join(right, key, how)
     hot_part = left.where(is_hot).join(F.broadcast(hot_right), key, how)
     cold_part = left.where(~is_hot).join(right.where(~is_hot), key, how)

@@ -108,14 +108,9 @@ def render_document_repr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_full_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each update event with the current document text of its oid (NULL if gone).
-
-    The parsed update events (three narrow columns) are written once, so the
-    hot-document check and the join read them instead of parsing again.
-    """
-    path = work_dir(spark, "updates")
-    ch.update_events(_records(spark, data_dir)).write.parquet(path)
-    return ch.lookup_full_document(spark.read.parquet(path), _current(spark, data_dir))
+    """Each update event with the current document text of its oid (NULL if gone)."""
+    updates = ch.update_events(_records(spark, data_dir))
+    return ch.lookup_full_document(updates, _current(spark, data_dir), work_dir(spark, "updates"))
 
 
 def snapshot_as_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
