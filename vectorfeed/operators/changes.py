@@ -338,13 +338,15 @@ def copy_existing_changes(
     records: DataFrame,
     db: str = SOURCE_DB,
     coll: str = SOURCE_COLL,
+    work_path: str | None = None,
 ) -> DataFrame:
     """The two parts of a copy-existing capture, before they are numbered.
 
     Snapshot rows come from the collection as read; change rows are the
     distinct in-scope records that are not snapshot copies themselves.
     Updates carry the looked-up current document, deletes none, the others
-    their own document.
+    their own document.  The lookup is the hot-key-safe join of
+    ``lookup_full_document``.
     """
     snapshot = snapshot_as_inserts(current, db, coll).select(
         F.lit(0).alias("_part_order"),
@@ -365,8 +367,8 @@ def copy_existing_changes(
     changes = keep_where(parsed, in_scope, ["partition", "offset", "operation", "oid", "doc"]).withColumnRenamed(
         "doc", "event_doc"
     )
-    looked_up = current.select(F.col("oid").alias("_cur_oid"), document_map(F.col("doc")).alias("current_doc"))
-    changes = changes.join(looked_up, changes["oid"] == looked_up["_cur_oid"], "left").select(
+    looked_up = current.select("oid", document_map(F.col("doc")).alias("current_doc"))
+    changes = join_with_hot_keys(changes, looked_up, "oid", "left", work_path).select(
         F.lit(1).alias("_part_order"),
         F.lit("change").alias("source"),
         "partition",

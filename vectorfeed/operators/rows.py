@@ -53,15 +53,15 @@ BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Bytes of ``df``'s rows: text and binary lengths, 8 bytes per other value or element."""
+    """Bytes of ``df``'s rows: text and binary lengths, JSON size of nested values, 8 per scalar."""
     sizes = []
     for field in df.schema.fields:
         col = F.col(f"`{field.name}`")
         kind = field.dataType.typeName()
         if kind in ("string", "binary"):
             sizes.append(F.coalesce(F.octet_length(col), F.lit(0)))
-        elif kind in ("array", "map"):
-            sizes.append(F.coalesce(F.size(col), F.lit(0)) * 8)
+        elif kind in ("array", "map", "struct"):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(col)), F.lit(0)))
         else:
             sizes.append(F.lit(8))
     total = sizes[0]

@@ -147,7 +147,9 @@ def encode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_existing_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capture as configured: existing documents as inserts, then in-scope changes, numbered."""
-    parts = ch.copy_existing_changes(_current(spark, data_dir), _records(spark, data_dir))
+    parts = ch.copy_existing_changes(
+        _current(spark, data_dir), _records(spark, data_dir), work_path=work_dir(spark, "changes")
+    )
     numbered = with_dense_sequence(parts, ch.sequence_order())
     return numbered.select("seq", "source", "partition", "offset", "operation", "oid", "doc")
 
