@@ -355,3 +355,19 @@ def collect_hit_texts(hits: DataFrame) -> DataFrame:
         F.transform("_hits", lambda h: h["text"]).alias("texts"),
         F.size("_hits").alias("n_hits"),
     )
+
+
+def hit_overlap(hits: DataFrame) -> DataFrame:
+    """Per question: ``n_hits``, ``distinct_texts`` and ``repeated_hits`` among its ranked hits.
+
+    The store keeps every version and every re-ingest, so equal texts under
+    different ids can fill a question's hit list; ``repeated_hits`` counts
+    the hits whose text already appeared at a better rank.  A question has
+    at most k hits, so each group is bounded.
+    """
+    keyed = hits.withColumn("_text_key", F.sha2(F.col("text"), 256))
+    counts = keyed.groupBy("query_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_hits"),
+        F.countDistinct("_text_key").cast("int").alias("distinct_texts"),
+    )
+    return counts.withColumn("repeated_hits", F.col("n_hits") - F.col("distinct_texts"))

@@ -488,3 +488,8 @@ def document_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def attempts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat calls per attempt and status, with error and empty-answer counts."""
     return ans.attempts_report(read_table(spark, data_dir, "completions", spread_rows=True))
+
+
+def retrieval_hit_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question, how many of its exact top-400 hits repeat a text already ranked above."""
+    return srch.hit_overlap(fetch_output_fields(spark, data_dir))
