@@ -368,7 +368,8 @@ def copy_existing_changes(
         "doc", "event_doc"
     )
     looked_up = current.select("oid", document_map(F.col("doc")).alias("current_doc"))
-    changes = join_with_hot_keys(changes, looked_up, "oid", "left", work_path).select(
+    raw = current.select("oid", "doc")
+    changes = join_with_hot_keys(changes, looked_up, "oid", "left", work_path, size_of=raw).select(
         F.lit(1).alias("_part_order"),
         F.lit("change").alias("source"),
         "partition",

@@ -78,6 +78,7 @@ def join_with_hot_keys(
     work_path: str | None = None,
     max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
     max_hot_rows: int = 100_000,
+    size_of: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join on ``key`` that no hot key can turn into a straggler.
 
@@ -86,9 +87,11 @@ def join_with_hot_keys(
     side is written to ``work_path`` (so it is computed once), keys holding
     a large share of it are found, their rows join a broadcast of just
     those keys' right rows (at most ``max_hot_rows`` of them), and all other
-    rows, NULL keys included, take the usual shuffle join.
+    rows, NULL keys included, take the usual shuffle join.  ``size_of`` is
+    a cheaper frame of the same size to measure instead of ``right`` (such
+    as the raw text a parsed column comes from).
     """
-    if estimated_bytes(right) <= max_broadcast_bytes:
+    if estimated_bytes(right if size_of is None else size_of) <= max_broadcast_bytes:
         return left.join(F.broadcast(right), key, how)
     if work_path is not None:
         left.write.parquet(work_path)
