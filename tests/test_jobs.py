@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,10 +14,12 @@ from vectorfeed.plans import jobs
 from vectorfeed.plans.reference_sql import names, reference_sql
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", names())
-def test_job_matches_reference_sql(spark, small_dir, name):
-    want = duckdb_rows(small_dir, reference_sql(name))
-    got = spark_rows(getattr(jobs, name)(spark, small_dir))
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    want = duckdb_rows(data_dir, reference_sql(name))
+    got = spark_rows(getattr(jobs, name)(spark, data_dir))
     missing, extra = difference(want, got)
     assert not missing and not extra, (missing[:2], extra[:2])
 
