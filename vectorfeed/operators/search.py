@@ -173,16 +173,16 @@ def broadcast_candidates(
     keyed = per_question.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
     parts = []
     for b in range(n_blocks):
-        rows = keyed.where(F.col("_qb") == b).select("query_id", "qvec", "blocks").collect()
-        if not rows:
+        block_rows = keyed.where(F.col("_qb") == b).select("query_id", "qvec", "blocks").toArrow()
+        if block_rows.num_rows == 0:
             continue
-        if len(rows) * dim * 8 > 2 * BROADCAST_MAX_BYTES:
+        if block_rows.num_rows * dim * 8 > 2 * BROADCAST_MAX_BYTES:
             raise ValueError("a question block exceeds the broadcast bound")
-        q_ids = np.array([r["query_id"] for r in rows], dtype=np.int64)
-        q_unit = unit_rows(np.array([r["qvec"] for r in rows], dtype=np.float64).reshape(len(rows), dim))
+        q_ids = block_rows.column("query_id").to_numpy()
+        q_unit = unit_rows(list_matrix(block_rows.column("qvec"), dim))
         probes: dict = {}
-        for i, r in enumerate(rows):
-            for block in r["blocks"]:
+        for i, blocks in enumerate(block_rows.column("blocks").to_pylist()):
+            for block in blocks:
                 probes.setdefault(int(block), []).append(i)
         probes = {block: np.array(idx, dtype=np.int64) for block, idx in probes.items()}
         bc = spark.sparkContext.broadcast((q_ids, q_unit, probes))
