@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import numpy as np
 from pyspark.sql import functions as F
 
-from vectorfeed.functions.vectors import cosine_similarity
+from vectorfeed.functions.vectors import cosine_similarity, cosine_similarity_batched
 from vectorfeed.operators import ivf
 from vectorfeed.operators import search as srch
 
@@ -81,9 +81,15 @@ def test_hits_texts_and_native_cosine(spark):
     hits = srch.fetch_output_fields(srch.search_exact(q, v, k=400, dim=2), stored)
     collected = srch.collect_hit_texts(hits).first()
     assert collected["texts"] == ["t1", "t2"] and collected["n_hits"] == 2
-    pairs = spark.createDataFrame([([3.0, 4.0], [3.0, 4.0]), ([1.0, 0.0], [0.0, 0.0])], "a array<double>, b array<double>")
-    scores = [r[0] for r in pairs.select(cosine_similarity(F.col("a"), F.col("b"))).collect()]
-    assert math.isclose(scores[0], 1.0) and scores[1] is None
+    pairs = spark.createDataFrame(
+        [([3.0, 4.0], [3.0, 4.0]), ([1.0, 0.0], [0.0, 0.0]), ([1.0, 2.0], [2.0, 1.0]), ([1.0], [1.0, 0.0]), (None, [1.0])],
+        "a array<double>, b array<double>",
+    )
+    native = [r[0] for r in pairs.select(cosine_similarity(F.col("a"), F.col("b"))).collect()]
+    batched = [r[0] for r in pairs.select(cosine_similarity_batched(F.col("a"), F.col("b"))).collect()]
+    assert math.isclose(native[0], 1.0) and native[1] is None and math.isclose(native[2], 0.8)
+    assert native[3] is None and native[4] is None
+    assert [None if x is None else round(x, 12) for x in batched] == [None if x is None else round(x, 12) for x in native]
 
 
 def clustered(rng, n, dim, centers=6):

@@ -50,3 +50,34 @@ def vector_problem(a: Column, dim: int) -> Column:
         F.when(a.isNull() | (F.size(a) != dim), F.lit("bad_dimension"))
         .when(has_bad_element(a) | is_all_zero(a), F.lit("bad_vector"))
     )
+
+
+def _batched_cosine(a, b):
+    import numpy as np
+    import pandas as pd
+
+    out = np.full(len(a), np.nan)
+    widths_a = a.map(lambda v: -1 if v is None else len(v)).to_numpy()
+    widths_b = b.map(lambda v: -1 if v is None else len(v)).to_numpy()
+    for width in np.unique(widths_a[(widths_a == widths_b) & (widths_a > 0)]):
+        rows = np.nonzero((widths_a == width) & (widths_b == width))[0]
+        left = np.stack(a.iloc[rows].to_numpy()).astype(np.float64)
+        right = np.stack(b.iloc[rows].to_numpy()).astype(np.float64)
+        norms = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1)
+        dots = np.einsum("ij,ij->i", left, right)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            out[rows] = np.where(norms > 0, dots / norms, np.nan)
+    return pd.Series(out).where(~np.isnan(out), None)
+
+
+def cosine_similarity_batched(a: Column, b: Column) -> Column:
+    """``cosine_similarity`` computed on Arrow batches with NumPy.
+
+    Same result as the expression (NULL for a zero vector or unequal
+    widths), much faster for wide vectors: the expression runs its lambdas
+    interpreted, one element at a time.
+    """
+    from pyspark.sql import types as T
+
+    udf = F.pandas_udf(_batched_cosine, T.DoubleType())
+    return udf(a, b)

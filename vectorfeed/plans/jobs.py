@@ -21,7 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorfeed.functions.vectors import cosine_similarity as cosine_of
+from vectorfeed.functions.vectors import cosine_similarity_batched
 from vectorfeed.models.calls import embed_column
 from vectorfeed.models.chat import StubChatClient
 from vectorfeed.models.embedders import HashingEmbedder
@@ -32,7 +32,7 @@ from vectorfeed.operators import search as srch
 from vectorfeed.operators import store as st
 from vectorfeed.operators.sequence import with_dense_sequence
 from vectorfeed.plans import answering, ingest, retrieval
-from vectorfeed.session import work_dir
+from vectorfeed.session import ship_package, work_dir
 from vectorfeed.sources.change_stream import read_change_stream as change_stream
 from vectorfeed.sources.collection import VectorCollection
 from vectorfeed.sources.storage import read_latest, write_next_version
@@ -267,18 +267,20 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cosine of each question's ten best (question, stored vector) pairs, recomputed per pair.
+    """Cosine of every (question, stored vector) pair retrieval returns, recomputed per pair.
 
-    The pairs come from exact search; the score here is the column
-    expression, so the two computations check each other.
+    The pairs are each question's hits (k = 400) from exact search; the
+    score here is computed per pair (Arrow-batched NumPy), so the search
+    kernel and the pairwise formula check each other.
     """
+    ship_package(spark)
     stored = _stored(spark, data_dir)
     questions = read_table(spark, data_dir, "question_vectors")
-    hits = srch.search_exact(questions, stored.select("id", "embedding"), k=10)
+    hits = srch.search_exact(questions, stored.select("id", "embedding"))
     pairs = hits.join(questions.select("query_id", F.col("embedding").alias("q")), "query_id").join(
         stored.select("id", F.col("embedding").alias("v")), "id"
     )
-    return pairs.select("query_id", "id", F.round(cosine_of(F.col("q"), F.col("v")), 6).alias("score"))
+    return pairs.select("query_id", "id", F.round(cosine_similarity_batched(F.col("q"), F.col("v")), 6).alias("score"))
 
 
 def search_exact(spark: SparkSession, data_dir: str) -> DataFrame:
