@@ -80,6 +80,7 @@ def test_store_texts_outcomes_and_collection(spark, scratch_dir):
 
 def test_append_replaces_a_rewritten_batch(spark, scratch_dir):
     collection = VectorCollection(spark, os.path.join(scratch_dir, "coll")).create()
+    assert collection.read().count() == 0
     good = rows(spark, [CASES[0], CASES[12]], batch=1).select("id", "batch_id", "text", "embedding")
     collection.append(good)
     collection.append(good)
