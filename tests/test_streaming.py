@@ -49,6 +49,12 @@ def test_stream_restarts_without_duplicates(spark, scratch_dir):
     assert [(r["offset"], r["reason"]) for r in rejects] == [(5, "bad_envelope")]
     backfill = ingest_backfill(spark.read.parquet(source), VectorCollection(spark, os.path.join(scratch_dir, "coll2")), HashingEmbedder())
     assert sorted((r["id"], r["text"]) for r in backfill.collect()) == sorted((r["id"], r["text"]) for r in rows)
+    fresh_checkpoint = os.path.join(scratch_dir, "other-checkpoint")
+    try:
+        start_ingest_stream(read_change_stream(spark, source), collection, HashingEmbedder(), fresh_checkpoint)
+        raise AssertionError("a fresh checkpoint on a filled collection must be refused")
+    except ValueError:
+        pass
 
 
 def test_answer_stream_answers_each_question_once(spark, scratch_dir):
