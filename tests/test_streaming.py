@@ -72,3 +72,19 @@ def test_answer_stream_answers_each_question_once(spark, scratch_dir):
     answers = spark.read.parquet(os.path.join(out, "answers")).collect()
     assert [(r["query_id"], r["context"], r["status"]) for r in answers] == [(1, '["doc"]', 200)]
     assert answers[0]["answer"].startswith("hello [context ")
+
+
+def test_replayed_batch_replaces_its_rows(spark, scratch_dir):
+    from vectorfeed.plans.ingest import ingest_batch
+
+    rows = [(None, value("a", {"n": i}), TOPIC, 0, i, T0, 0) for i in range(4)] + [(None, None, TOPIC, 0, 9, T0, 0)]
+    records = spark.createDataFrame(rows, BROKER_RECORD_SCHEMA)
+    collection = VectorCollection(spark, os.path.join(scratch_dir, "coll"))
+    ingest_batch(records, collection, HashingEmbedder(), 3)
+    first = sorted((r["id"], r["batch_id"], r["text"]) for r in collection.read().collect())
+    ingest_batch(records, collection, HashingEmbedder(), 3)
+    assert sorted((r["id"], r["batch_id"], r["text"]) for r in collection.read().collect()) == first
+    rejects = spark.read.parquet(collection.sub_path("rejects")).collect()
+    assert [(r["offset"], r["reason"]) for r in rejects] == [(9, "null_value")]
+    report = {(r["status"], r["reason"]): r["n"] for r in spark.read.parquet(collection.sub_path("reports")).collect()}
+    assert report == {("stored", None): 4, ("rejected", "null_value"): 1}
