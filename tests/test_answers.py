@@ -143,3 +143,33 @@ def test_chat_calls_retry_and_isolate(spark):
     assert [r for r in rows if r["query_id"] == 2 and r["attempt"] == 3][0]["error"]
     answer = ans.final_answers(ans.assemble_answers(spark.createDataFrame(rows))).where("query_id = 1").first()
     assert answer["answer"].startswith("a [context ")
+
+
+def as_event_stream(text: str, piece: int, line_break: str) -> str:
+    """An event-stream body carrying ``text`` in chunks of ``piece`` characters."""
+    lines = ['data: {"choices":[{"index":0,"delta":{"role":"assistant"}}]}']
+    for start in range(0, len(text), piece):
+        chunk = {"choices": [{"index": 0, "delta": {"content": text[start : start + piece]}}]}
+        lines.append("data: " + json.dumps(chunk, ensure_ascii=start % 2 == 0))
+    lines += ['data: {"choices":[{"index":0,"delta":{},"finish_reason":"stop"}]}', "data: [DONE]"]
+    return (line_break * 2).join(lines) + line_break
+
+
+def test_assistant_turns_survive_chunking(spark, small_dir):
+    import os
+
+    turns = (
+        spark.read.parquet(os.path.join(small_dir, "conversations.parquet"))
+        .where("role = 'assistant' AND text IS NOT NULL")
+        .select("conv_id", "turn", "text")
+        .collect()
+    )
+    assert turns
+    rows, want = [], {}
+    for i, turn in enumerate(turns):
+        body = as_event_stream(turn["text"], piece=1 + i % 13, line_break=["\n", "\r\n", "\r"][i % 3])
+        rows.append((i, 1, 200, body, None))
+        want[i] = turn["text"]
+    df = spark.createDataFrame(rows, "query_id long, attempt int, status int, body string, error string")
+    got = {r["query_id"]: r["answer"] for r in ans.assemble_answers(df).collect()}
+    assert got == want
