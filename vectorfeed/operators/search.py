@@ -170,14 +170,17 @@ def broadcast_candidates(
     per_question, total = grouped if grouped is not None else questions_by_id(questions)
     rows_cap = max(1, min(BROADCAST_QUESTIONS, BROADCAST_MAX_BYTES // (8 * dim)))
     n_blocks = max(1, math.ceil(total / rows_cap))
-    keyed = per_question.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
+    while True:
+        keyed = per_question.withColumn("_qb", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
+        largest = keyed.groupBy("_qb").count().agg(F.max("count")).first()[0] or 0
+        if largest <= 2 * rows_cap:
+            break
+        n_blocks *= 2
     parts = []
     for b in range(n_blocks):
         block_rows = keyed.where(F.col("_qb") == b).select("query_id", "qvec", "blocks").toArrow()
         if block_rows.num_rows == 0:
             continue
-        if block_rows.num_rows * dim * 8 > 2 * BROADCAST_MAX_BYTES:
-            raise ValueError("a question block exceeds the broadcast bound")
         q_ids = block_rows.column("query_id").to_numpy()
         q_unit = unit_rows(list_matrix(block_rows.column("qvec"), dim))
         probes: dict = {}
