@@ -28,12 +28,6 @@ def cosine_similarity(a: Column, b: Column) -> Column:
     return F.try_divide(dot(a, b), norm(a) * norm(b))
 
 
-def normalized(a: Column) -> Column:
-    """The vector scaled to unit length, as doubles (NULL for a zero vector)."""
-    n = norm(a)
-    return F.when(n > 0, F.transform(a, lambda x: x.cast("double") / n))
-
-
 def has_bad_element(a: Column) -> Column:
     """True when an element is NULL, NaN or infinite."""
     return F.exists(a, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
