@@ -31,6 +31,8 @@ BEGIN, END = np.uint64(0x1F123BB5159A55E5), np.uint64(0x8B51F9DD3C6E5E5B)
 COMMON_WORDS = 1 << 18
 PAIR_SHARE = 0.6
 CHUNK_BYTES = 4 << 20
+# Pairs looked up at a time.
+LOOKUPS = 1 << 19
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -202,29 +204,32 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
                 name += 1
 
     def score(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        read = lambda name, kind: [np.frombuffer(r[name], kind) for r in rows]
+        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)]
         word, before, times = (np.concatenate(read(n, k)) for n, k in (("word", np.uint64), ("before", np.uint32), ("times", np.uint32)))
         marks, numbers = read("train", bool), read("number", np.int32)
         sizes = [len(n) for n in numbers]
-        places = [np.frombuffer(r["text"], np.uint32 if n > 65535 else np.uint16) for r, n in zip(rows, sizes)]
-        owner = np.concatenate([p.astype(np.int64) + s for p, s in zip(places, np.cumsum(sizes) - sizes)])
+        places = [p.view(np.uint32 if n > 65535 else np.uint16) for p, n in zip(read("text", np.uint8), sizes)]
+        owner = np.concatenate([p.astype(np.int32) + np.int32(s) for p, s in zip(places, np.cumsum(sizes) - sizes)])
         learn = np.concatenate(marks)[owner]
         with tempfile.TemporaryDirectory() as folder:
             trie = PairTrie(folder, word[learn], before[learn], times[learn], shared.value)
-            count, chance = trie.look_up(word, before)
+            totals = np.zeros((4, sum(sizes)))
+            for at in range(0, len(word), LOOKUPS):
+                part = slice(at, at + LOOKUPS)
+                count, chance = trie.look_up(word[part], before[part])
+                for line, values in zip(totals, (np.ones(len(count)), count > 0, np.log10(count + 1), chance)):
+                    line += np.bincount(owner[part], values * times[part], len(line))
             del trie
-        total = lambda values: np.bincount(owner, values * times, sum(sizes))
         return pa.table(
             {
-                "key": pa.concat_arrays([pa.array(r["keys"], dealt.field("keys").type.value_type) for r in rows]),
-                "chunk": np.repeat([r["chunk"] for r in rows], sizes),
+                "key": pa.concat_arrays([chunk.flatten() for chunk in table.column("keys").chunks]),
+                "chunk": np.repeat(table.column("chunk").to_numpy(), sizes),
                 "number": np.concatenate(numbers),
                 "train": np.concatenate(marks),
-                "n_tokens": total(np.ones(len(word))).astype(np.int64),
-                "n_known": total(count > 0).astype(np.int64),
-                "logs": total(np.log10(count + 1)),
-                "score": total(chance),
+                "n_tokens": totals[0].astype(np.int64),
+                "n_known": totals[1].astype(np.int64),
+                "logs": totals[2],
+                "score": totals[3],
             }
         )
 
