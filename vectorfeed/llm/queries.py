@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vectorfeed.llm import pii
 from vectorfeed.llm.html_text import extract_main_text
+from vectorfeed.llm.jaccard_join import jaccard_components
 from vectorfeed.llm.language import fit_field, identify_language
 from vectorfeed.llm.language_model import score_texts
 from vectorfeed.llm.neighbours import nearest_neighbours
@@ -61,3 +62,9 @@ def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose sets of three-word runs have a Jaccard similarity of 0.9 or more, as components."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard_components(docs, threshold=0.9, size=3)
