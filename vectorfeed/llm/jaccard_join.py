@@ -1,12 +1,12 @@
 """Documents linked by nearly equal sets of word n-grams, exactly, without comparing all pairs.
 
-Two sets whose Jaccard similarity reaches the threshold differ in a bounded
-number of tokens.  The tokens of a set are therefore dealt by hash into more
-classes than that, and the combination of all a set's tokens in one class is
-an index key: linked sets agree in one class at least.  Classes that hold few
-tokens say little, so there are some more classes than needed and those are
-left out.  Documents with a common key form candidate groups, inside which
-the sets themselves decide.
+Tokens (word n-grams) are ordered from rare to frequent.  Two sets whose
+Jaccard similarity reaches the threshold share a token among the first few of
+that order, the prefix.  Tokens of one document only come first and need no
+index, so ordinary documents, whose prefix holds nothing else, drop out at
+once.  The others are indexed by the recurring tokens of their prefix;
+documents with a common one form candidate groups, inside which the sets
+themselves decide.
 """
 
 from __future__ import annotations
@@ -19,17 +19,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorfeed.llm.graph import connected_components
+from vectorfeed.llm.packing import pack, starts, unpack
 from vectorfeed.llm.words import blocks, mix, split_words
 from vectorfeed.operators.rows import BROADCAST_MAX_BYTES
 from vectorfeed.session import ship_package, work_dir
 
-# Set sizes from one bound to the next are indexed alike.
-SIZE_STEP = 1.5
-# A class with fewer tokens is left out where enough others remain.
-LEAST_TOKENS = 3
 # Tokens compared in one task.  Larger groups are split, sharing some anchor documents.
 BLOCK_TOKENS = 4_000_000
 ANCHORS = 8
+# Text whose tokens are dealt to shards at a time.
+CHUNK_BYTES = 4 << 20
 
 
 def token_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,8 +47,7 @@ def token_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
             doc, value = np.concatenate([doc, words.doc[at[keep]]]), np.concatenate([value, whole[keep] + np.uint64(n)])
     order = np.lexsort((value, doc))
     doc, value = doc[order], value[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (value[1:] != value[:-1])
+    new = starts(doc, value)
     return value[new], np.searchsorted(doc[new], np.arange(len(texts) + 1))
 
 
@@ -62,42 +60,12 @@ def _fingerprints(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(_sums(mix(tokens + np.uint64(1)), bounds)).view(np.int64)
 
 
-def _class_keys(tokens: np.ndarray, bounds: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of every set, and the set each belongs to."""
-    size = np.diff(bounds)
-    keys, owners = [], []
-    level = np.floor(np.log(np.maximum(size, 1)) / np.log(SIZE_STEP)).astype(int)
-    near_next = size / threshold + 1e-9 >= np.ceil(SIZE_STEP ** (level + 1.0))
-    for step, chosen in ((0, size > 0), (1, near_next & (size > 0))):
-        sets = np.flatnonzero(chosen)
-        if not len(sets):
-            continue
-        grade = level[sets] + step
-        differ = np.floor((1 - threshold) / threshold * SIZE_STEP ** (grade + 1.0) + 1e-9).astype(np.int64)
-        spare = np.where(differ > 0, 1 + differ // 8, 0)
-        classes = differ + 1 + spare
-        owner = np.repeat(np.arange(len(sets)), size[sets])
-        place = np.repeat(bounds[sets] - (np.cumsum(size[sets]) - size[sets]), size[sets]) + np.arange(len(owner))
-        token = tokens[place]
-        begin = np.concatenate([[0], np.cumsum(classes)])
-        cell = begin[owner] + (mix(token ^ np.uint64(0x5851F42D4C957F2D)) % classes[owner].astype(np.uint64)).astype(np.int64)
-        order = np.argsort(cell, kind="stable")
-        held = np.bincount(cell, minlength=begin[-1])
-        content = _sums(mix(token[order]), np.concatenate([[0], np.cumsum(held)]))
-        own = np.repeat(np.arange(len(sets)), classes)
-        thin = held < LEAST_TOKENS
-        drop = thin & (np.bincount(own, thin, len(sets)) <= spare)[own]
-        number = np.arange(len(own)) - begin[own]
-        key = mix(content + mix((grade[own].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64)))
-        keep = ~drop & (differ > 0)[own]
-        keys.append(key[keep])
-        owners.append(sets[own[keep]])
-    return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.empty(0, np.uint64), np.empty(0, np.int64))
-
-
 def _reach(tokens: list[np.ndarray], threshold: float) -> np.ndarray:
     """For each set the first set that links lead to from it; sets already reached are not compared again."""
     size = np.array([len(t) for t in tokens])
+    all_tokens, owner = np.concatenate(tokens), np.repeat(np.arange(len(tokens)), size)
+    order = np.argsort(all_tokens, kind="stable")
+    all_tokens, owner = all_tokens[order], owner[order]
     label, left = np.full(len(tokens), -1), np.arange(len(tokens))
     while len(left):
         head, left = left[0], left[1:]
@@ -108,9 +76,16 @@ def _reach(tokens: list[np.ndarray], threshold: float) -> np.ndarray:
             near = left[(size[left] >= threshold * size[at] - 1e-9) & (size[left] * threshold <= size[at] + 1e-9)]
             if not len(near):
                 continue
-            flat, own = np.concatenate([tokens[i] for i in near]), tokens[at]
-            hit = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
-            common = np.add.reduceat(hit, np.cumsum(size[near]) - size[near], dtype=np.int64)
+            own = tokens[at]
+            first = np.searchsorted(all_tokens, own)
+            times = np.searchsorted(all_tokens, own, "right") - first
+            if times.sum() < size[near].sum():
+                place = np.repeat(first - (np.cumsum(times) - times), times) + np.arange(times.sum())
+                common = np.bincount(owner[place], minlength=len(tokens))[near]
+            else:
+                flat = np.concatenate([tokens[i] for i in near])
+                hit = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+                common = np.add.reduceat(hit, np.cumsum(size[near]) - size[near], dtype=np.int64)
             new = near[common >= threshold * (size[at] + size[near] - common) - 1e-9]
             label[new] = head
             todo += new.tolist()
@@ -118,7 +93,7 @@ def _reach(tokens: list[np.ndarray], threshold: float) -> np.ndarray:
     return label
 
 
-def jaccard_components(docs: DataFrame, threshold: float = 0.9, size: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+def jaccard_components(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every row.
 
     Rows are linked when the sets of their runs of ``size`` words (A to Z in
@@ -140,31 +115,60 @@ def jaccard_components(docs: DataFrame, threshold: float = 0.9, size: int = 3, k
                     [block.column("key"), pa.array(np.diff(bounds)), pa.array(_fingerprints(tokens, bounds))], ["key", "n", "print"]
                 )
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keys with one set each, and links between the task's own sets of a key."""
-        keys, prints = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    shards = max(spark.sparkContext.defaultParallelism, source.rdd.getNumPartitions())
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tokens by shard, each with its set's fingerprint and size; equal sets of a chunk once."""
         for batch in batches:
-            for block in blocks(batch):
+            for block in blocks(batch, size=CHUNK_BYTES):
                 tokens, bounds = token_sets(block.column("text"), size)
-                found, owner = _class_keys(tokens, bounds, threshold)
-                keys.append(found)
-                prints.append(_fingerprints(tokens, bounds)[owner])
-        found, owner = np.concatenate(keys), np.concatenate(prints)
-        order = np.lexsort((owner, found))
-        found, owner = found[order], owner[order]
-        first = np.ones(len(found), bool)
-        first[1:] = found[1:] != found[:-1]
-        hub = owner[np.maximum.accumulate(np.where(first, np.arange(len(found)), 0))] if len(found) else owner
-        links = np.unique(np.stack([owner, hub])[:, owner != hub], axis=1)
-        rows = [found[first].view(np.int64), hub[first], hub[first]]
-        yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], ["index", "a", "b"])
-        yield pa.RecordBatch.from_arrays([pa.nulls(links.shape[1], pa.int64()), pa.array(links[0]), pa.array(links[1])], ["index", "a", "b"])
+                prints, one = np.unique(_fingerprints(tokens, bounds), return_index=True)
+                n = np.diff(bounds)[one]
+                place = np.repeat(bounds[one] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+                token, owner = tokens[place], np.repeat(np.arange(len(one), dtype=np.uint32), n)
+                shard = (token >> np.uint64(20)) % np.uint64(shards)
+                for row in pack(shard.astype(np.int64), shards, {"token": token, "owner": owner}):
+                    yield pa.RecordBatch.from_pylist([row | {"print": prints.tobytes(), "n": n.astype(np.int32).tobytes()}], schema=dealt)
+
+    def recurring(table: pa.Table) -> pa.Table:
+        """Tokens of several sets, with their number of sets, dealt anew by set."""
+        sizes = [len(x.as_buffer()) // 4 for x in table.column("n")]
+        lengths = [len(x.as_buffer()) // 4 for x in table.column("owner")]
+        owner = unpack(table, "owner", np.uint32) + np.repeat(np.cumsum(sizes) - sizes, lengths)
+        token, name, n = unpack(table, "token", np.uint64), unpack(table, "print", np.int64)[owner], unpack(table, "n", np.int32)[owner]
+        order = np.lexsort((name, token))
+        token, name, n = token[order], name[order], n[order]
+        one = starts(token, name)
+        token, name, n = token[one], name[one], n[one]
+        first = starts(token)
+        times = np.diff(np.append(first, len(token)))
+        often = np.repeat(times, times)
+        keep = often > 1
+        columns = {"token": token[keep], "print": name[keep], "n": n[keep], "owner": often[keep].astype(np.uint32)}
+        rows = list(pack((mix(name[keep].view(np.uint64)) % np.uint64(shards)).astype(np.int64), shards, columns))
+        return pa.Table.from_pylist(rows, schema=dealt)
+
+    def prefixes(table: pa.Table) -> pa.Table:
+        """The recurring tokens in the prefix of each set."""
+        token, name, n, often = (unpack(table, c, k) for c, k in (("token", np.uint64), ("print", np.int64), ("n", np.int32), ("owner", np.uint32)))
+        order = np.lexsort((token, often, name))
+        token, name, n = token[order], name[order], n[order]
+        first = starts(name)
+        held = np.diff(np.append(first, len(name)))
+        within = np.arange(len(name)) - np.repeat(first, held)
+        # The tokens that no other set has come before these in the order.
+        keep = within < np.repeat(held, held) - np.ceil(threshold * n - 1e-9) + 1
+        return pa.table({"index": token[keep].view(np.int64), "a": name[keep]})
 
     source.mapInArrow(describe, "key long, n long, print long").write.parquet(f"{folder}/sets")
-    source.mapInArrow(index, "index long, a long, b long").write.parquet(f"{folder}/index")
-    sets, indexed = spark.read.parquet(f"{folder}/sets"), spark.read.parquet(f"{folder}/index")
-    by_key = indexed.where("index is not null").select("a", F.min("b").over(Window.partitionBy("index")).alias("b"))
-    groups = connected_components(by_key.where("a != b").union(indexed.where("index is null").select("a", "b")))
+    sets = spark.read.parquet(f"{folder}/sets")
+    dealt = pa.schema([("shard", pa.int32())] + [(c, pa.binary()) for c in ("token", "owner", "print", "n")])
+    layout = "shard int, token binary, owner binary, print binary, n binary"
+    often = source.mapInArrow(deal, layout).groupBy("shard").applyInArrow(recurring, layout)
+    often.groupBy("shard").applyInArrow(prefixes, "index long, a long").write.parquet(f"{folder}/index")
+    indexed = spark.read.parquet(f"{folder}/index")
+    hubs = indexed.groupBy("index").agg(F.min("a").alias("b"), F.max("a").alias("other")).where("b < other")
+    groups = connected_components(indexed.join(hubs, "index").where("a != b").select("a", "b").distinct())
 
     chosen = sets.groupBy("print").agg(F.min("key").alias("key"), F.first("n").alias("n"))
     members = chosen.join(groups.withColumnRenamed("node", "print"), "print").withColumnRenamed("component", "group")

@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vectorfeed.llm.words import Words, blocks, mix, split_words
 from vectorfeed.session import ship_package
@@ -229,24 +231,25 @@ def _run_bounds(words: Words, rng: np.random.Generator) -> Iterator[tuple[int, i
             at += size
 
 
-def identify_language(docs: DataFrame, model: Field, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``lang_pred`` and ``score`` of every row.
+def identify_language(docs: DataFrame, model: Field, text: str = "text", returned: list[str] | None = None) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to every row, and keep the ``returned`` columns (all by default).
 
     The score is the mean chance of the predicted language over the words
     that may hold letters.  A null text, one without a letter, and every text
-    when the model knows no language, is ``und`` with score 0.
+    when the model knows no language, is ``und`` with score 0.  Columns named
+    like the two new ones are replaced.
     """
     ship_package(docs.sparkSession)
-    kind = docs.schema[key].dataType.simpleString()
+    kept = [c for c in (returned or docs.columns) if c not in ("lang_pred", "score")]
+    source = docs.select(F.col(text).alias("text to read"), *kept)
+    schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
-                names, scores = predict_texts(model, block.column("text"))
-                yield pa.RecordBatch.from_arrays([block.column(0), names, scores], ["key", "lang_pred", "score"])
+            for block in blocks(batch, "text to read"):
+                yield pa.RecordBatch.from_arrays([*block.columns[1:], *predict_texts(model, block.column(0))], schema.names)
 
-    source = docs.selectExpr(f"`{key}` as key", f"`{text}` as text")
-    return source.mapInArrow(predict, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
+    return source.mapInArrow(predict, schema)
 
 
 def predict_texts(model: Field, texts: pa.Array) -> tuple[pa.Array, pa.Array]:

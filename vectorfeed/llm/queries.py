@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorfeed.llm import pii
+from vectorfeed.llm.decontaminate import find_leaks
 from vectorfeed.llm.html_text import extract_main_text
 from vectorfeed.llm.jaccard_join import jaccard_components
 from vectorfeed.llm.language import fit_field, identify_language
 from vectorfeed.llm.language_model import score_texts
+from vectorfeed.llm.mixing import fit_domains, mix_to_targets
 from vectorfeed.llm.neighbours import nearest_neighbours
+from vectorfeed.llm.repeated_passages import remove_repeated_passages
 from vectorfeed.llm.sampling import labelled_sample
 from vectorfeed.llm.toxicity import fit_lexicon, score_toxicity
 from vectorfeed.sources.tables import read_table
@@ -53,7 +56,7 @@ def language(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = fit_field(labelled_sample(docs.where(~held_out), "lang", per_label=300))
-    found = identify_language(docs.select("doc_id", "text"), model)
+    found = identify_language(docs, model, returned=["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -68,3 +71,22 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose sets of three-word runs have a Jaccard similarity of 0.9 or more, as components."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return jaccard_components(docs, threshold=0.9, size=3)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the items."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates that give every language the same share of the tokens, and what each document adds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = fit_domains(labelled_sample(docs, "lang", per_label=500))
+    return mix_to_targets(docs.select("doc_id", "text"), model).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the runs of 13 words that an earlier document has, as a digest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs, size=13).drop("kept")

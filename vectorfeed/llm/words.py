@@ -47,6 +47,20 @@ def mix(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def byte_runs(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` bytes."""
+    n = len(data) - size + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    power, inverse = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LETTER[data] * power[:-1], out=total[1:])
+    value = (total[size:] - total[:n]) * inverse[:n]
+    value ^= value >> np.uint64(32)
+    value *= _STEP
+    return value
+
+
 @dataclass
 class Words:
     """Words of ``n_docs`` texts in order: the text's row, the byte range in ``data``, the hash."""
