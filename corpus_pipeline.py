@@ -33,7 +33,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents written in a language that the labelled ones teach; their ``lang`` stays as it is."""
-    model = fit_field(labelled_sample(docs, "lang", per_label=300))
+    model = fit_field(labelled_sample(docs, "lang", per_label=100))
     named = identify_language(docs, model)
     return named.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorfeed.llm.graph import connected_components
-from vectorfeed.llm.packing import pack, starts, unpack
+from vectorfeed.llm.packing import SHARDS_PER_SPLIT, pack, starts, unpack
 from vectorfeed.llm.words import blocks, mix, split_words
 from vectorfeed.operators.rows import BROADCAST_MAX_BYTES
 from vectorfeed.session import ship_package, work_dir
@@ -115,7 +115,7 @@ def jaccard_components(docs: DataFrame, threshold: float = 0.8, size: int = 5, k
                     [block.column("key"), pa.array(np.diff(bounds)), pa.array(_fingerprints(tokens, bounds))], ["key", "n", "print"]
                 )
 
-    shards = max(spark.sparkContext.defaultParallelism, source.rdd.getNumPartitions())
+    shards = max(spark.sparkContext.defaultParallelism, SHARDS_PER_SPLIT * source.rdd.getNumPartitions())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tokens by shard, each with its set's fingerprint and size; equal sets of a chunk once."""

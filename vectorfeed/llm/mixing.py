@@ -40,10 +40,13 @@ class DomainModel:
 def fit_domains(rows: list) -> DomainModel:
     """Word frequencies of each domain from (domain, text) rows."""
     domains = sorted({label for label, _ in rows})
-    words = split_words(pc.utf8_lower(pa.array([text for _, text in rows], pa.string())))
     label = np.array([domains.index(x) for x, _ in rows], int)
-    cell = label[words.doc] * BUCKETS + (words.hash % np.uint64(BUCKETS)).astype(np.int64)
-    counts = np.bincount(cell, minlength=max(1, len(domains)) * BUCKETS).reshape(-1, BUCKETS) + 0.1
+    counts = np.full((max(1, len(domains)), BUCKETS), 0.1)
+    sample = pa.RecordBatch.from_arrays([pa.array(label), pa.array([text for _, text in rows], pa.string())], ["label", "text"])
+    for block in blocks(sample):
+        words = split_words(pc.utf8_lower(block.column("text")))
+        cell = block.column("label").to_numpy()[words.doc] * BUCKETS + (words.hash % np.uint64(BUCKETS)).astype(np.int64)
+        counts += np.bincount(cell, minlength=counts.size).reshape(counts.shape)
     prior = np.bincount(label, minlength=max(1, len(domains))) + 1.0
     return DomainModel(domains, np.log(prior / prior.sum()), np.log(counts / counts.sum(1, keepdims=True)).T.astype(np.float32))
 

@@ -7,6 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+# Shards for each split of the input, so that a shard's arrays stay small beside an executor's memory.
+SHARDS_PER_SPLIT = 3
+
 
 def pack(shard: np.ndarray, shards: int, columns: dict[str, np.ndarray]) -> Iterator[dict]:
     """The rows of each shard as one record of binary columns."""

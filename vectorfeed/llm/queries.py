@@ -55,7 +55,7 @@ def language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learnt from documents outside the held-out third."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = fit_field(labelled_sample(docs.where(~held_out), "lang", per_label=300))
+    model = fit_field(labelled_sample(docs.where(~held_out), "lang", per_label=100))
     found = identify_language(docs, model, returned=["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

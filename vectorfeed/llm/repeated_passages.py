@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vectorfeed.llm.packing import pack, starts, unpack
+from vectorfeed.llm.packing import SHARDS_PER_SPLIT, pack, starts, unpack
 from vectorfeed.llm.words import Words, blocks, mix, split_words
 from vectorfeed.operators.rows import BROADCAST_MAX_BYTES
 from vectorfeed.session import ship_package, work_dir
@@ -90,7 +90,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, key: str = "doc_id
     spark = docs.sparkSession
     ship_package(spark)
     source = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    shards = max(spark.sparkContext.defaultParallelism, source.rdd.getNumPartitions())
+    shards = max(spark.sparkContext.defaultParallelism, SHARDS_PER_SPLIT * source.rdd.getNumPartitions())
     source = source.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int"))
     dealt = pa.schema([("shard", pa.int32())] + [(c, pa.binary()) for c in ("value", "block")])
     layout = "shard int, value binary, block binary"
