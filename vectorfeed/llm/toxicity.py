@@ -114,14 +114,14 @@ def fit_lexicon(rows: list, min_texts: int = 5, min_odds: float = 8.0, max_terms
 
     A term has at least ``min_texts`` toxic texts and ``min_odds`` times the
     odds of a clean text; its weight is the logarithm of the odds ratio.
-    Texts whose smallest word hash agrees are most likely copies and count
-    once.  A phrase of a term and one neighbour is harmless when three clean
+    Texts whose smallest hash of a word pair agrees are most likely copies and
+    count once.  A phrase of a term and one neighbour is harmless when three clean
     texts and no toxic one have it.
     """
     seen, texts = set(), []
     for label, text in rows:
         words = re.findall(r"[^\W_]+", fold(text))
-        copy = (label, min(map(_word_hash, set(words)), default=0))
+        copy = (label, min(map(_text_hash, map(" ".join, zip(words, words[1:]))), default=" ".join(words)))
         if words and copy not in seen:
             seen.add(copy)
             texts.append((int(label), text, words))
@@ -157,8 +157,8 @@ def fit_lexicon(rows: list, min_texts: int = 5, min_odds: float = 8.0, max_terms
     return lexicon
 
 
-def _word_hash(word: str) -> int:
-    return zlib.crc32(word.encode("utf-8", "surrogatepass")) * 2654435761 % (1 << 32)
+def _text_hash(words: str) -> int:
+    return zlib.crc32(words.encode("utf-8", "surrogatepass")) * 2654435761 % (1 << 32)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, key: str = "doc_id", text: str = "text") -> DataFrame:
