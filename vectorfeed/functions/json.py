@@ -67,5 +67,5 @@ def unescape_surrogate_pairs(text: Column) -> Column:
 
 
 def unescape_map_values(doc: Column) -> Column:
-    """``unescape_surrogate_pairs`` on every value of a name-to-text map."""
-    return F.transform_values(doc, lambda _, v: unescape_surrogate_pairs(v))
+    """``unescape_surrogate_pairs`` on the nested values (objects and arrays) of a name-to-text map."""
+    return F.transform_values(doc, lambda _, v: F.when(v.rlike(r"^[{\[]"), unescape_surrogate_pairs(v)).otherwise(v))

@@ -107,8 +107,14 @@ def _line_chunks(line: Column, line_no: Column) -> Column:
     """Chunks of one line: ``ARRAY<STRUCT<line_no, choice_no, content>>`` (empty when skipped)."""
     text = F.when(line.startswith(EVENT_PREFIX), F.substr(line, F.lit(len(EVENT_PREFIX) + 1))).otherwise(line)
     parsed = F.try_parse_json(text)
-    choices = F.try_variant_get(parsed, "$.choices", "array<variant>")
-    usable = (text != F.lit("")) & is_one_json_value(text) & F.schema_of_variant(parsed).startswith("OBJECT")
+    # A repeated field name keeps a line from being a variant; its last ``choices`` can still be read.
+    last = F.try_parse_json(F.from_json(text, "struct<choices:string>")["choices"])
+    choices = F.coalesce(
+        F.try_variant_get(parsed, "$.choices", "array<variant>"),
+        F.when(parsed.isNull(), F.try_variant_get(last, "$", "array<variant>")),
+    )
+    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), text.rlike(r"^\s*\{"))
+    usable = (text != F.lit("")) & is_one_json_value(text) & is_object
 
     def content_of(choice: Column) -> Column:
         content = F.variant_get(choice, "$.delta.content", "variant")

@@ -108,3 +108,26 @@ def stored_text_duplicates(stored: DataFrame) -> DataFrame:
         F.max("batch_id").alias("last_batch"),
     )
     return grouped.where(F.col("n_ids") > 1)
+
+
+def index_staleness(stored: DataFrame, batches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows and batches newer than each collection's index, to decide when to file or retrain.
+
+    ``stored`` has ``batch_id``; ``batches`` names the collection of a batch;
+    ``runs`` are index runs, of which the successful ones count.  Rows are
+    counted per batch before any join.  Without a run, everything is newer.
+    """
+    done = runs.where(F.col("status") == "ok").groupBy("collection").agg(
+        F.max("last_batch_id").alias("last_indexed_batch"),
+        F.max(F.when(F.col("kind") == "train", F.col("last_batch_id"))).alias("last_trained_batch"),
+    )
+    counts = stored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = batches.join(counts, "batch_id", "left").join(done, "collection", "left")
+    after = lambda bound: F.col("n").isNotNull() & (F.col(bound).isNull() | (F.col("batch_id") > F.col(bound)))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    return rows.groupBy("collection", "last_indexed_batch", "last_trained_batch").agg(
+        total(F.lit(True)).alias("stored_rows"),
+        total(after("last_indexed_batch")).alias("new_rows"),
+        F.count_if(after("last_indexed_batch")).alias("new_batches"),
+        total(after("last_trained_batch")).alias("rows_since_training"),
+    )

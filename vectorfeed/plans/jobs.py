@@ -32,10 +32,10 @@ from vectorfeed.operators import search as srch
 from vectorfeed.operators import store as st
 from vectorfeed.operators.sequence import with_dense_sequence
 from vectorfeed.plans import answering, ingest, retrieval
+from vectorfeed.plans.documents import merge_document_state
 from vectorfeed.session import ship_package, work_dir
 from vectorfeed.sources.change_stream import read_change_stream as change_stream
 from vectorfeed.sources.collection import VectorCollection
-from vectorfeed.sources.storage import read_latest, write_next_version
 from vectorfeed.sources.tables import read_table
 from vectorfeed.streaming.answers import start_answer_stream
 from vectorfeed.streaming.ingest import start_ingest_stream
@@ -161,12 +161,7 @@ def drop_redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_document_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current row per document after merging the feed into a state table keyed by oid."""
-    state_path = work_dir(spark, "document_state")
-    events = ch.latest_state_events(_records(spark, data_dir))
-    previous = read_latest(spark, state_path)
-    combined = events if previous is None else previous.unionByName(events)
-    written = write_next_version(ch.merge_latest(combined), state_path)
-    return ch.current_documents(spark.read.parquet(written))
+    return merge_document_state(_records(spark, data_dir), work_dir(spark, "document_state"))
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,3 +490,10 @@ def attempts_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrieval_hit_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per question, how many of its exact top-400 hits repeat a text already ranked above."""
     return srch.hit_overlap(fetch_output_fields(spark, data_dir))
+
+
+def index_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collection, the stored rows and batches that its index does not cover yet."""
+    stored = retrieval.accepted_rows(read_table(spark, data_dir, "embedded_texts"))
+    batches, runs = (read_table(spark, data_dir, name) for name in ("collection_batches", "index_runs"))
+    return st.index_staleness(stored, batches, runs)
