@@ -206,8 +206,8 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     def score(table: pa.Table) -> pa.Table:
         read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)]
         word, before, times = (np.concatenate(read(n, k)) for n, k in (("word", np.uint64), ("before", np.uint32), ("times", np.uint32)))
-        marks, numbers = read("train", bool), read("number", np.int32)
-        sizes = [len(n) for n in numbers]
+        marks = read("train", bool)
+        sizes = [len(m) for m in marks]
         places = [p.view(np.uint32 if n > 65535 else np.uint16) for p, n in zip(read("text", np.uint8), sizes)]
         owner = np.concatenate([p.astype(np.int32) + np.int32(s) for p, s in zip(places, np.cumsum(sizes) - sizes)])
         learn = np.concatenate(marks)[owner]
@@ -220,23 +220,26 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
                 for line, values in zip(totals, (np.ones(len(count)), count > 0, np.log10(count + 1), chance)):
                     line += np.bincount(owner[part], values * times[part], len(line))
             del trie
-        return pa.table(
-            {
-                "key": pa.concat_arrays([chunk.flatten() for chunk in table.column("keys").chunks]),
-                "chunk": np.repeat(table.column("chunk").to_numpy(), sizes),
-                "number": np.concatenate(numbers),
-                "train": np.concatenate(marks),
-                "n_tokens": totals[0].astype(np.int64),
-                "n_known": totals[1].astype(np.int64),
-                "logs": totals[2],
-                "score": totals[3],
-            }
-        )
+        rows = np.cumsum(sizes) - sizes
+        parts = [totals[:, at : at + n].tobytes() for at, n in zip(rows, sizes)]
+        return table.select(["chunk", "keys", "number", "train"]).append_column("sums", pa.array(parts, pa.binary()))
+
+    def add(table: pa.Table) -> pa.Table:
+        """Sums of a chunk's texts over all shards."""
+        numbers = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column("number")])
+        marks = np.concatenate([np.frombuffer(x.as_buffer(), bool) for x in table.column("train")])
+        sums = np.concatenate([np.frombuffer(x.as_buffer(), float).reshape(4, -1) for x in table.column("sums")], axis=1)
+        _, first, place = np.unique(numbers, return_index=True, return_inverse=True)
+        keys = pa.concat_arrays([chunk.flatten() for chunk in table.column("keys").chunks]).take(pa.array(first))
+        tokens, known, logs, score = (np.bincount(place, line) for line in sums)
+        columns = [keys, marks[first], tokens.round().astype(np.int64), known.round().astype(np.int64), logs, score]
+        return pa.table(columns, names=["key", "train", "n_tokens", "n_known", "logs", "score"])
 
     layout = f"shard int, chunk long, keys array<{kind}>, " + ", ".join(f"{p} binary" for p in parts)
-    sums_of = f"key {kind}, chunk long, number int, train boolean, n_tokens long, n_known long, logs double, score double"
-    scored = source.mapInArrow(deal, layout).groupBy("shard").applyInArrow(score, sums_of)
-    whole = scored.groupBy("key", "chunk", "number", "train").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "logs", "score")])
+    partial = f"chunk long, keys array<{kind}>, number binary, train binary, sums binary"
+    scored = source.mapInArrow(deal, layout).groupBy("shard").applyInArrow(score, partial)
+    result = f"key {kind}, train boolean, n_tokens long, n_known long, logs double, score double"
+    whole = scored.groupBy("chunk").applyInArrow(add, result)
     base = F.col("logs") - F.col("n_tokens") * F.lit(float(np.log10(common.total + common.types + 1)))
     return whole.select(
         F.col("key").alias(key), "train", "n_tokens", "n_known", F.lit(common.total).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
