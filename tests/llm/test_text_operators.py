@@ -66,9 +66,13 @@ def shingles(text, n):
     return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} if len(words) >= n else {tuple(words)} - {()}
 
 
-@pytest.mark.parametrize("block_tokens,size,percent", [(4_000_000, 3, 90), (300, 3, 90), (4_000_000, 5, 80)])
-def test_near_copies_match_all_pairs(spark, texts, monkeypatch, block_tokens, size, percent):
+@pytest.mark.parametrize(
+    "block_tokens,rare_sets,size,percent",
+    [(4_000_000, 16, 3, 90), (300, 1, 3, 90), (4_000_000, 1, 5, 80), (4_000_000, 1, 1, 70)],
+)
+def test_near_copies_match_all_pairs(spark, texts, monkeypatch, block_tokens, rare_sets, size, percent):
     monkeypatch.setattr(jaccard_join, "BLOCK_TOKENS", block_tokens)
+    monkeypatch.setattr(jaccard_join, "RARE_SETS", rare_sets)
     sets = {i: shingles(t, size) for i, t in texts}
     least = {i: i for i in sets}
     for _ in sets:

@@ -4,9 +4,16 @@ Tokens (word n-grams) are ordered from rare to frequent.  Two sets whose
 Jaccard similarity reaches the threshold share a token among the first few of
 that order, the prefix.  Tokens of one document only come first and need no
 index, so ordinary documents, whose prefix holds nothing else, drop out at
-once.  The others are indexed by the recurring tokens of their prefix;
-documents with a common one form candidate groups, inside which the sets
-themselves decide.
+once.  The others are indexed by the rare tokens of their prefix, and by
+combinations of two frequent tokens, next to each other in the order, of a
+longer prefix.  Documents with a common entry form candidate groups, inside
+which the sets themselves decide.
+
+Why two frequent tokens suffice: different sets of similarity t >= 0.7 have at
+least two more tokens in common than apart, so two of their first common tokens
+stand next to each other in both.  In a set of n tokens these lie within the
+first 2 * (1 - t) * n + 2.  If the first common token is frequent, so are all
+later ones.  Below 0.7 every token is indexed by itself.
 """
 
 from __future__ import annotations
@@ -27,6 +34,8 @@ from vectorfeed.session import ship_package, work_dir
 # Tokens compared in one task.  Larger groups are split, sharing some anchor documents.
 BLOCK_TOKENS = 4_000_000
 ANCHORS = 8
+# Tokens of more sets than this are frequent: they are indexed in combinations of two.
+RARE_SETS = 16
 # Text whose tokens are dealt to shards at a time.
 CHUNK_BYTES = 4 << 20
 
@@ -149,16 +158,19 @@ def jaccard_components(docs: DataFrame, threshold: float = 0.8, size: int = 5, k
         return pa.Table.from_pylist(rows, schema=dealt)
 
     def prefixes(table: pa.Table) -> pa.Table:
-        """The recurring tokens in the prefix of each set."""
+        """Index entries of each set: rare tokens of its prefix, pairs of frequent ones of its longer prefix."""
         token, name, n, often = (unpack(table, c, k) for c, k in (("token", np.uint64), ("print", np.int64), ("n", np.int32), ("owner", np.uint32)))
         order = np.lexsort((token, often, name))
-        token, name, n = token[order], name[order], n[order]
+        token, name, n, often = token[order], name[order], n[order], often[order]
         first = starts(name)
         held = np.diff(np.append(first, len(name)))
-        within = np.arange(len(name)) - np.repeat(first, held)
         # The tokens that no other set has come before these in the order.
-        keep = within < np.repeat(held, held) - np.ceil(threshold * n - 1e-9) + 1
-        return pa.table({"index": token[keep].view(np.int64), "a": name[keep]})
+        place = np.arange(len(name)) - np.repeat(first, held) + n - np.repeat(held, held)
+        often = often if threshold >= 0.7 else np.zeros_like(often)
+        rare = (often <= RARE_SETS) & (place < n - np.ceil(threshold * n - 1e-9) + 1)
+        pair = np.flatnonzero((often[:-1] > RARE_SETS) & (name[1:] == name[:-1]) & (place[1:] < 2 * (1 - threshold) * n[1:] + 2))
+        index = np.concatenate([token[rare], mix(token[pair] * np.uint64(3) + token[pair + 1])])
+        return pa.table({"index": index.view(np.int64), "a": np.concatenate([name[rare], name[pair]])})
 
     source.mapInArrow(describe, "key long, n long, print long").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
