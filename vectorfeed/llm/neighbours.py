@@ -27,6 +27,8 @@ BRANCHES = 8
 BLOCK_VECTORS = 20_000
 BLOCK_QUERIES = 5_000
 CALIBRATION_QUERIES = 200
+# Pairs of vectors multiplied at a time when preselected ones are summed anew.
+SUMMED_PAIRS = 50_000
 
 
 @dataclass
@@ -110,18 +112,20 @@ def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
     The matrix product only preselects: equal vectors may differ there in the
     last bit, so those near the cut are summed anew, each in the same order.
     """
-    out = []
     products = queries @ vectors.T
+    products[query_ids[:, None] == ids] = -np.inf
     slack = 1e-9 * (np.abs(queries).max(1) * np.abs(vectors).max() * queries.shape[1] + 1e-300)
-    for at, query in enumerate(queries):
-        row = products[at]
-        row[ids == query_ids[at]] = -np.inf
-        cut = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-        near = np.flatnonzero((row >= cut - slack[at]) & (row > -np.inf))
-        scores = (vectors[near] * query).sum(1)
-        order = np.lexsort((ids[near], -scores))[:k]
-        out.append(pd.DataFrame({"query_id": query_ids[at], "vec_id": ids[near][order], "score": scores[order], "row": near[order]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "row": []})
+    cut = np.partition(products, -k, axis=1)[:, -k] - slack if len(ids) > k else np.full(len(queries), -np.inf)
+    at, near = np.nonzero((products >= cut[:, None]) & (products > -np.inf))
+    scores = np.empty(len(at))
+    for first in range(0, len(at), SUMMED_PAIRS):
+        pairs = slice(first, first + SUMMED_PAIRS)
+        scores[pairs] = (vectors[near[pairs]] * queries[at[pairs]]).sum(1)
+    order = np.lexsort((ids[near], -scores, at))
+    held = np.bincount(at, minlength=len(queries))
+    order = order[np.arange(len(at)) - np.repeat(np.cumsum(held) - held, held) < k]
+    at, near = at[order], near[order]
+    return pd.DataFrame({"query_id": query_ids[at], "vec_id": ids[near], "score": scores[order], "row": near})
 
 
 def _cut(found: DataFrame, k: int) -> DataFrame:
@@ -172,7 +176,7 @@ def nearest_neighbours(
         for part in parts:
             if len(part) and len(some_ids):
                 best = _best(some_ids, some_vectors, part["id"].to_numpy(), _matrix(part["v"]), k)
-                yield best.assign(leaf=part["leaf"].to_numpy()[best["row"].astype(int)]).drop(columns="row")
+                yield best.assign(leaf=part["leaf"].to_numpy()[best["row"]]).drop(columns="row")
 
     truth = _cut(filed.mapInPandas(exact, f"{result}, leaf int"), k).select("query_id", "leaf").toPandas()
     visits = _visits_for(tree, some_ids, some_vectors, truth, recall)
