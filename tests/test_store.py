@@ -7,7 +7,7 @@ import os
 
 
 from vectorfeed.operators import store as st
-from vectorfeed.plans.ingest import store_texts
+from vectorfeed.plans.ingest import embed_and_store_texts, store_texts
 from vectorfeed.sources.collection import VectorCollection
 
 ROW_SCHEMA = "id long, batch_id long, text string, embedding array<float>, model string, embedded_at timestamp"
@@ -78,6 +78,24 @@ def test_store_texts_outcomes_and_collection(spark, scratch_dir):
     assert rejects == {i: reason for i, _, _, reason in CASES if reason is not None}
 
 
+def test_plain_texts_are_embedded_and_stored(spark, scratch_dir):
+    class FailsOnOneText:
+        """Embeds every text but "broken"; a text that is too long must not come here."""
+
+        def embed(self, texts):
+            if "broken" in texts or any(len(t) > 5000 for t in texts):
+                raise RuntimeError("no vector")
+            return [[1.0] * 768 for _ in texts]
+
+    texts = [(1, 0, "good"), (2, 0, "broken"), (3, 1, None), (4, 1, "x" * 5001), (5, 1, "a\nb"), (5, 1, "a\nb")]
+    collection = VectorCollection(spark, os.path.join(scratch_dir, "coll"))
+    data = spark.createDataFrame(texts, "id long, batch_id long, text string")
+    outcomes = embed_and_store_texts(data, collection, FailsOnOneText(), os.path.join(scratch_dir, "embedded")).collect()
+    assert {r["id"]: r["reason"] for r in outcomes} == {1: None, 2: "embed_failed", 3: "null_text", 4: "text_too_long", 5: None}
+    assert len(outcomes) == 5
+    assert {r["id"]: r["text"] for r in collection.read().collect()} == {1: "good", 5: "a\nb"}
+
+
 def test_append_replaces_a_rewritten_batch(spark, scratch_dir):
     collection = VectorCollection(spark, os.path.join(scratch_dir, "coll")).create()
     assert collection.read().count() == 0

@@ -74,6 +74,28 @@ def test_answer_stream_answers_each_question_once(spark, scratch_dir):
     assert answers[0]["answer"].startswith("hello [context ")
 
 
+def test_answer_stream_embeds_questions_and_finds_later_texts(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "answers")
+    schema = "query_id long, ts timestamp, url string"
+    ask = lambda n: spark.createDataFrame([(n, T0, "/query?question=hello")], schema).coalesce(1).write.mode("append").parquet(source)
+    collection = VectorCollection(spark, os.path.join(scratch_dir, "coll")).create()
+
+    def run():
+        log = spark.readStream.schema(schema).parquet(source)
+        start_answer_stream(
+            log, None, collection, StubChatClient(), out, os.path.join(out, "checkpoint"), available_now=True, embedder=HashingEmbedder()
+        ).awaitTermination()
+
+    ask(1)
+    run()
+    text = spark.createDataFrame([(10, 0, "hello", [1.0] * 768)], "id long, batch_id long, text string, embedding array<float>")
+    collection.append(text)
+    ask(2)
+    run()
+    answers = spark.read.parquet(os.path.join(out, "answers")).collect()
+    assert {r["query_id"]: (r["context"], r["retrieval_error"]) for r in answers} == {1: ("[]", "no_hits"), 2: ('["hello"]', None)}
+
+
 def test_replayed_batch_replaces_its_rows(spark, scratch_dir):
     from vectorfeed.plans.ingest import ingest_batch
 

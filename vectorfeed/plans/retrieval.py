@@ -68,6 +68,26 @@ def embed_questions(questions: DataFrame, embedder) -> DataFrame:
     return asked.join(embedded, "question", "left").select("query_id", "question", "embedding", "error")
 
 
+def live_question_vectors(log: DataFrame, known: DataFrame | None, embedder, work_path: str) -> DataFrame:
+    """``query_id, embedding`` for the questions of ``log`` alone.
+
+    Vectors in ``known`` are taken as they are.  With an ``embedder``, the
+    questions that have none are embedded, each distinct one once; the result
+    is written to ``work_path``, which the caller owns, before it is used.
+    """
+    spark = log.sparkSession
+    questions = keep_where(extract_questions(log), F.col("question").isNotNull())
+    if known is None:
+        known = spark.createDataFrame([], "query_id long, embedding array<float>")
+    found = known.select("query_id", "embedding").join(questions, "query_id", "left_semi")
+    if embedder is not None:
+        usable = keep_where(found, F.col("embedding").isNotNull())
+        new = embed_questions(questions.join(usable, "query_id", "left_anti"), embedder)
+        found = usable.unionByName(new.select("query_id", "embedding"))
+    found.write.mode("overwrite").parquet(work_path)
+    return spark.read.parquet(work_path)
+
+
 def retrieve_get_requests(log: DataFrame, stored: DataFrame, embedder, work_path: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The store's lookup for logged ``/get?query=`` requests: ``query_id, query, reply, error``.
 
