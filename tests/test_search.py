@@ -66,12 +66,23 @@ def test_both_plans_match_brute_force(spark, monkeypatch):
     assert sorted(tuple(r) for r in srch.search_exact(q, v, k=5, dim=8).collect()) == want
 
 
-def test_prune_keeps_ties_at_the_cut():
-    q = np.array([0, 0, 0, 0, 1, 1])
-    v = np.array([1, 2, 3, 4, 5, 6])
-    s = np.array([0.9, 0.5, 0.5000004, 0.1, 0.3, 0.2])
+def test_cut_orders_ties_by_id_and_counts_repeats_once():
+    q = np.array([0, 0, 0, 0, 0, 1, 1])
+    v = np.array([3, 1, 1, 2, 4, 6, 5])
+    s = srch.round_half_up(np.array([0.5000004, 0.9, 0.9, 0.5, 0.1, 0.2, 0.3]))
     kept = srch.prune_candidates(q, v, s, k=2)
-    assert sorted(kept[1].tolist()) == [1, 2, 3, 5, 6]
+    assert kept[1].tolist() == [1, 2, 5, 6]
+
+
+def test_many_equal_vectors_leave_k_candidates_a_task(spark):
+    q, v = frames(spark, [(1, [1.0, 1.0]), (2, [1.0, 1.0])], [(i, [2.0, 2.0]) for i in range(5000)], 2)
+    qs = q.select("query_id", F.lit(0).alias("block"), F.col("embedding").alias("qvec"))
+    vs = v.select("id", F.lit(0).alias("block"), "embedding").repartition(3)
+    for plan in ("broadcast", "cogroup"):
+        counts = srch.block_candidates(qs, vs, 10, 2, by_block=False, plan=plan).groupBy("query_id", F.spark_partition_id()).count()
+        assert all(r["count"] <= 10 for r in counts.collect())
+    hits = srch.search_exact(q, v, k=10, dim=2).collect()
+    assert sorted((r["query_id"], r["rank"], r["id"]) for r in hits) == [(n, i + 1, i) for n in (1, 2) for i in range(10)]
 
 
 def test_hits_texts_and_native_cosine(spark):
@@ -161,6 +172,6 @@ def test_tree_cut_equals_single_cut(spark):
     rng = np.random.default_rng(1)
     rows = [(int(q), int(i), float(np.round(rng.random(), 3))) for q in range(3) for i in range(300)]
     candidates = spark.createDataFrame(rows, srch.CANDIDATE_SCHEMA).repartition(40)
-    single = srch.rank_top_k(candidates, k=25, fan_in=1000)
-    tree = srch.rank_top_k(candidates, k=25, fan_in=4)
+    single = srch.rank_top_k(candidates, k=25, buckets=1)
+    tree = srch.rank_top_k(candidates, k=25, buckets=7)
     assert sorted(map(tuple, tree.collect())) == sorted(map(tuple, single.collect()))

@@ -90,7 +90,10 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (partition, offset); repeated deliveries of a row are copies."""
+    """One row per (partition, offset); repeated deliveries of a row are copies.
+
+    Jobs that need few columns parse first, so that no record value is shuffled.
+    """
     return records.dropDuplicates(["partition", "offset"])
 
 
@@ -129,7 +132,7 @@ def quarantine_bad_records(records: DataFrame) -> DataFrame:
 
 def quarantine_report(records: DataFrame) -> DataFrame:
     """Distinct records per topic and outcome (NULL reason = good)."""
-    outcomes = parse_records(distinct_records(records))
+    outcomes = distinct_records(parse_records(records).select("partition", "offset", "topic", "reason"))
     return outcomes.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -218,9 +221,8 @@ def is_snapshot_copy(key: Column) -> Column:
 
 def update_events(records: DataFrame) -> DataFrame:
     """``partition, offset, oid`` of every distinct update event whose payload parses."""
-    parsed = parse_records(distinct_records(records))
     is_update = F.col("event_ok") & (F.col("operation") == F.lit("update"))
-    return keep_where(parsed, is_update, ["partition", "offset", "oid"])
+    return distinct_records(keep_where(parse_records(records), is_update, ["partition", "offset", "oid"]))
 
 
 def lookup_full_document(updates: DataFrame, current: DataFrame, work_path: str | None = None) -> DataFrame:
@@ -398,11 +400,10 @@ def document_change_counts(records: DataFrame, db: str = SOURCE_DB, coll: str =
     the feed; the counts aggregate on the map side, so it costs one row per
     task before the shuffle, and they show which keys need skew handling.
     """
-    parsed = parse_records(distinct_records(records))
     in_scope = (
         F.col("event_ok") & (F.col("ns_db") == F.lit(db)) & (F.col("ns_coll") == F.lit(coll)) & F.col("oid").isNotNull()
     )
-    events = keep_where(parsed, in_scope, ["oid", "operation"])
+    events = distinct_records(keep_where(parse_records(records), in_scope, ["partition", "offset", "oid", "operation"]))
 
     def count_of(op: str):
         return F.count(F.when(F.col("operation") == F.lit(op), F.lit(1)))

@@ -77,7 +77,7 @@ def join_with_hot_keys(
     how: str = "left",
     work_path: str | None = None,
     max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
-    max_hot_rows: int = 100_000,
+    salts: int = 64,
     size_of: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join on ``key`` that no hot key can turn into a straggler.
@@ -86,8 +86,10 @@ def join_with_hot_keys(
     broadcast whole and the left side is never shuffled.  Otherwise the left
     side is written to ``work_path`` (so it is computed once), keys holding
     a large share of it are found, their rows join a broadcast of just
-    those keys' right rows (at most ``max_hot_rows`` of them), and all other
-    rows, NULL keys included, take the usual shuffle join.  ``size_of`` is
+    those keys' right rows, and all other rows, NULL keys included, take the
+    usual shuffle join.  Hot right rows too large to broadcast are repeated
+    ``salts`` times instead, and the hot left rows dealt among the copies.
+    ``size_of`` is
     a cheaper frame of the same size to measure instead of ``right`` (such
     as the raw text a parsed column comes from).
     """
@@ -101,8 +103,12 @@ def join_with_hot_keys(
         return left.join(right, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     hot_right = right.where(is_hot)
-    if hot_right.count() > max_hot_rows:
-        return left.join(right, key, how)
-    hot_part = left.where(is_hot).join(F.broadcast(hot_right), key, how)
+    if estimated_bytes(hot_right) <= max_broadcast_bytes:
+        hot_part = left.where(is_hot).join(F.broadcast(hot_right), key, how)
+    else:
+        hashable = [F.col(f"`{name}`") for name, kind in left.dtypes if "map<" not in kind]
+        dealt = left.where(is_hot).withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(salts)).cast("int"))
+        copies = hot_right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        hot_part = dealt.join(copies, [key, "_salt"], how).drop("_salt")
     cold_part = left.where(~is_hot).join(right.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)

@@ -13,14 +13,13 @@ plans, chosen by the number of questions:
   co-grouped task, so memory per task stays bounded however many questions
   there are, at the price of shuffling the vectors.
 
-Either way each task keeps, per question, only the candidates that can still
-reach the top k, and a window with a row limit (which Spark evaluates
-partially before its shuffle) makes the final cut.
+Either way each task keeps at most k candidates per question, and a window
+makes the final cut.  Equal question vectors are searched once and share
+their hits.
 
 Ranking is by the cosine rounded to 6 places, descending, then by id, so
-equal vectors under different ids tie and are ordered by id.  A task keeps
-every vector within 1e-6 of its k-th best raw score, which covers every
-vector that can round to the same value as the k-th.
+equal vectors under different ids tie and are ordered by id.  Tasks cut by the
+same order, so a text stored very often costs no more than any other.
 
 Vectors may carry a ``block`` (an index cell, or the block of rows newer than
 the index) and questions name the blocks they probe; the same scorers then
@@ -51,8 +50,10 @@ BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 MAX_BROADCAST_BLOCKS = 8
 # Questions scored against a block per matrix product inside a task.
 QUESTION_CHUNK = 256
-# Slack kept below the k-th best raw score (rounding to 6 places, plus float noise).
+# Raw scores this far below the k-th best can still round to the same 6 places.
 RANK_MARGIN = 1e-6 + 1e-9
+# Id buckets of a question's candidates that are cut on their own before the final cut.
+RANK_BUCKETS = 64
 
 CANDIDATE_SCHEMA = "query_id long, id long, score double"
 
@@ -76,37 +77,42 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return np.divide(matrix, norms, out=np.zeros_like(matrix), where=norms > 0)
 
 
-def top_candidates(q_ids, q_unit, v_ids, v_unit, k: int, margin: float = RANK_MARGIN):
-    """Per question, the vectors within ``margin`` of its k-th best cosine (all if at most k)."""
+def round_half_up(scores: np.ndarray) -> np.ndarray:
+    """Scores rounded to 6 places, halves away from zero."""
+    return np.sign(scores) * np.floor(np.abs(scores) * 1e6 + 0.5) / 1e6 + 0.0
+
+
+def top_candidates(q_ids, q_unit, v_ids, v_unit, k: int):
+    """Per question, its ``k`` best vectors by rounded cosine, then id (all if at most k)."""
     out_q, out_v, out_s = [], [], []
     n = v_unit.shape[0]
     for start in range(0, q_unit.shape[0], QUESTION_CHUNK):
         scores = q_unit[start : start + QUESTION_CHUNK] @ v_unit.T
         if n > k:
             kth = np.partition(scores, n - k, axis=1)[:, n - k]
-            rows, cols = np.nonzero(scores >= (kth - margin)[:, None])
+            rows, cols = np.nonzero(scores >= (kth - RANK_MARGIN)[:, None])
         else:
             rows, cols = np.nonzero(np.ones_like(scores, dtype=bool))
-        out_q.append(q_ids[start + rows])
-        out_v.append(v_ids[cols])
-        out_s.append(scores[rows, cols])
+        kept = prune_candidates(q_ids[start + rows], v_ids[cols], round_half_up(scores[rows, cols]), k)
+        out_q.append(kept[0])
+        out_v.append(kept[1])
+        out_s.append(kept[2])
     if not out_q:
         return np.array([], dtype=np.int64), np.array([], dtype=np.int64), np.array([], dtype=np.float64)
     return np.concatenate(out_q), np.concatenate(out_v), np.concatenate(out_s)
 
 
-def prune_candidates(q_idx, v_ids, scores, k: int, margin: float = RANK_MARGIN):
-    """Keep, per question, the candidates within ``margin`` of its k-th best score."""
+def prune_candidates(q_idx, v_ids, scores, k: int):
+    """Keep, per question, the ``k`` best candidates by score, then id; a repeated one counts once."""
     if len(q_idx) == 0:
         return q_idx, v_ids, scores
-    order = np.lexsort((-scores, q_idx))
+    order = np.lexsort((v_ids, -scores, q_idx))
     q_sorted, v_sorted, s_sorted = q_idx[order], v_ids[order], scores[order]
+    new = np.r_[True, (np.diff(q_sorted) != 0) | (np.diff(v_sorted) != 0)]
+    q_sorted, v_sorted, s_sorted = q_sorted[new], v_sorted[new], s_sorted[new]
     starts = np.r_[0, np.nonzero(np.diff(q_sorted))[0] + 1]
     counts = np.diff(np.r_[starts, len(q_sorted)])
-    kth = np.full(len(starts), -np.inf)
-    full = counts >= k
-    kth[full] = s_sorted[starts[full] + k - 1]
-    keep = s_sorted >= np.repeat(kth - margin, counts)
+    keep = np.arange(len(q_sorted)) - np.repeat(starts, counts) < k
     return q_sorted[keep], v_sorted[keep], s_sorted[keep]
 
 
@@ -307,21 +313,31 @@ def _top_rows(df, keys: list, k: int):
     return df.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def rank_top_k(candidates: DataFrame, k: int = DEFAULT_TOP_K, fan_in: int = 64) -> DataFrame:
+def rank_top_k(candidates: DataFrame, k: int = DEFAULT_TOP_K, buckets: int = RANK_BUCKETS) -> DataFrame:
     """``(query_id, rank, id, score)``: score rounded to 6 places, best first, ties by id.
 
     A vector reached through several blocks counts once.  Every scan task
-    contributes up to k candidates per question, so with many tasks the cut
-    runs as a tree: first per (question, id bucket), then per question,
-    keeping each window partition at most about ``fan_in`` x k rows.
+    contributes up to k candidates per question, so they are cut per
+    (question, id bucket) first, where one shuffle serves both the removal of
+    repeats and the cut, and then per question.
     """
-    rounded = candidates.select("query_id", "id", F.round("score", 6).alias("score")).dropDuplicates(["query_id", "id"])
-    sources = candidates.rdd.getNumPartitions()
-    if sources > fan_in:
-        buckets = max(2, math.ceil(sources / fan_in))
-        bucketed = rounded.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-        rounded = _top_rows(bucketed, ["query_id", "_bucket"], k).select("query_id", "id", "score")
-    return _top_rows(rounded, ["query_id"], k).select("query_id", "rank", "id", "score")
+    rounded = candidates.select(
+        "query_id", "id", F.round("score", 6).alias("score"), F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("_bucket")
+    )
+    once = rounded.repartition("query_id", "_bucket").dropDuplicates(["query_id", "_bucket", "id"])
+    best = _top_rows(once, ["query_id", "_bucket"], k).select("query_id", "id", "score")
+    return _top_rows(best, ["query_id"], k).select("query_id", "rank", "id", "score")
+
+
+def for_distinct_vectors(questions: DataFrame, search) -> DataFrame:
+    """``search`` applied to each distinct vector of ``questions`` once; equal questions share its hits.
+
+    ``questions`` and the frame that ``search`` takes: ``query_id, embedding``.
+    """
+    first = questions.groupBy("embedding").agg(F.min("query_id").alias("first_id"))
+    hits = search(first.select(F.col("first_id").alias("query_id"), "embedding"))
+    asked = questions.join(first, "embedding").select("first_id", "query_id").distinct()
+    return hits.withColumnRenamed("query_id", "first_id").join(asked, "first_id").select("query_id", "rank", "id", "score")
 
 
 def search_exact(
@@ -335,9 +351,13 @@ def search_exact(
     ``questions``: ``query_id, embedding``; ``vectors``: ``id, embedding``
     (already checked).  No threshold or filter; negative scores are kept.
     """
-    q = valid_questions(questions, dim).select("query_id", F.lit(0).alias("block"), F.col("embedding").alias("qvec"))
     v = vectors.select("id", F.lit(0).alias("block"), "embedding")
-    return rank_top_k(block_candidates(q, v, k, dim, by_block=False), k)
+
+    def search(distinct: DataFrame) -> DataFrame:
+        q = distinct.select("query_id", F.lit(0).alias("block"), F.col("embedding").alias("qvec"))
+        return rank_top_k(block_candidates(q, v, k, dim, by_block=False), k)
+
+    return for_distinct_vectors(valid_questions(questions, dim).select("query_id", "embedding"), search)
 
 
 def fetch_output_fields(hits: DataFrame, vectors: DataFrame, fields=("text",)) -> DataFrame:
