@@ -165,7 +165,7 @@ def test_lookup_uses_current_collection(spark):
     assert rows == {"d1": '{"v":"now"}', "gone": None}
 
 
-def test_hot_keys_take_the_broadcast_path(spark, scratch_dir):
+def test_hot_keys_are_broadcast_or_dealt_among_copies(spark, scratch_dir):
     import os
 
     from vectorfeed.operators.rows import hot_keys, join_with_hot_keys
@@ -176,7 +176,8 @@ def test_hot_keys_take_the_broadcast_path(spark, scratch_dir):
     plain = sorted(map(repr, left.join(right, "oid", "left").select("n", "oid", "doc").collect()))
     small = join_with_hot_keys(left, right, "oid", "left")
     split = join_with_hot_keys(left, right, "oid", "left", os.path.join(scratch_dir, "left"), max_broadcast_bytes=0)
-    for joined in (small, split):
+    hot_only = join_with_hot_keys(left, right, "oid", "left", os.path.join(scratch_dir, "again"), max_broadcast_bytes=5)
+    for joined in (small, split, hot_only):
         assert sorted(map(repr, joined.select("n", "oid", "doc").collect())) == plain
 
 

@@ -28,10 +28,12 @@ from vectorfeed.models.embedders import HashingEmbedder
 from vectorfeed.operators import answers as ans
 from vectorfeed.operators import changes as ch
 from vectorfeed.operators import ivf
+from vectorfeed.operators import history
 from vectorfeed.operators import search as srch
 from vectorfeed.operators import store as st
+from vectorfeed.operators.lasting_index import LastingIndex
 from vectorfeed.operators.sequence import with_dense_sequence
-from vectorfeed.plans import answering, ingest, retrieval
+from vectorfeed.plans import answering, documents, ingest, retrieval
 from vectorfeed.plans.documents import merge_document_state
 from vectorfeed.session import ship_package, work_dir
 from vectorfeed.sources.change_stream import read_change_stream as change_stream
@@ -164,6 +166,16 @@ def latest_document_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_document_state(_records(spark, data_dir), work_dir(spark, "document_state"))
 
 
+def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each document with the period in which it held."""
+    return history.document_history(_records(spark, data_dir))
+
+
+def reconcile_feed_with_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's state by the feed against the source collection, to see whether the feed lost changes."""
+    return history.reconcile_documents(latest_document_state(spark, data_dir), _current(spark, data_dir))
+
+
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 64-bit id per distinct (partition, offset)."""
     return ch.assign_ids(_records(spark, data_dir))
@@ -248,6 +260,23 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_backfill(_records(spark, data_dir), collection, HashingEmbedder())
 
 
+def store_plain_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, embed and store the texts of ``documents``; one outcome per document."""
+    texts = read_table(spark, data_dir, "documents", spread_rows=True)
+    rows = texts.select(F.col("doc_id").cast("long").alias("id"), F.lit(0).cast("long").alias("batch_id"), "text")
+    collection = VectorCollection(spark, work_dir(spark, "collection"))
+    outcomes = ingest.embed_and_store_texts(rows, collection, HashingEmbedder(), work_dir(spark, "embedded"))
+    return outcomes.select("id", "n_bytes", "embedded", "status", "reason")
+
+
+def purge_outdated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingested collection with only the text of each document's current version."""
+    collection = VectorCollection(spark, work_dir(spark, "collection"))
+    ingest.ingest_backfill(_records(spark, data_dir), collection, HashingEmbedder())
+    target = VectorCollection(spark, work_dir(spark, "purged"))
+    return documents.purge_outdated_texts(collection, latest_document_state(spark, data_dir), target)
+
+
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the change records as a stream until all are processed; the resulting collection."""
     base = work_dir(spark, "ingest_stream")
@@ -451,6 +480,13 @@ def index_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.add_batches(stored)
 
 
+def maintain_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection's lasting index after all its batches, trained anew whenever the rows had doubled."""
+    index = LastingIndex(spark, work_dir(spark, "lasting_index"))
+    index.update(_stored(spark, data_dir))
+    return index.rows()
+
+
 def search_with_fresh_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index search over the older batches plus exact scoring of the newer ones."""
     stored = _stored(spark, data_dir)
