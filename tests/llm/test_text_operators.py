@@ -176,6 +176,26 @@ def test_personal_data(spark):
     assert clean[0].startswith("write to [EMAIL] or [IP], not 300.1.1.1 or [IP]") and clean[3] is None and clean[6] == rows[6]
 
 
+def test_personal_data_that_strict_patterns_miss(spark):
+    # Invented addresses and numbers.
+    rows = {
+        "ask jo.k [at] site [dot] org. Thanks": "ask [EMAIL]. Thanks",
+        "Lee(at)mail.example.com wrote": "[EMAIL] wrote",
+        "tel. (555) 555-0199 or 555-555-0123.": "tel. [PHONE] or [PHONE].",
+        "from 1-555-555-0145, and +1 (555) 555-0100": "from [PHONE], and [PHONE]",
+        "12 4111 1111 1111 1111": "12 [CARD]",
+        "we open (at) 9.30, order no. 555-555-0123": None,
+        "the shop (at) noon. Then 1234 5678 9012 3456": None,
+    }
+    found = pii.redact(pii.find_personal_data(table(spark, list(enumerate(rows)))))
+    assert {r.doc_id: r.text for r in found.collect()} == {i: clean or text for i, (text, clean) in enumerate(rows.items())}
+    model = pii.fit(pii.labelled_examples(spark))
+    judged = pii.labelled_examples(spark).select("text", "personal", F.explode(pii.proposals(F.col("text"))).alias("p"), "kind")
+    judged = judged.where(F.get(F.array(*map(F.lit, pii.KINDS)), F.col("p.kind")) == F.col("kind"))
+    wrong = judged.where(pii._accepted(F.col("p"), model) != F.col("personal")).select("text", "kind", "personal", "p.pattern")
+    assert judged.count() == pii.labelled_examples(spark).count() and wrong.collect() == []
+
+
 def test_toxicity_on_new_texts(spark):
     rng = random.Random(4)
     bad = ["grumblefool", "snarkwit"]  # invented insults

@@ -5,20 +5,21 @@ phone numbers; their valid matches are always reported.  Loose generators
 propose further spans that the strict patterns miss (numbers glued to a
 neighbour, phone numbers without a plus, masked addresses).  Boosted trees
 over yes/no features of a span's form and of the words before it estimate how
-likely a proposal is personal data, learnt from how often proposals of that
-kind lie on strict finds; a threshold per kind, calibrated on the other half
-of the rows, decides.
+likely a proposal is personal data.  They learn from labelled examples, those
+in ``EXAMPLES`` unless others are given, as the strict patterns cannot tell
+what they miss; a threshold per kind, calibrated on the other half of the
+examples, decides.
 
 Everything that touches rows is a column expression.  The trees are fitted on
 the counts of each feature pattern, of which there are at most
-``4 * 2 ** len(FEATURES)`` whatever the number of rows.
+``4 * 2 ** len(FEATURES)`` whatever the number of examples.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -36,11 +37,11 @@ STRICT = {
 LOOSE = {
     "email": (
         r"(?i)[\[(]\x20?at\x20?[\])]",
-        r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++\x20?[\[(]\x20?at\x20?[\])]\x20?[a-z0-9-]++(?:\x20?(?:\.|[\[(]\x20?dot\x20?[\])])\x20?[a-z0-9-]++)++",
+        r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++\x20?[\[(]\x20?at\x20?[\])]\x20?[a-z0-9-]++(?:(?:\.|\x20\.\x20|\x20?[\[(]\x20?dot\x20?[\])]\x20?)[a-z0-9-]++)++",
     ),
     "ip": (r"[0-9]\.[0-9]++\.[0-9]", r"(?<![0-9])[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}(?![0-9])"),
     "card": (r"[0-9]{4}", r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])"),
-    "phone": (r"[0-9]{3}", r"(?<![0-9])(?:00[1-9][0-9]{0,2}[\x20.-])?\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9])"),
+    "phone": (r"[0-9]{3}", r"(?<![0-9])(?:(?:(?:00|\+)[1-9][0-9]{0,2}|1)[\x20.-])?\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9])"),
 }
 
 # What every strict or loose match has; most texts have none of it.
@@ -53,7 +54,54 @@ CUES = {
     "phone": "phone|tel|call|mobile|fax",
 }
 
-FEATURES = ("luhn", "octets", "grouped", "brackets", "cue", "after_plus", "after_digit", "repeated", "long")
+# Names of other numbers, right before one.
+OTHER_NUMBERS = r"\b(?:order|part|item|isbn|serial|model|invoice|ticket|ref|reference|batch|version|article)(?:\x20(?:no|nr|number|code|id))?[\x20.:#]*$"
+
+FEATURES = ("luhn", "octets", "grouped", "brackets", "cue", "after_plus", "after_digit", "repeated", "long", "domain", "other_number")
+
+# Labelled examples by kind: whether it is personal data, texts, and the values that stand in each of them.
+# All addresses and numbers are invented or reserved for documentation.
+_ANYWHERE = ("{}", "see {} for more", "last week {}, then", "and/or {}", "the old one: {}")
+EXAMPLES = {
+    "email": (
+        (
+            True,
+            (*_ANYWHERE, "write to {}", "mail: {}", "contact {} today", "in 2020 {}"),
+            ("jo [at] site [dot] org", "jo.b (at) mail.example.com", "ann_k[at]example[dot]co[dot]uk", "sam7 [at] example.net", "info(at)example(dot)com"),
+        ),
+        (False, (*_ANYWHERE, "contact us, {}", "in 2020 {}"), ("open (at) 9.30", "sold [at] 12.50", "doors (at) 10.15.00")),
+    ),
+    "ip": (
+        (True, (*_ANYWHERE, "host {}", "server {}", "ip {}"), ("10.0.0.1", "192.0.2.44", "203.0.113.200", "198.51.100.7")),
+        (False, (*_ANYWHERE, "host {}", "server {}"), ("300.1.1.1", "10.20.999.4", "192.0.2.444")),
+        (False, ("section 2024.{}", "host 1234.{}", "4711.{}"), ("10.0.0.1", "1.2.3.4", "7.1.12.3")),
+    ),
+    "card": (
+        (
+            True,
+            (*_ANYWHERE, "card {}", "pay with {}", "12 {}", "7 {}", "order {}"),
+            ("4111111111111111", "4111 1111 1111 1111", "5555-5555-5555-4444", "378282246310005", "6011000990139424", "5105 1051 0510 5100"),
+        ),
+        (
+            False,
+            (*_ANYWHERE, "card {}", "pay with {}", "12 {}", "7 {}", "order {}"),
+            ("4111111111111112", "4111 1111 1111 1113", "1234-5678-9012-3456", "378282246310006", "20240131120000123"),
+        ),
+    ),
+    "phone": (
+        (
+            True,
+            (*_ANYWHERE, "phone {}", "call {}", "fax: {}", "room 12, {}"),
+            ("(555) 555-0199", "555-555-0142", "555.555.0107", "555 555 0163", "1-555-555-0118", "1 (555) 555-0121", "0044 (020) 555-0175", "001 555 555 0134"),
+        ),
+        (
+            False,
+            ("order {}", "part no. {}", "isbn {}", "serial number: {}", "ref. {}", "12-{}", "in 33 {}", "of 7.{}"),
+            ("555-555-0142", "555.555.0107", "555 555 0163", "120 340 5600"),
+        ),
+        (False, (*_ANYWHERE, "phone {}", "call {}"), ("000-000-0000", "(000) 000-0000", "999 999 9999", "111.111.1111")),
+    ),
+}
 
 ROUNDS, RATE, SHRINK = 20, 0.5, 1.0
 
@@ -168,8 +216,10 @@ def proposals(text: Column) -> Column:
             "cue": cue,
             "after_plus": before.rlike(r"\+[0-9]{0,3}[\x20(]*$"),
             "after_digit": before.rlike(r"[0-9][\x20.-]?$"),
-            "repeated": digits.rlike(r"([0-9])\1{5}"),
+            "repeated": digits.rlike(r"([0-9])\1{6}"),
             "long": F.length(digits) > 12,
+            "domain": value.rlike(r"[\x20.)\]][A-Za-z]{2,}$"),
+            "other_number": before.rlike(OTHER_NUMBERS),
         }
         pattern = F.lit(0)
         for at, name in enumerate(FEATURES):
@@ -180,10 +230,6 @@ def proposals(text: Column) -> Column:
     return F.when(text.rlike(ANY), found).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,pattern:int>>"))
 
 
-def _touches(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["kind"] == span["kind"]) & (o["start"] < span["end"]) & (o["end"] > span["start"]))
-
-
 def _fit_tree(cells: list[tuple], margin: list[float]) -> tuple:
     """The depth-two tree that lowers the logistic loss most; cells are (pattern, positives, rows)."""
     grad = [n * _chance(m) - y for (_, y, n), m in zip(cells, margin)]
@@ -220,23 +266,33 @@ def _tree_value(tree: tuple, pattern: int) -> float:
     return yes if pattern >> second & 1 else no
 
 
-def fit(docs: DataFrame, text: str = "text", precision: float = 0.95) -> dict[int, tuple[list[tuple], float]]:
-    """Boosted trees and an accepting margin per kind, from every row's proposals.
+def labelled_examples(spark: SparkSession) -> DataFrame:
+    """``EXAMPLES`` as rows: ``text``, the ``kind`` of number or address in it, whether it is ``personal`` data."""
+    rows = [
+        F.struct(F.lit(text.format(value)).alias("text"), F.lit(kind).alias("kind"), F.lit(personal).alias("personal"))
+        for kind, groups in EXAMPLES.items()
+        for personal, texts, values in groups
+        for text in texts
+        for value in values
+    ]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
-    A proposal counts as positive where it shares characters with a strict
-    find of its kind.  Trees learn from half of the rows, by a hash of the
-    text; the margin is the lowest at which the accepted proposals of the
-    other half are positive in ``precision`` of the cases.  A kind without
-    proposals, or that never gets so precise, accepts none.
+
+def fit(examples: DataFrame, precision: float = 0.95) -> dict[int, tuple[list[tuple], float]]:
+    """Boosted trees and an accepting margin per kind, from rows like those of ``labelled_examples``.
+
+    Every proposal of a row's kind has the row's label.  Trees learn from half
+    of the rows, by a hash of the text; the margin is the lowest at which the
+    accepted proposals of the other half are personal in ``precision`` of the
+    cases.  A kind without proposals, or that never gets so precise, accepts
+    none.
     """
-    found = docs.where(F.col(text).rlike(ANY)).select(
-        (F.xxhash64(text) % 2 == 0).alias("learn"), proposals(F.col(text)).alias("loose"), strict_spans(F.col(text)).alias("strict")
-    )
-    rows = found.select(
-        "learn", F.explode(F.transform("loose", lambda p: _fields(p, "kind", "pattern", hit=_touches(p, F.col("strict"))))).alias("p")
-    )
+    asked = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")) - 1
+    rows = examples.select(
+        (F.xxhash64("text") % 2 == 0).alias("learn"), "personal", asked.alias("asked"), F.explode(proposals(F.col("text"))).alias("p")
+    ).where("p.kind = asked")
     counts = (
-        rows.groupBy("learn", "p.kind", "p.pattern").agg(F.count(F.lit(1)).alias("n"), F.count_if("p.hit").alias("hits")).collect()
+        rows.groupBy("learn", "p.kind", "p.pattern").agg(F.count(F.lit(1)).alias("n"), F.count_if("personal").alias("hits")).collect()
     )
     model = {}
     for kind in range(len(KINDS)):
@@ -279,10 +335,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", model: dict | None =
     Positions count characters, the end is exclusive.  ``spans`` holds the
     strict finds and the accepted proposals that are not inside one of them.
     Null and empty texts have none; rows are neither dropped nor merged.
-    ``model`` defaults to one fitted on ``docs``.
+    ``model`` defaults to one fitted on ``EXAMPLES``.
     """
     if model is None:
-        model = fit(docs, text)
+        model = fit(labelled_examples(docs.sparkSession))
     found = docs.withColumn("base_spans", strict_spans(F.col(text)))
     if not model:
         return found.withColumn("spans", F.col("base_spans"))
