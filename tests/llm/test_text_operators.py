@@ -216,6 +216,16 @@ def test_main_text(spark):
     assert extract("<div>" * 3000 + "deep") == "deep"
 
 
+def test_main_text_keeps_short_blocks_beside_long_ones():
+    long = "".join(f"<p>{n} {'words of a long section ' * 12}</p>" for n in range(10))
+    short = "<h1>A short headline</h1><p>First paragraph.</p>"
+    section = "<div><h2>Next</h2><p>Brief.</p><p>Also brief.</p></div>"
+    for tag in ("article", "main", "div"):
+        lines = extract(f"<ul><li><a href=x>Home</a></ul><{tag}>{short}<div>{long}</div>{section}</{tag}><div>Imprint</div>").split("\n")
+        assert lines[:2] == ["A short headline", "First paragraph."] and lines[12:] == ["Next", "Brief.", "Also brief."]
+    assert extract(f"<main><h1>Title</h1><article><div>{long}</div></article></main>").startswith("Title\n0 words")
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 8)).astype(np.float32)

@@ -2,9 +2,10 @@
 
 A page's element tree is scored bottom up: an element's density is its
 characters per tag, lowered by the share that lies in links.  The element
-whose children have the largest summed density is the core of the page, and
-the smallest density on its path up to the body is the threshold for the text
-around it.  Elements that are menus, forms, adverts, notices, reader comments
+whose children have the largest summed density is the core of the page.  If it
+lies in an article or main element, all of that element is the text.  Beside
+it, blocks of any length belong to the text if they are running text rather
+than links.  Elements that are menus, forms, adverts, notices, reader comments
 and the like by their tag, role, id or class never count.
 """
 
@@ -49,13 +50,14 @@ SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 class Node:
     """A block element: its text runs and child blocks in page order, and counts of its subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "skip", "chars", "link_chars", "tags", "link_tags", "density", "in_main")
+    __slots__ = ("tag", "parent", "parts", "skip", "chars", "link_chars", "tags", "link_tags", "density", "in_main", "running")
 
     def __init__(self, tag: str, parent: Node | None, skip: bool):
         self.tag, self.parent, self.skip = tag, parent, skip
         self.parts: list = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
+        self.running = 0
         self.in_main = tag in ("article", "main") or parent is not None and parent.in_main
 
 
@@ -154,6 +156,7 @@ def _score(nodes: list[Node]) -> None:
             up.link_chars += node.link_chars
             up.tags += node.tags + 1
             up.link_tags += node.link_tags
+            up.running += node.chars if node.tag in TEXT_BLOCKS else node.running
     body = nodes[0]
     share = body.link_chars / max(body.chars, 1)
     for node in nodes:
@@ -203,16 +206,12 @@ def extract(page: str | None) -> str:
     core = max(live, key=lambda n: sums[id(n)])
     while core is not body and core.tag in TEXT_BLOCKS:
         core = core.parent
-    threshold, up = core.density, core
-    while up is not None:
-        threshold = min(threshold, up.density)
-        up = up.parent
-    # Siblings on the way up belong to the text when they are as dense as its thinnest surrounding and mostly no links.
+    core = _whole(core)
     keep = {id(core)}
     up = core
-    while up.parent is not None and core.tag not in ("article", "main"):
+    while up.parent is not None and (up.parent.in_main or not core.in_main):
         for part in up.parent.parts:
-            if isinstance(part, Node) and not part.skip and part.density >= threshold and 2 * part.link_chars <= part.chars:
+            if isinstance(part, Node) and not part.skip and _belongs(part, beside=up is core):
                 keep.add(id(part))
         up = up.parent
     out: list[str] = []
@@ -226,6 +225,22 @@ def extract(page: str | None) -> str:
     return "\n".join(out)
 
 
+def _whole(core: Node) -> Node:
+    """The outermost article around ``core``, else the main element around it, else ``core``."""
+    around, up = [], core
+    while up is not None:
+        around.append(up)
+        up = up.parent
+    articles = [n for n in around if n.tag == "article"]
+    return (articles or [n for n in around if n.tag == "main"] or [core])[-1]
+
+
+def _belongs(part: Node, beside: bool) -> bool:
+    """Whether a block near the core is text of the page: mostly no links and, unless right beside the core, in text blocks."""
+    running = part.chars if beside or part.tag in TEXT_BLOCKS else part.running
+    return part.chars > 0 and 2 * part.link_chars <= part.chars and 2 * running >= part.chars
+
+
 def _contains(node: Node, core: Node) -> bool:
     up = core.parent
     while up is not None and up is not node:
