@@ -226,6 +226,19 @@ def test_main_text_keeps_short_blocks_beside_long_ones():
     assert extract(f"<main><h1>Title</h1><article><div>{long}</div></article></main>").startswith("Title\n0 words")
 
 
+def test_main_text_inside_layouts_named_like_menus():
+    text = f"<h1>Title</h1><p>{'words of the page ' * 20}</p><h2 id=related-work>Related work</h2><p>More words.</p>"
+    want = extract(f"<article>{text}</article>")
+    assert want.startswith("Title\nwords") and want.endswith("Related work\nMore words.")
+    side = "<div class='sidebar left'><p>Beside the text</p></div><div class=related-posts><article><p>Teaser</article></div>"
+    for name in ("layout has-sidebar", "no-sidebar", "widget", "main-menu"):
+        for tag in ("article", "main", "div"):
+            assert extract(f'<div class="{name}"><{tag}>{text}</{tag}>{side}</div>') == want, (name, tag)
+    assert extract(f"<form id=page><div>{text}</div></form>") == want
+    comments = f"<div id=comments><article class=comment-body><p>{'I disagree. ' * 200}</p></article></div>"
+    assert extract(f"<article>{text}</article>{comments}") == extract(f"<div>{text}</div>{comments}") == want
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 8)).astype(np.float32)

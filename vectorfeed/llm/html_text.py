@@ -6,7 +6,8 @@ whose children have the largest summed density is the core of the page.  If it
 lies in an article or main element, all of that element is the text.  Beside
 it, blocks of any length belong to the text if they are running text rather
 than links.  Elements that are menus, forms, adverts, notices, reader comments
-and the like by their tag, role, id or class never count.
+and the like by their tag, role, id or class do not count, unless their name is
+that of a layout around the page's main element or most of its text.
 """
 
 from __future__ import annotations
@@ -30,10 +31,21 @@ RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 SKIPPED_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "object", "canvas", "audio", "video"}
 SKIPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu", "menubar"}
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|nav\w*|menu\w*|breadcrumbs?"
-    r"|sidebar|side-bar|footer|masthead|site-header|page-header|topbar|comments?|comment-\w+|disqus|respond|replies|related|recommend\w*|share|sharing"
-    r"|social|subscribe|newsletter|signup|login|search|toolbar|widget|pagination|pager)(?:$|[\s_-])",
+# Whole names only: a part of one, as in has-sidebar or related-work, says nothing about the element's own text.
+_PLACE = r"(?:(?:site|page|main|top|bottom|left|right|global|primary|secondary|header|footer|post|article|entry|user|social|cookie|google|side)[_-])*"
+_PART = (
+    r"(?:[_-](?:bars?|box|banner|notice|consent|container|wrapper|wrap|area|section|block|list|menu|nav|links?|buttons?|icons?|form|popup|modal|inner"
+    r"|outer|left|right|top|bottom|main|primary|secondary|posts?|articles?|stories|items?|widget|slot|unit|[0-9]+))*"
+)
+# These hold text of their own, however long it is; the others may also name a layout around the page's text.
+FOREIGN_NAMES = re.compile(
+    rf"{_PLACE}(?:comment[_-]\w+|disqus(?:[_-]\w+)?|(?:comments?|respond|replies|ads?|adverts?|advertisements?|advertising|sponsors?|sponsored|promos?"
+    rf"|promotions?|cookies?|consent|gdpr|related|recommended|recommendations?|share|sharing|social|subscribe|newsletter|breadcrumbs?|pagination|pager){_PART})",
+    re.IGNORECASE,
+)
+LAYOUT_NAMES = re.compile(
+    rf"{_PLACE}(?:banner|notice|alert|popup|modal|nav|navbar|navigation|menu|menubar|sidebar|side-bar|footer|masthead|site-header|page-header|topbar"
+    rf"|signup|login|search|toolbar|widget){_PART}",
     re.IGNORECASE,
 )
 BLOCKS = {
@@ -52,7 +64,7 @@ class Node:
 
     __slots__ = ("tag", "parent", "parts", "skip", "chars", "link_chars", "tags", "link_tags", "density", "in_main", "running")
 
-    def __init__(self, tag: str, parent: Node | None, skip: bool):
+    def __init__(self, tag: str, parent: Node | None, skip: int):
         self.tag, self.parent, self.skip = tag, parent, skip
         self.parts: list = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
@@ -61,21 +73,65 @@ class Node:
         self.in_main = tag in ("article", "main") or parent is not None and parent.in_main
 
 
-def _skipped(tag: str, attributes: str, in_main: bool) -> bool:
+# How surely an element is skipped: MAYBE gives way to what the element holds.
+MAYBE, SURELY = 1, 2
+
+
+def _skipped(tag: str, attributes: str, in_main: bool) -> int:
+    """Whether an element is skipped by its own tag, role or names; 0 if not."""
     if tag in SKIPPED_TAGS or tag == "header" and not in_main:
-        return True
+        return MAYBE if tag == "form" else SURELY
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
+        return 0
+    found = 0
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), html.unescape("".join(values))
-        if name == "role" and value.lower() in SKIPPED_ROLES or name in ("class", "id") and SKIPPED_NAMES.search(value):
-            return True
-    return False
+        if name == "role" and value.lower() in SKIPPED_ROLES:
+            found = max(found, MAYBE if value.lower() == "form" else SURELY)
+        elif name in ("class", "id"):
+            for word in value.split():
+                if FOREIGN_NAMES.fullmatch(word):
+                    return SURELY
+                if LAYOUT_NAMES.fullmatch(word):
+                    found = max(found, MAYBE)
+    return found
+
+
+def _settle_skips(nodes: list[Node]) -> None:
+    """Decide on every MAYBE by the text inside, and hand the skips down; parents come before children in ``nodes``."""
+    place = {id(node): at for at, node in enumerate(nodes)}
+    above = [place[id(node.parent)] if node.parent else 0 for node in nodes]
+    size, sure = [node.chars for node in nodes], [False] * len(nodes)
+    for at, node in enumerate(nodes):
+        sure[at] = sure[above[at]] or node.skip == SURELY
+    for at in range(len(nodes) - 1, 0, -1):
+        if not sure[at]:
+            size[above[at]] += size[at]
+
+    def show(tag: str, least: int) -> None:
+        """Skip nothing around the longest element of this tag, if it has more than ``least`` characters."""
+        inner = [at for at, node in enumerate(nodes) if node.tag == tag and not sure[at] and size[at] > least]
+        up = nodes[max(inner, key=lambda at: size[at])] if inner else None
+        while up is not None:
+            up.skip = 0
+            up = up.parent
+
+    show("main", 0)
+    for at, node in enumerate(nodes):
+        if node.skip == MAYBE and 2 * size[at] > size[0]:
+            node.skip = 0
+    shown = [True] * len(nodes)
+    for at, node in enumerate(nodes):
+        shown[at] = shown[above[at]] and not node.skip
+    # Teasers can be articles too: one counts if the page shows less text without it.
+    show("article", sum(node.chars for node, seen in zip(nodes, shown) if seen))
+    for node in nodes:
+        node.skip = bool(node.skip or node.parent is not None and node.parent.skip)
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
     """The tree of block elements of ``page``, unclosed and stray tags repaired, and all its nodes."""
-    root = Node("body", None, False)
+    root = Node("body", None, 0)
     nodes, node, at, links, inline_skip = [root], root, 0, 0, []
     while True:
         token = _TOKEN.search(page, at)
@@ -87,6 +143,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             node.chars += size
             node.link_chars += size * (links > 0)
         if token is None:
+            _settle_skips(nodes)
             return root, nodes
         at = token.end()
         closing, tag, attributes = token.group(1), (token.group(2) or "").lower(), token.group(3) or ""
@@ -118,7 +175,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                 node, links = up.parent, 0
             continue
         node = _place_for(node, tag, root)
-        new = Node(tag, node, node.skip or _skipped(tag, attributes, node.in_main))
+        new = Node(tag, node, _skipped(tag, attributes, node.in_main))
         node.parts.append(new)
         nodes.append(new)
         if tag not in VOID and not attributes.endswith("/"):
