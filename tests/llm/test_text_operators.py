@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vectorfeed.llm import jaccard_join, language, pii
-from vectorfeed.llm.decontaminate import find_leaks
+from vectorfeed.llm.decontaminate import Passages, find_in, find_leaks, plain
 from vectorfeed.llm.elias_fano import SortedNumbers
 from vectorfeed.llm.html_text import extract, extract_main_text
 from vectorfeed.llm.language_model import score_texts
@@ -266,6 +266,25 @@ def test_leaks_with_edits(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (1, 1)}
 
 
+def test_leaks_of_excerpts_from_any_place():
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    items = [(i, "".join(rng.choices(letters, k=n)).replace(" ", "x")) for i, n in enumerate((300, 359, 700, 100))]
+    passages = Passages.of(items, 0.05)
+    texts, want = [], set()
+    for i, item in items:
+        for size in (80, 90, 240, 300):
+            for start in range(0, len(item) - size + 1, 7):
+                part = list(item[start : start + size])
+                for at in rng.sample(range(size), rng.choice([0, size // 27])):
+                    part[at] = rng.choice(["", "#"])
+                want.add((len(texts), i))
+                texts.append("".join(rng.choices(letters, k=50)) + "".join(part) + "".join(rng.choices(letters, k=50)))
+        texts.append(f"{item[:60]} and then {item[-30:]}")
+    found = {(doc, item) for doc, item, *_ in find_in(passages, *plain(pa.array(texts)))}
+    assert found == want
+
+
 def test_mixing_reaches_targets(spark):
     rng = random.Random(6)
     rows = [(i, prose(rng, lang, 50), lang) for i, lang in enumerate(["en"] * 90 + ["de"] * 30)] + [(900, None, None), (901, "", "en")]

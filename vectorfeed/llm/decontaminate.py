@@ -4,7 +4,8 @@ By the q-gram lemma a region within ``e`` edits of a passage of ``n`` bytes
 shares at least ``n - q + 1 - q * e`` of its q-grams, all near one diagonal.
 The documents' q-grams are looked up in those of the passages, hits are
 counted in overlapping bands of diagonals, and only bands that reach the
-bound are aligned.
+bound are aligned.  An excerpt of ``EXCERPT`` bytes from anywhere in a passage
+is found the same way, by the hits in any stretch of that length.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from vectorfeed.session import ship_package
 Q = 12
 # A passage that is longer is looked for in overlapping pieces, so that a part of it is found too.
 PIECE, STRIDE = 240, 120
+# So many bytes from any place of a longer item are a leak by themselves.
+EXCERPT = 80
+# Excerpts aligned at a time.
+ALIGNED = 2048
 # Benchmark text held by every task at a time; a larger benchmark takes several passes over the documents.
 BENCHMARK_BYTES = 8 << 20
 
@@ -50,18 +55,26 @@ class Passages:
     owner: np.ndarray
     offset: np.ndarray
     present: np.ndarray
+    # The text that each piece is from, and where it begins there.
+    texts: list[bytes]
+    source: np.ndarray
+    begin: np.ndarray
+    edit_rate: float
 
     @classmethod
     def of(cls, rows: list[tuple], edit_rate: float) -> Passages:
-        items, pieces = [], []
+        items, pieces, texts, source, begin = [], [], [], [], []
         for item, text in rows:
             data = plain(pa.array([text], pa.string()))[0].tobytes().strip()
+            texts.append(data)
             starts = range(0, len(data) - STRIDE, STRIDE) if len(data) > PIECE else [0]
             for start in starts:
                 piece = data[start:] if start + PIECE + STRIDE > len(data) else data[start : start + PIECE]
                 if len(piece) >= Q:
                     items.append(item)
                     pieces.append(piece)
+                    source.append(len(texts) - 1)
+                    begin.append(start)
                 if start + len(piece) == len(data):
                     break
         size = np.array([len(p) for p in pieces], int)
@@ -75,7 +88,8 @@ class Passages:
         order = np.argsort(gram, kind="stable")
         present = np.zeros(1 << 22, bool)
         present[gram >> np.uint64(42)] = True
-        return cls(items, pieces, edits, size - Q + 1 - Q * edits, gram[order], owner[order], offset[order], present)
+        index = gram[order], owner[order], offset[order], present
+        return cls(items, pieces, edits, size - Q + 1 - Q * edits, *index, texts, np.array(source, int), np.array(begin, int), edit_rate)
 
 
 def edit_distance(piece: bytes, region: np.ndarray) -> tuple[int, int]:
@@ -90,8 +104,83 @@ def edit_distance(piece: bytes, region: np.ndarray) -> tuple[int, int]:
     return int(row[end]), end
 
 
+def edit_distances(parts: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``edit_distance`` of every row of ``parts`` in the same row of ``regions``."""
+    steps = np.arange(regions.shape[1] + 1, dtype=np.int32)
+    row = np.zeros((len(parts), len(steps)), np.int32)
+    for letters in parts.T:
+        new = row + 1
+        new[:, 1:] = np.minimum(new[:, 1:], row[:, :-1] + (regions != letters[:, None]))
+        row = np.minimum.accumulate(new - steps, axis=1) + steps
+    end = row.argmin(1)
+    return row[np.arange(len(row)), end], end
+
+
+def find_excerpts(
+    passages: Passages, data: np.ndarray, bounds: np.ndarray, text: np.ndarray, piece: np.ndarray, at: np.ndarray, offset: np.ndarray, known: set
+) -> list[tuple[int, object, int, int, int]]:
+    """One excerpt for each text and item that are not ``known``, from the q-gram hits of pieces at ``at``."""
+    length = np.array([len(t) for t in passages.texts])
+    source, offset = passages.source[piece], offset + passages.begin[piece]
+    edits = min(int(passages.edit_rate * EXCERPT), (EXCERPT - Q + 1 - 4) // Q)
+    least, width, span, shift = EXCERPT - Q + 1 - Q * edits, 2 * edits + 1, EXCERPT - Q, int(length.max())
+    band = (at - offset + shift) // width
+    hits = np.stack([np.tile(text, 2), np.tile(source, 2), np.concatenate([band, band - 1]), np.tile(offset, 2)])
+    hits = hits[:, length[hits[1]] > EXCERPT]
+    if not hits.shape[1]:
+        return []
+    hits = hits[:, np.lexsort(hits[::-1])]
+    hits = hits[:, np.concatenate([[True], (np.diff(hits) != 0).any(0)])]
+    # How many hits of its band follow each one within an excerpt's length.
+    place = np.cumsum(np.concatenate([[False], (np.diff(hits[:3]) != 0).any(0)])) * (2 * shift + EXCERPT) + hits[3]
+    first = np.arange(len(place))
+    count = np.searchsorted(place, place + span, "right") - first
+    first = first[count >= least]
+    if not len(first):
+        return []
+    item_of = dict(zip(passages.source.tolist(), passages.item))
+    found, done = [], set(known)
+
+    def align(rows: np.ndarray, start: np.ndarray) -> None:
+        """Try the excerpts that begin at ``start`` in the items of these hits."""
+        for cut in range(0, len(rows), ALIGNED):
+            todo = [i for i in range(cut, min(cut + ALIGNED, len(rows))) if (int(hits[0, rows[i]]), item_of[int(hits[1, rows[i]])]) not in done]
+            if not todo:
+                continue
+            doc, which, b, _ = hits[:, rows[todo]]
+            begin = start[todo]
+            parts = np.stack([np.frombuffer(passages.texts[w], np.uint8, EXCERPT, s) for w, s in zip(which, begin)])
+            left = b * width - shift + begin - edits
+            spots = left[:, None] + np.arange(2 * width + EXCERPT + 2 * edits)
+            inside = (spots >= bounds[doc][:, None]) & (spots < bounds[doc + 1][:, None])
+            regions = np.where(inside, data[np.clip(spots, 0, len(data) - 1)].astype(np.int16), -1)
+            distance, end = edit_distances(parts, regions)
+            for i in np.flatnonzero(distance <= edits):
+                pair = int(doc[i]), item_of[int(which[i])]
+                if pair not in done:
+                    done.add(pair)
+                    stop = int(left[i] + end[i])
+                    found.append((*pair, stop - EXCERPT, stop, int(distance[i])))
+
+    # The fullest stretch of each text and item first; where that fails, all that an excerpt with enough hits can begin at.
+    last = length[hits[1]] - EXCERPT
+    best = first[np.lexsort((first, -count[first], hits[1, first], hits[0, first]))]
+    best = best[np.concatenate([[True], (np.diff(hits[:2, best]) != 0).any(0)])]
+    align(best, np.minimum(hits[3, best], last[best]))
+    first = np.array([i for i in first if (int(hits[0, i]), item_of[int(hits[1, i])]) not in done], int)
+    if len(first):
+        low = np.maximum(hits[3, first + least - 1] - span, 0)
+        high = np.minimum(hits[3, first], last[first])
+        times = np.maximum(high - low + 1, 0)
+        rows = np.repeat(first, times)
+        start = np.repeat(low - (np.cumsum(times) - times), times) + np.arange(len(rows))
+        _, one = np.unique(np.stack([*hits[:3, rows], start]), axis=1, return_index=True)
+        align(rows[one], start[one])
+    return found
+
+
 def find_in(passages: Passages, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, object, int, int, int]]:
-    """(text, item, first byte, last byte + 1, edits) of every piece found in the texts."""
+    """(text, item, first byte, last byte + 1, edits) of every piece found in the texts, or else of an excerpt."""
     gram = byte_runs(data, Q)
     at = np.flatnonzero(passages.present[gram >> np.uint64(42)])
     first = np.searchsorted(passages.gram, gram[at])
@@ -130,7 +219,8 @@ def find_in(passages: Passages, data: np.ndarray, bounds: np.ndarray) -> list[tu
         if edits <= e:
             found.append((doc, passages.item[p], start + stop - size, start + stop, edits))
             done[doc, p] = start + stop
-    return found
+    known = {(doc, item) for doc, item, *_ in found}
+    return found + find_excerpts(passages, data, bounds, text[row], piece, at[row], passages.offset[place], known)
 
 
 def find_leaks(
@@ -139,8 +229,9 @@ def find_leaks(
     """``key``, ``item``, ``n_found`` and ``edits`` for each document with (a part of) a benchmark item.
 
     A piece counts as found when at most ``edit_rate`` of its bytes are
-    edited; case and the kind of white space do not matter.  ``edits`` is the
-    smallest number in a found piece.  Items of under ``Q`` bytes, null ones
+    edited; case and the kind of white space do not matter.  Where no piece is
+    found, any ``EXCERPT`` bytes of an item count as one, with the same rate.
+    ``edits`` is the smallest number in a found piece.  Items of under ``Q`` bytes, null ones
     included, are never found, nor is anything in a null or empty text.
     Repeated documents, and repeated items, give a row for each key and item.
     """
