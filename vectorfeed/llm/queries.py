@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from vectorfeed.llm import pii
 from vectorfeed.llm.decontaminate import find_leaks
+from vectorfeed.llm.exact_copies import mark_copies
 from vectorfeed.llm.html_text import extract_main_text
 from vectorfeed.llm.jaccard_join import jaccard_components
 from vectorfeed.llm.language import fit_field, identify_language
 from vectorfeed.llm.language_model import score_texts
+from vectorfeed.llm.lexical_search import rank_documents
 from vectorfeed.llm.mixing import fit_domains, mix_to_targets
 from vectorfeed.llm.neighbours import nearest_neighbours
 from vectorfeed.llm.repeated_passages import remove_repeated_passages
+from vectorfeed.llm.resampling import draw_like_target
 from vectorfeed.llm.sampling import labelled_sample
 from vectorfeed.llm.toxicity import fit_lexicon, score_toxicity
 from vectorfeed.sources.tables import read_table
@@ -90,3 +93,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the runs of 13 words that an earlier document has, as a digest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs, size=13).drop("kept")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of its equal texts and whether it is the one to keep."""
+    return mark_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its words."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return rank_documents(docs, read_table(spark, data_dir, "benchmark").select("item_id", "text"), k=50)
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return draw_like_target(docs, read_table(spark, data_dir, "benchmark").select("text"), percent=10, min_words=20)
