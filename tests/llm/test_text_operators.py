@@ -22,6 +22,7 @@ from vectorfeed.llm.language_model import score_texts
 from vectorfeed.llm.mixing import fit_domains, mix_to_targets
 from vectorfeed.llm.neighbours import nearest_neighbours
 from vectorfeed.llm.repeated_passages import remove_repeated_passages
+from vectorfeed.llm.sampling import labelled_sample
 from vectorfeed.llm.toxicity import fit_lexicon, score_toxicity
 from vectorfeed.llm.words import split_words
 
@@ -206,6 +207,20 @@ def test_toxicity_on_new_texts(spark):
     assert fit_lexicon([]).weights == {}
 
 
+def test_toxicity_learns_words_before_punctuation():
+    rng = random.Random(4)
+    rows = [(i % 2, prose(rng) + (" grumblefool! " if i % 2 else " really! ") + prose(rng)) for i in range(200)]
+    assert set(fit_lexicon(rows).weights) == {"grumblefool"}
+
+
+def test_sample_with_labels_of_their_own_table(spark):
+    docs = table(spark, [*((i, f"text {i}") for i in range(300)), (7, "text 7"), (400, None), (None, "x")])
+    labels = table(spark, [*((i, i % 2) for i in range(0, 350)), (400, 1), (None, 1)], "doc_id long, toxic int")
+    apart = labelled_sample(docs, "toxic", per_label=20, labels=labels)
+    assert apart == labelled_sample(docs.select("doc_id", "text").join(labels, "doc_id"), "toxic", per_label=20)
+    assert 20 < len(apart) <= 40 and {(r.label, int(r.text.split()[1]) % 2) for r in apart} == {(0, 0), (1, 1)}
+
+
 def test_main_text(spark):
     page = (
         '<body><nav><a href=x>Home</a></nav><div class="cookie-notice">We use cookies</div><article><h1>Title</h1><p>First &amp;\n one'

@@ -37,7 +37,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    lexicon = fit_lexicon(labelled_sample(docs.where(~held_out).join(labels, "doc_id"), "toxic", per_label=4000))
+    lexicon = fit_lexicon(labelled_sample(docs.where(~held_out), "toxic", per_label=4000, labels=labels))
     scored = score_toxicity(docs, lexicon)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

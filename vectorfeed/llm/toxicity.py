@@ -120,7 +120,8 @@ def fit_lexicon(rows: list, min_texts: int = 5, min_odds: float = 8.0, max_terms
     """
     seen, texts = set(), []
     for label, text in rows:
-        words = re.findall(r"[^\W_]+", fold(text))
+        # A sign behind a word is punctuation, not a letter of the word.
+        words = re.findall(r"[^\W_]+", fold(re.sub(r"(?<=[^\W_])[^\w\s]+(?!\S)", " ", text)))
         copy = (label, min(map(_text_hash, map(" ".join, zip(words, words[1:]))), default=" ".join(words)))
         if words and copy not in seen:
             seen.add(copy)
