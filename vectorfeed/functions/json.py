@@ -66,6 +66,43 @@ def unescape_surrogate_pairs(text: Column) -> Column:
     return F.when(text.rlike(_SURROGATE_PAIR), stitched).otherwise(text)
 
 
-def unescape_map_values(doc: Column) -> Column:
-    """``unescape_surrogate_pairs`` on the nested values (objects and arrays) of a name-to-text map."""
-    return F.transform_values(doc, lambda _, v: F.when(v.rlike(r"^[{\[]"), unescape_surrogate_pairs(v)).otherwise(v))
+def mark_strings(text: Column) -> Column:
+    """JSON text in which every string, field names included, begins with ``s`` and has lost its escapes.
+
+    Spark's JSON reader gives values as text, so "31" and 31 come out alike.
+    Reading the marked text in the same way tells them apart.
+    """
+    return F.regexp_replace(F.regexp_replace(text, r"(?s)\\.", ""), r'"([^"]*)"', '"s$1"')
+
+
+def value_types(text: Column) -> Column:
+    """The types of a JSON object's top-level values in their order, repeated names included.
+
+    A type is ``string``, ``number``, ``boolean``, ``object``, ``array`` or
+    ``null``, as the value is written.
+    """
+
+    def type_of(marked: Column) -> Column:
+        return (
+            F.when(marked.isNull(), "null")
+            .when(marked.startswith("s"), "string")
+            .when(marked.startswith("{"), "object")
+            .when(marked.startswith("["), "array")
+            .when(marked.isin("true", "false"), "boolean")
+            .otherwise("number")
+        )
+
+    return F.transform(F.map_values(F.from_json(mark_strings(text), "MAP<STRING, STRING>")), type_of)
+
+
+def unescape_map_values(doc: Column, marked: Column) -> Column:
+    """``unescape_surrogate_pairs`` on the nested values (objects and arrays) of a name-to-text map.
+
+    ``marked`` is the same map read from the marked text; it is looked at only
+    for documents with a value that may need it.  No name may repeat.
+    """
+    suspect = F.exists(F.map_values(doc), lambda v: v.rlike(r"^[{\[]") & v.rlike(_SURROGATE_PAIR))
+    values = F.zip_with(
+        F.map_values(doc), F.map_values(marked), lambda v, m: F.when(m.startswith("s"), v).otherwise(unescape_surrogate_pairs(v))
+    )
+    return F.when(suspect, F.map_from_arrays(F.map_keys(doc), values)).otherwise(doc)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vectorfeed.functions.json import is_one_json_value
+from vectorfeed.functions.json import is_one_json_value, mark_strings
 from vectorfeed.functions.url import query_param
 from vectorfeed.functions.vectors import vector_problem
 from vectorfeed.operators.rows import keep_where
@@ -107,12 +107,6 @@ def _line_chunks(line: Column, line_no: Column) -> Column:
     """Chunks of one line: ``ARRAY<STRUCT<line_no, choice_no, content>>`` (empty when skipped)."""
     text = F.when(line.startswith(EVENT_PREFIX), F.substr(line, F.lit(len(EVENT_PREFIX) + 1))).otherwise(line)
     parsed = F.try_parse_json(text)
-    # A repeated field name keeps a line from being a variant; its last ``choices`` can still be read.
-    last = F.try_parse_json(F.from_json(text, "struct<choices:string>")["choices"])
-    choices = F.coalesce(
-        F.try_variant_get(parsed, "$.choices", "array<variant>"),
-        F.when(parsed.isNull(), F.try_variant_get(last, "$", "array<variant>")),
-    )
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), text.rlike(r"^\s*\{"))
     usable = (text != F.lit("")) & is_one_json_value(text) & is_object
 
@@ -121,15 +115,30 @@ def _line_chunks(line: Column, line_no: Column) -> Column:
         is_text = F.schema_of_variant(content) == F.lit("STRING")
         return F.when(is_text, F.variant_get(choice, "$.delta.content", "string")).otherwise(F.lit(""))
 
+    contents = F.when(
+        parsed.isNotNull(), F.transform(F.try_variant_get(parsed, "$.choices", "array<variant>"), content_of)
+    ).otherwise(_contents_with_repeated_names(text))
     numbered = F.transform(
-        choices,
-        lambda c, i: F.struct(line_no.alias("line_no"), i.alias("choice_no"), content_of(c).alias("content")),
+        contents, lambda c, i: F.struct(line_no.alias("line_no"), i.alias("choice_no"), c.alias("content"))
     )
-    return F.when(usable & choices.isNotNull(), numbered).otherwise(
+    return F.when(usable & contents.isNotNull(), numbered).otherwise(
         F.array().cast("array<struct<line_no:int,choice_no:int,content:string>>")
     )
 
 
+def _contents_with_repeated_names(text: Column) -> Column:
+    """The content of every choice where a field name repeats, which no variant can hold: the last value counts."""
+    choices = F.from_json(text, "choices ARRAY<STRING>")["choices"]
+    marked = F.from_json(mark_strings(text), "schoices ARRAY<STRING>")["schoices"]
+
+    def content_of(choice: Column, marked_choice: Column) -> Column:
+        content = F.from_json(choice, "delta STRUCT<content: STRING>")["delta"]["content"]
+        mark = F.from_json(marked_choice, "sdelta STRUCT<scontent: STRING>")["sdelta"]["scontent"]
+        return F.coalesce(F.when(mark.startswith("s"), content), F.lit(""))
+
+    return F.zip_with(choices, marked, content_of)
+
+
 def completion_chunks(body: Column) -> Column:
     """All chunks of a streamed body in line and choice order (empty for NULL or no chunks).
 

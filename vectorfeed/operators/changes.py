@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vectorfeed.functions.json import has_repeated_keys, is_json_object, unescape_map_values
+from vectorfeed.functions.json import has_repeated_keys, is_json_object, mark_strings, unescape_map_values
 from vectorfeed.functions.pyliteral import python_literal
 from vectorfeed.functions.text import utf8_text
 from vectorfeed.operators.rows import join_with_hot_keys, keep_where
@@ -49,7 +49,8 @@ def document_map(text: Column) -> Column:
     NULL when the text is not one JSON object or a field name repeats.
     """
     raw = F.from_json(text, "MAP<STRING, STRING>")
-    return F.when(is_json_object(text) & ~has_repeated_keys(F.map_keys(raw)), unescape_map_values(raw))
+    marked = F.from_json(mark_strings(text), "MAP<STRING, STRING>")
+    return F.when(is_json_object(text) & ~has_repeated_keys(F.map_keys(raw)), unescape_map_values(raw, marked))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -66,6 +67,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     event = F.when(F.col("event_ok"), F.from_json(F.col("payload"), CHANGE_EVENT_DDL))
     parsed = parsed.withColumn("_event", event)
     raw_doc = F.col("_event.fullDocument")
+    marked_doc = F.from_json(mark_strings(F.col("payload")), "sfullDocument MAP<STRING, STRING>").getField("sfullDocument")
     repeated = F.coalesce(has_repeated_keys(F.map_keys(raw_doc)), F.lit(False))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -83,7 +85,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         .withColumn("cluster_t", F.col("_event.clusterTime.$timestamp.t"))
         .withColumn("cluster_i", F.col("_event.clusterTime.$timestamp.i"))
         .withColumn("doc_present", raw_doc.isNotNull())
-        .withColumn("doc", F.when(raw_doc.isNotNull() & ~repeated, unescape_map_values(raw_doc)))
+        .withColumn("doc", F.when(raw_doc.isNotNull() & ~repeated, unescape_map_values(raw_doc, marked_doc)))
         .withColumn("reason", reason)
         .drop("_event")
     )

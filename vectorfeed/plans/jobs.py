@@ -384,9 +384,9 @@ def retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrieve_get_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's lookup for logged /get requests (offline embedder)."""
-    log = read_table(spark, data_dir, "query_log")
-    return retrieval.retrieve_get_requests(log, _stored(spark, data_dir), HashingEmbedder(), work_dir(spark, "lookup_vectors"))
+    """The store's similar-text lookup for every logged /get request."""
+    log, vectors = (read_table(spark, data_dir, name) for name in ("query_log", "lookup_vectors"))
+    return retrieval.retrieve_get_requests(log, vectors, _stored(spark, data_dir))
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,25 +88,12 @@ def live_question_vectors(log: DataFrame, known: DataFrame | None, embedder, wor
     return spark.read.parquet(work_path)
 
 
-def retrieve_get_requests(log: DataFrame, stored: DataFrame, embedder, work_path: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+def retrieve_get_requests(log: DataFrame, lookup_vectors: DataFrame, stored: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The store's lookup for logged ``/get?query=`` requests: ``query_id, query, reply, error``.
 
-    The query embeddings are written to ``work_path`` before they are used
-    twice (search and reply), so the model is called once per distinct query.
+    ``lookup_vectors``: ``query_id, embedding``, from the model that embedded
+    the stored texts (``embed_questions`` makes them).
     """
-    spark = log.sparkSession
-    queries = keep_where(extract_questions(log, LOOKUP_PATH, LOOKUP_PARAM), F.col("question").isNotNull())
-    embed_questions(queries, embedder).write.parquet(work_path)
-    vectors = spark.read.parquet(work_path)
-    ranked = hits_with_texts(vectors.select("query_id", "embedding"), stored, k)
-    texts = collect_hit_texts(ranked)
-    joined = vectors.join(texts, "query_id", "left")
-    replies = render_context(
-        joined.select(
-            "query_id",
-            F.col("question").alias("query"),
-            F.coalesce(F.col("texts"), F.array().cast("array<string>")).alias("texts"),
-            F.col("error"),
-        )
-    )
-    return replies.select("query_id", "query", F.col("context").alias("reply"), "error")
+    queries = extract_questions(log, LOOKUP_PATH, LOOKUP_PARAM)
+    found = contexts(queries, lookup_vectors, hits_with_texts(lookup_vectors, stored, k))
+    return found.select("query_id", F.col("question").alias("query"), F.col("context").alias("reply"), "error")

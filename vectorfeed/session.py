@@ -63,8 +63,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="vectorfeed-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return sc.getCheckpointDir().removeprefix("file:")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
