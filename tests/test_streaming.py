@@ -13,7 +13,7 @@ from vectorfeed.plans.ingest import ingest_backfill
 from vectorfeed.schemas import BROKER_RECORD_SCHEMA
 from vectorfeed.sources.change_stream import read_change_stream
 from vectorfeed.sources.collection import VectorCollection
-from vectorfeed.streaming.answers import start_answer_stream
+from vectorfeed.streaming.answers import _fixed_state, start_answer_stream, start_live_service
 from vectorfeed.streaming.ingest import start_ingest_stream
 
 TOPIC = "mongo-topic-.people_db.people_coll"
@@ -110,3 +110,53 @@ def test_replayed_batch_replaces_its_rows(spark, scratch_dir):
     assert [(r["offset"], r["reason"]) for r in rejects] == [(9, "null_value")]
     report = {(r["status"], r["reason"]): r["n"] for r in spark.read.parquet(collection.sub_path("reports")).collect()}
     assert report == {("stored", None): 4, ("rejected", "null_value"): 1}
+
+
+def test_live_service_answers_from_all_texts_stored_so_far(spark, scratch_dir):
+    """Both streams stop twice; questions see the texts stored before them, each is answered once."""
+    feed, requests, out = (os.path.join(scratch_dir, name) for name in ("records", "log", "service"))
+    schema = "query_id long, ts timestamp, url string"
+    collection = VectorCollection(spark, os.path.join(out, "collection"))
+
+    def ask(*rows):
+        spark.createDataFrame([(i, T0, f"/query?question={q}") for i, q in rows], schema).coalesce(1).write.mode("append").parquet(requests)
+
+    def store(*rows):
+        write_records(spark, feed, [(None, v, TOPIC, 0, offset, T0, 0) for offset, v in rows])
+
+    def run():
+        log = spark.readStream.schema(schema).parquet(requests)
+        ingest, answers = start_live_service(
+            read_change_stream(spark, feed), log, collection, HashingEmbedder(), StubChatClient(), out, read_feed_first=True, available_now=True
+        )
+        answers.awaitTermination()
+        assert ingest.isActive
+        ingest.stop()
+        rows = spark.read.parquet(os.path.join(out, "answers")).collect()
+        assert len(rows) == len({r.query_id for r in rows})
+        return {r.query_id: (r.collection_rows, [json.loads(t)["fullDocument"]["n"] for t in json.loads(r.context)]) for r in rows}
+
+    store((0, value("a", {"n": "red apple"})), (1, value("b", {"n": "green pear"})), (2, b"broken"))
+    ask((1, "apple"), (2, "pear"), (2, "pear"))
+    first = run()
+    assert first == {1: (2, ["red apple", "green pear"]), 2: (2, ["green pear", "red apple"])}
+    store((1, value("b", {"n": "green pear"})), (3, value("c", {"n": "apple apple"}, "update")))
+    ask((1, "pear"), (3, "apple"), (4, ""))
+    second = run()
+    assert second == first | {3: (3, ["apple apple", "red apple", "green pear"])}
+    assert run() == second
+    assert [r.reason for r in spark.read.parquet(collection.sub_path("rejects")).collect()] == ["bad_envelope"]
+
+
+def test_questions_see_whole_batches_only(spark, scratch_dir):
+    """A batch that is still being written is not searched, and a replayed question sees what it saw at first."""
+    collection = VectorCollection(spark, os.path.join(scratch_dir, "collection")).create()
+    row = lambda i, batch: spark.createDataFrame([(i, batch, f"text {i}", [1.0] * 768)], "id long, batch_id long, text string, embedding array<float>")
+    collection.append(row(1, 0))
+    collection.note_progress(0)
+    collection.append(row(2, 1))
+    state = _fixed_state(collection, os.path.join(scratch_dir, "state"))
+    assert state == {"last_batch": 0, "rows": 1} and [r.id for r in collection.as_of(0).collect()] == [1]
+    collection.note_progress(1)
+    assert collection.progress() == {"last_batch": 1, "rows": 2}
+    assert _fixed_state(collection, os.path.join(scratch_dir, "state")) == state

@@ -39,7 +39,7 @@ from vectorfeed.session import ship_package, work_dir
 from vectorfeed.sources.change_stream import read_change_stream as change_stream
 from vectorfeed.sources.collection import VectorCollection
 from vectorfeed.sources.tables import read_table
-from vectorfeed.streaming.answers import start_answer_stream
+from vectorfeed.streaming.answers import start_answer_stream, start_live_service
 from vectorfeed.streaming.ingest import start_ingest_stream
 
 
@@ -395,19 +395,18 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answering.answer_contexts(contexts, StubChatClient(), work_dir(spark, "answers"))
 
 
+def _request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = read_table(spark, data_dir, "query_log").schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", "query_log.parquet").parquet(data_dir)
+
+
 def answer_question_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the request log read as a stream, one micro-batch at a time."""
     base = work_dir(spark, "answer_stream")
-    log = (
-        spark.readStream.schema(read_table(spark, data_dir, "query_log").schema)
-        .option("pathGlobFilter", "query_log.parquet")
-        .parquet(data_dir)
-    )
-    stored = _stored(spark, data_dir)
     query = start_answer_stream(
-        log,
+        _request_stream(spark, data_dir),
         read_table(spark, data_dir, "question_vectors"),
-        stored,
+        _stored(spark, data_dir),
         StubChatClient(),
         base,
         os.path.join(base, "checkpoint"),
@@ -418,6 +417,27 @@ def answer_question_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("query_id", "question", "context", "retrieval_error", "answer", "status", "error")
 
 
+def answer_from_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole service on its raw inputs: store the change feed and answer the logged questions meanwhile."""
+    base = work_dir(spark, "live_service")
+    ingest_query, answer_query = start_live_service(
+        change_stream(spark, data_dir, file_pattern="change_records.parquet"),
+        _request_stream(spark, data_dir),
+        VectorCollection(spark, os.path.join(base, "collection")),
+        HashingEmbedder(),
+        StubChatClient(),
+        base,
+        read_feed_first=True,
+        available_now=True,
+    )
+    try:
+        answer_query.awaitTermination()
+    finally:
+        ingest_query.stop()
+    answers = spark.read.parquet(os.path.join(base, "answers"))
+    return answers.select("query_id", "question", "collection_rows", "context", "answer", "status", "error")
+
+
 # ---------------------------------------------------------------- inverted-file index
 
 

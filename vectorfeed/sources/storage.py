@@ -32,11 +32,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """Highest committed version number of a versioned table, or None."""
-    versions = []
-    for name in child_names(spark, path):
-        if name.startswith("v=") and name[2:].isdigit() and path_exists(spark, f"{path}/{name}/_SUCCESS"):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else None
+    numbers = sorted((int(n[2:]) for n in child_names(spark, path) if n.startswith("v=") and n[2:].isdigit()), reverse=True)
+    return next((n for n in numbers if path_exists(spark, f"{path}/v={n}/_SUCCESS")), None)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote earlier in the same run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
@@ -48,7 +51,7 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
 def write_next_version(df: DataFrame, path: str) -> str:
     """Write ``df`` as the next version of the table at ``path``; return its folder."""
     spark = df.sparkSession
-    v = latest_version(spark, path)
-    target = f"{path}/v={0 if v is None else v + 1}"
+    numbers = [int(n[2:]) for n in child_names(spark, path) if n.startswith("v=") and n[2:].isdigit()]
+    target = f"{path}/v={max(numbers, default=-1) + 1}"
     df.write.mode("errorifexists").parquet(target)
     return target
