@@ -7,11 +7,13 @@ import os
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vectorfeed.functions.vectors import cosine_similarity, cosine_similarity_batched
 from vectorfeed.operators import ivf
 from vectorfeed.operators import search as srch
+from vectorfeed.plans.tracing import count_stored_before
 
 
 def round6(x: float) -> float:
@@ -175,3 +177,20 @@ def test_tree_cut_equals_single_cut(spark):
     single = srch.rank_top_k(candidates, k=25, buckets=1)
     tree = srch.rank_top_k(candidates, k=25, buckets=7)
     assert sorted(map(tuple, tree.collect())) == sorted(map(tuple, single.collect()))
+
+
+@pytest.mark.parametrize("plan", ["broadcast", "cogroup"])
+def test_questions_see_only_vectors_of_their_time(spark, plan):
+    rng = np.random.default_rng(3)
+    vectors = [(i, rng.normal(size=8).tolist(), int(at)) for i, at in enumerate(rng.integers(0, 50, 200))]
+    questions = [(100 + i, rng.normal(size=8).tolist(), until) for i, until in enumerate([-1, 0, 7, 7, 25, 60])]
+    qs = spark.createDataFrame(questions, "query_id long, embedding array<double>, until long")
+    vs = spark.createDataFrame(vectors, "id long, embedding array<double>, at long").repartition(3)
+    expected = []
+    for query_id, q, until in questions:
+        scores = [(-round(float(np.dot(q, v) / np.linalg.norm(q) / np.linalg.norm(v)), 6), i) for i, v, at in vectors if at <= until]
+        expected += [(query_id, rank, i) for rank, (_, i) in enumerate(sorted(scores)[:20], 1)]
+    hits = srch.search_as_of(qs, vs, k=20, dim=8, plan=plan)
+    assert sorted((r.query_id, r.rank, r.id) for r in hits.collect()) == expected
+    counts = {r.query_id: r.n_candidates for r in count_stored_before(qs, vs).collect()}
+    assert counts == {query_id: sum(at <= until for _, _, at in vectors) for query_id, _, until in questions}

@@ -24,6 +24,10 @@ same order, so a text stored very often costs no more than any other.
 Vectors may carry a ``block`` (an index cell, or the block of rows newer than
 the index) and questions name the blocks they probe; the same scorers then
 serve exact search, the inverted-file search and search with fresh rows.
+
+Vectors may also carry the time ``at`` which they were stored, and questions
+the time ``until`` which they look; a question then sees no later vector, and
+none takes one of its k places.
 """
 
 from __future__ import annotations
@@ -82,17 +86,19 @@ def round_half_up(scores: np.ndarray) -> np.ndarray:
     return np.sign(scores) * np.floor(np.abs(scores) * 1e6 + 0.5) / 1e6 + 0.0
 
 
-def top_candidates(q_ids, q_unit, v_ids, v_unit, k: int):
-    """Per question, its ``k`` best vectors by rounded cosine, then id (all if at most k)."""
+def top_candidates(q_ids, q_unit, v_ids, v_unit, k: int, until=None, at=None):
+    """Per question, its ``k`` best vectors by rounded cosine, then id (all if at most k).
+
+    With times, only the vectors ``at`` or before the question's ``until`` count.
+    """
     out_q, out_v, out_s = [], [], []
     n = v_unit.shape[0]
     for start in range(0, q_unit.shape[0], QUESTION_CHUNK):
         scores = q_unit[start : start + QUESTION_CHUNK] @ v_unit.T
-        if n > k:
-            kth = np.partition(scores, n - k, axis=1)[:, n - k]
-            rows, cols = np.nonzero(scores >= (kth - RANK_MARGIN)[:, None])
-        else:
-            rows, cols = np.nonzero(np.ones_like(scores, dtype=bool))
+        if at is not None:
+            scores[at[None, :] > until[start : start + QUESTION_CHUNK, None]] = -np.inf
+        least = np.partition(scores, n - k, axis=1)[:, n - k] - RANK_MARGIN if n > k else np.full(len(scores), -np.inf)
+        rows, cols = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
         kept = prune_candidates(q_ids[start + rows], v_ids[cols], round_half_up(scores[rows, cols]), k)
         out_q.append(kept[0])
         out_v.append(kept[1])
@@ -118,7 +124,7 @@ def prune_candidates(q_idx, v_ids, scores, k: int):
 
 def _scan_kernel(bc_questions, k: int, dim: int, by_block: bool):
     def scan(batches):
-        q_ids, q_unit, probes = bc_questions.value
+        q_ids, q_unit, probes, until = bc_questions.value
         parts_q, parts_v, parts_s = [], [], []
         held = 0
         for batch in batches:
@@ -135,8 +141,10 @@ def _scan_kernel(bc_questions, k: int, dim: int, by_block: bool):
                         groups.append((rows, np.nonzero(blocks == block)[0]))
             else:
                 groups = [(np.arange(len(q_ids)), np.arange(len(v_ids)))]
+            at = None if until is None else batch.column("at").to_numpy()
             for q_rows, v_rows in groups:
-                qs, vs, ss = top_candidates(q_rows, q_unit[q_rows], v_ids[v_rows], v_unit[v_rows], k)
+                times = () if until is None else (until[q_rows], at[v_rows])
+                qs, vs, ss = top_candidates(q_rows, q_unit[q_rows], v_ids[v_rows], v_unit[v_rows], k, *times)
                 parts_q.append(qs)
                 parts_v.append(vs)
                 parts_s.append(ss)
@@ -156,7 +164,8 @@ def _scan_kernel(bc_questions, k: int, dim: int, by_block: bool):
 
 def questions_by_id(questions: DataFrame) -> tuple[DataFrame, int]:
     """One row per question (its vector and the blocks it probes), cached, and their number."""
-    per_question = questions.groupBy("query_id").agg(F.first("qvec").alias("qvec"), F.collect_set("block").alias("blocks"))
+    kept = [F.first(c).alias(c) for c in ("qvec", "until") if c in questions.columns]
+    per_question = questions.groupBy("query_id").agg(*kept, F.collect_set("block").alias("blocks"))
     per_question = per_question.persist(StorageLevel.MEMORY_AND_DISK)
     return per_question, per_question.count()
 
@@ -183,8 +192,9 @@ def broadcast_candidates(
             break
         n_blocks *= 2
     parts = []
+    timed = "until" in questions.columns
     for b in range(n_blocks):
-        block_rows = keyed.where(F.col("_qb") == b).select("query_id", "qvec", "blocks").toArrow()
+        block_rows = keyed.where(F.col("_qb") == b).drop("_qb").toArrow()
         if block_rows.num_rows == 0:
             continue
         q_ids = block_rows.column("query_id").to_numpy()
@@ -194,8 +204,9 @@ def broadcast_candidates(
             for block in blocks:
                 probes.setdefault(int(block), []).append(i)
         probes = {block: np.array(idx, dtype=np.int64) for block, idx in probes.items()}
-        bc = spark.sparkContext.broadcast((q_ids, q_unit, probes))
-        columns = ["id", "block", "embedding"] if by_block else ["id", "embedding"]
+        until = block_rows.column("until").to_numpy() if timed else None
+        bc = spark.sparkContext.broadcast((q_ids, q_unit, probes, until))
+        columns = ["id", *(["block"] if by_block else []), "embedding", *(["at"] if timed else [])]
         parts.append(vectors.select(*columns).mapInArrow(_scan_kernel(bc, k, dim, by_block), CANDIDATE_SCHEMA))
     per_question.unpersist()
     if not parts:
@@ -218,7 +229,8 @@ def _block_kernel(k: int, dim: int):
         v_ids = vectors.column("id").to_numpy()
         q_unit = unit_rows(list_matrix(questions.column("qvec"), dim))
         v_unit = unit_rows(list_matrix(vectors.column("embedding"), dim))
-        qs, vs, ss = top_candidates(q_ids, q_unit, v_ids, v_unit, k)
+        times = (questions.column("until").to_numpy(), vectors.column("at").to_numpy()) if "at" in vectors.column_names else ()
+        qs, vs, ss = top_candidates(q_ids, q_unit, v_ids, v_unit, k, *times)
         return pa.table({"query_id": pa.array(qs, pa.int64()), "id": pa.array(vs, pa.int64()), "score": pa.array(ss, pa.float64())})
 
     return score
@@ -267,12 +279,12 @@ def cogroup_candidates(
     q_side = (
         questions.withColumn("qsub", F.pmod(F.xxhash64("query_id"), qsub_n.cast("long")).cast("int"))
         .withColumn("vsub", F.explode(F.sequence(F.lit(0), vsub_n - 1)))
-        .select("block", "vsub", "qsub", "query_id", "qvec")
+        .select("block", "vsub", "qsub", *[c for c in questions.columns if c != "block"])
     )
     v_side = (
         vectors.withColumn("vsub", F.pmod(F.xxhash64("id"), vsub_n.cast("long")).cast("int"))
         .withColumn("qsub", F.explode(F.sequence(F.lit(0), qsub_n - 1)))
-        .select("block", "vsub", "qsub", "id", "embedding")
+        .select("block", "vsub", "qsub", *[c for c in vectors.columns if c != "block"])
     )
     keys = ["block", "vsub", "qsub"]
     return (
@@ -360,6 +372,22 @@ def search_exact(
     return for_distinct_vectors(valid_questions(questions, dim).select("query_id", "embedding"), search)
 
 
+def search_as_of(
+    questions: DataFrame, vectors: DataFrame, k: int = DEFAULT_TOP_K, dim: int = EMBEDDING_DIM, plan: str = "auto"
+) -> DataFrame:
+    """``search_exact`` where each question sees only the vectors stored by its own time.
+
+    ``questions``: ``query_id, embedding, until``; ``vectors``: ``id,
+    embedding, at``.  Both times are whole numbers of one unit, and a vector
+    stored exactly at a question's time counts.  All questions of a block are
+    scored in one scan, however many different times they have.
+    """
+    block = F.lit(0).alias("block")
+    q = valid_questions(questions, dim).select("query_id", block, F.col("embedding").alias("qvec"), "until")
+    v = vectors.select("id", block, "embedding", "at")
+    return rank_top_k(block_candidates(q, v, k, dim, by_block=False, plan=plan), k)
+
+
 def fetch_output_fields(hits: DataFrame, vectors: DataFrame, fields=("text",)) -> DataFrame:
     """Attach stored fields to ranked hits; texts travel only after the top-k cut."""
     return hits.join(vectors.select("id", *fields), "id", "inner").select(

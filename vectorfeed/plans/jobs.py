@@ -33,7 +33,7 @@ from vectorfeed.operators import search as srch
 from vectorfeed.operators import store as st
 from vectorfeed.operators.lasting_index import LastingIndex
 from vectorfeed.operators.sequence import with_dense_sequence
-from vectorfeed.plans import answering, documents, ingest, retrieval
+from vectorfeed.plans import answering, documents, ingest, retrieval, tracing
 from vectorfeed.plans.documents import merge_document_state
 from vectorfeed.session import ship_package, work_dir
 from vectorfeed.sources.change_stream import read_change_stream as change_stream
@@ -366,6 +366,17 @@ def final_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ans.final_answers(ans.assemble_answers(read_table(spark, data_dir, "completions", spread_rows=True)))
 
 
+def trace_answer_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored texts that each past answer could rest on, as the collection stood when the question came."""
+    path = work_dir(spark, "traced")
+    rows = read_table(spark, data_dir, "embedded_texts", spread_rows=True)
+    retrieval.accepted_rows(rows, also=("embedded_at",)).select("id", "embedding", "embedded_at").write.parquet(f"{path}/stored")
+    final_answers(spark, data_dir).write.parquet(f"{path}/answers")
+    stored, answers = (spark.read.parquet(f"{path}/{name}") for name in ("stored", "answers"))
+    log, vectors = (read_table(spark, data_dir, name) for name in ("query_log", "question_vectors"))
+    return tracing.trace_answer_sources(answers, log, vectors, stored)
+
+
 def extract_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The question of each logged request."""
     return ans.extract_questions(read_table(spark, data_dir, "query_log"))

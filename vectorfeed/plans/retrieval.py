@@ -20,10 +20,10 @@ from vectorfeed.operators.store import check_rows, distinct_ids
 from vectorfeed.schemas import DEFAULT_TOP_K, EMBEDDING_DIM, MAX_TEXT_LENGTH
 
 
-def accepted_rows(rows: DataFrame, dim: int = EMBEDDING_DIM, max_length: int = MAX_TEXT_LENGTH) -> DataFrame:
-    """The rows a store accepts from a table of embedded texts, one per distinct id."""
+def accepted_rows(rows: DataFrame, dim: int = EMBEDDING_DIM, max_length: int = MAX_TEXT_LENGTH, also: tuple = ()) -> DataFrame:
+    """The rows a store accepts from a table of embedded texts, one per distinct id, with the columns ``also``."""
     checked = check_rows(distinct_ids(rows), dim, max_length)
-    return keep_where(checked, F.col("status") == "stored").select("id", "batch_id", "text", "embedding")
+    return keep_where(checked, F.col("status") == "stored").select("id", "batch_id", "text", "embedding", *also)
 
 
 def hits_with_texts(question_vectors: DataFrame, stored: DataFrame, k: int = DEFAULT_TOP_K, hits: DataFrame | None = None) -> DataFrame:
