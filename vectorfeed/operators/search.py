@@ -33,6 +33,8 @@ none takes one of its k places.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +44,7 @@ from pyspark.sql import functions as F
 
 from vectorfeed.functions.vectors import vector_problem
 from vectorfeed.schemas import DEFAULT_TOP_K, EMBEDDING_DIM
-from vectorfeed.session import ship_package
+from vectorfeed.session import ship_package, work_dir
 
 # Rows of a vector block and of a question block meeting in one co-grouped task.
 VECTORS_PER_BLOCK = 65536
@@ -56,6 +58,9 @@ MAX_BROADCAST_BLOCKS = 8
 QUESTION_CHUNK = 256
 # Raw scores this far below the k-th best can still round to the same 6 places.
 RANK_MARGIN = 1e-6 + 1e-9
+# Ids that are broadcast at a time to fetch the rows of hits, and stretches of ids that their scan is narrowed to.
+IDS_PER_BROADCAST = 4_000_000
+ID_STRETCHES = 64
 # Id buckets of a question's candidates that are cut on their own before the final cut.
 RANK_BUCKETS = 64
 
@@ -388,11 +393,48 @@ def search_as_of(
     return rank_top_k(block_candidates(q, v, k, dim, by_block=False, plan=plan), k)
 
 
-def fetch_output_fields(hits: DataFrame, vectors: DataFrame, fields=("text",)) -> DataFrame:
-    """Attach stored fields to ranked hits; texts travel only after the top-k cut."""
-    return hits.join(vectors.select("id", *fields), "id", "inner").select(
-        "query_id", "rank", "id", "score", *fields
-    )
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``rows`` whose id is in ``ids`` (distinct), found where they lie.
+
+    The ids are broadcast, at most about ``IDS_PER_BROADCAST`` at a time in
+    ranges, so no other row is shuffled.  The scan reads only the stretches of
+    ids that occur: few row groups for few ids, when the files are in id order.
+    """
+    total = ids.count()
+    parts = math.ceil(total / IDS_PER_BROADCAST)
+    inner = ids.approxQuantile("id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
+    limits = [None, *sorted({int(x) for x in inner}), None]
+    result = rows.limit(0)
+    for low, high in zip(limits, limits[1:]):
+        inside = F.lit(True)
+        if low is not None:
+            inside = inside & (F.col("id") >= low)
+        if high is not None:
+            inside = inside & (F.col("id") < high)
+        some = ids.where(inside)
+        first, last = some.agg(F.min("id"), F.max("id")).first()
+        if first is None:
+            continue
+        width = (last - first) // ID_STRETCHES + 1
+        stretch = F.floor((F.col("id") - F.lit(first)) / F.lit(width))
+        found = some.groupBy(stretch).agg(F.min("id").alias("first"), F.max("id").alias("last")).collect()
+        near = reduce(or_, [F.col("id").between(r["first"], r["last"]) for r in found])
+        result = result.unionByName(rows.where(near).join(F.broadcast(some), "id", "left_semi"))
+    return result
+
+
+def fetch_output_fields(hits: DataFrame, stored: DataFrame, fields=("text",)) -> DataFrame:
+    """Attach stored fields to ranked hits; only the fields of hits are shuffled.
+
+    Rows of ``stored`` that share an id are copies.  The hits are written
+    before they are used, so the search runs once.
+    """
+    spark = hits.sparkSession
+    path = work_dir(spark, "hits")
+    hits.select("query_id", "rank", "id", "score").write.parquet(path)
+    hits = spark.read.parquet(path)
+    found = rows_with_ids(stored.select("id", *fields), hits.select("id").distinct()).dropDuplicates(["id"])
+    return hits.join(found, "id").select("query_id", "rank", "id", "score", *fields)
 
 
 def collect_hit_texts(hits: DataFrame) -> DataFrame:

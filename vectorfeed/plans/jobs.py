@@ -27,8 +27,7 @@ from vectorfeed.models.chat import StubChatClient
 from vectorfeed.models.embedders import HashingEmbedder
 from vectorfeed.operators import answers as ans
 from vectorfeed.operators import changes as ch
-from vectorfeed.operators import ivf
-from vectorfeed.operators import history
+from vectorfeed.operators import fields, history, ivf
 from vectorfeed.operators import search as srch
 from vectorfeed.operators import store as st
 from vectorfeed.operators.lasting_index import LastingIndex
@@ -51,18 +50,24 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "people_current", spread_rows=True)
 
 
-def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a store of ``embedded_texts`` holds: its accepted rows, written once and read back.
+def _stored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``columns`` of what a store of ``embedded_texts`` holds: its accepted rows, written once and read back.
 
-    Searches read the collection several times (block sizes, scans, text
-    fetch); reading a written collection keeps the deduplication and checks
-    from running again each time, and cuts the lineage.
+    Searches read the vectors several times (block sizes, scans); reading
+    written ones keeps the deduplication and checks from running again each
+    time, and cuts the lineage.  Searches take the texts of their hits from
+    ``_texts``, so that texts are not copied.
     """
     path = work_dir(spark, "stored")
-    retrieval.accepted_rows(read_table(spark, data_dir, "embedded_texts", spread_rows=True)).write.parquet(path)
+    rows = retrieval.accepted_rows(read_table(spark, data_dir, "embedded_texts", spread_rows=True))
+    rows.select(*(columns or ("id", "batch_id", "embedding"))).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "embedded_texts").select("id", "text")
+
+
 # ---------------------------------------------------------------- change feed
 
 
@@ -176,6 +181,11 @@ def reconcile_feed_with_collection(spark: SparkSession, data_dir: str) -> DataFr
     return history.reconcile_documents(latest_document_state(spark, data_dir), _current(spark, data_dir))
 
 
+def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of the current documents: value types, how often, and how many different values."""
+    return fields.document_field_profile(_current(spark, data_dir))
+
+
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 64-bit id per distinct (partition, offset)."""
     return ch.assign_ids(_records(spark, data_dir))
@@ -269,6 +279,13 @@ def store_plain_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("id", "n_bytes", "embedded", "status", "reason")
 
 
+def store_texts_in_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the texts of ``documents`` whatever their length, cut into pieces that the collection takes."""
+    texts = read_table(spark, data_dir, "documents", spread_rows=True).select("doc_id", "text")
+    collection = VectorCollection(spark, work_dir(spark, "collection"))
+    return ingest.store_texts_in_pieces(texts, collection, HashingEmbedder(), work_dir(spark, "pieces"))
+
+
 def purge_outdated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingested collection with only the text of each document's current version."""
     collection = VectorCollection(spark, work_dir(spark, "collection"))
@@ -315,8 +332,8 @@ def search_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_output_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact hits with their stored text."""
-    stored = _stored(spark, data_dir)
-    return retrieval.hits_with_texts(read_table(spark, data_dir, "question_vectors"), stored)
+    questions = read_table(spark, data_dir, "question_vectors")
+    return retrieval.hits_with_texts(questions, _stored(spark, data_dir), texts=_texts(spark, data_dir))
 
 
 def collect_hit_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,14 +407,14 @@ def embed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question text to context for every logged question, by exact search."""
-    stored = _stored(spark, data_dir)
-    return retrieval.retrieve(read_table(spark, data_dir, "query_log"), read_table(spark, data_dir, "question_vectors"), stored)
+    log, vectors = (read_table(spark, data_dir, name) for name in ("query_log", "question_vectors"))
+    return retrieval.retrieve(log, vectors, _stored(spark, data_dir), texts=_texts(spark, data_dir))
 
 
 def retrieve_get_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's similar-text lookup for every logged /get request."""
     log, vectors = (read_table(spark, data_dir, name) for name in ("query_log", "lookup_vectors"))
-    return retrieval.retrieve_get_requests(log, vectors, _stored(spark, data_dir))
+    return retrieval.retrieve_get_requests(log, vectors, _stored(spark, data_dir), texts=_texts(spark, data_dir))
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,7 +434,7 @@ def answer_question_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_answer_stream(
         _request_stream(spark, data_dir),
         read_table(spark, data_dir, "question_vectors"),
-        _stored(spark, data_dir),
+        _stored(spark, data_dir, "id", "text", "embedding"),
         StubChatClient(),
         base,
         os.path.join(base, "checkpoint"),
@@ -532,7 +549,7 @@ def retrieve_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     qv = read_table(spark, data_dir, "question_vectors")
     hits = _built_index(spark, data_dir, stored).search(qv)
-    result = retrieval.retrieve(read_table(spark, data_dir, "query_log"), qv, stored, hits=hits)
+    result = retrieval.retrieve(read_table(spark, data_dir, "query_log"), qv, stored, hits=hits, texts=_texts(spark, data_dir))
     return result.select("query_id", "question", "context", "n_chars")
 
 
@@ -541,7 +558,7 @@ def retrieve_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts the store holds under more than one id."""
-    return st.stored_text_duplicates(_stored(spark, data_dir))
+    return st.stored_text_duplicates(_stored(spark, data_dir, "id", "batch_id", "text"))
 
 
 def document_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,11 +26,16 @@ def accepted_rows(rows: DataFrame, dim: int = EMBEDDING_DIM, max_length: int = M
     return keep_where(checked, F.col("status") == "stored").select("id", "batch_id", "text", "embedding", *also)
 
 
-def hits_with_texts(question_vectors: DataFrame, stored: DataFrame, k: int = DEFAULT_TOP_K, hits: DataFrame | None = None) -> DataFrame:
-    """Ranked hits with their stored text (exact search unless ``hits`` are given)."""
+def hits_with_texts(
+    question_vectors: DataFrame, stored: DataFrame, k: int = DEFAULT_TOP_K, hits: DataFrame | None = None, texts: DataFrame | None = None
+) -> DataFrame:
+    """Ranked hits with their stored text (exact search unless ``hits`` are given).
+
+    ``texts`` (``id, text``) is where the texts are, if not in ``stored``.
+    """
     if hits is None:
         hits = search_exact(question_vectors, stored.select("id", "embedding"), k)
-    return fetch_output_fields(hits, stored, ["text"])
+    return fetch_output_fields(hits, stored if texts is None else texts, ["text"])
 
 
 def contexts(questions: DataFrame, question_vectors: DataFrame, hits: DataFrame) -> DataFrame:
@@ -45,6 +50,7 @@ def retrieve(
     stored: DataFrame,
     k: int = DEFAULT_TOP_K,
     hits: DataFrame | None = None,
+    texts: DataFrame | None = None,
 ) -> DataFrame:
     """``query_id, question, context, n_chars, error`` for every logged question.
 
@@ -52,7 +58,7 @@ def retrieve(
     fetched only after ranking.
     """
     questions = extract_questions(log)
-    ranked = hits_with_texts(question_vectors, stored, k, hits)
+    ranked = hits_with_texts(question_vectors, stored, k, hits, texts)
     return contexts(questions, question_vectors, ranked).select("query_id", "question", "context", "n_chars", "error")
 
 
@@ -88,12 +94,14 @@ def live_question_vectors(log: DataFrame, known: DataFrame | None, embedder, wor
     return spark.read.parquet(work_path)
 
 
-def retrieve_get_requests(log: DataFrame, lookup_vectors: DataFrame, stored: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+def retrieve_get_requests(
+    log: DataFrame, lookup_vectors: DataFrame, stored: DataFrame, k: int = DEFAULT_TOP_K, texts: DataFrame | None = None
+) -> DataFrame:
     """The store's lookup for logged ``/get?query=`` requests: ``query_id, query, reply, error``.
 
     ``lookup_vectors``: ``query_id, embedding``, from the model that embedded
     the stored texts (``embed_questions`` makes them).
     """
     queries = extract_questions(log, LOOKUP_PATH, LOOKUP_PARAM)
-    found = contexts(queries, lookup_vectors, hits_with_texts(lookup_vectors, stored, k))
+    found = contexts(queries, lookup_vectors, hits_with_texts(lookup_vectors, stored, k, texts=texts))
     return found.select("query_id", F.col("question").alias("query"), F.col("context").alias("reply"), "error")
