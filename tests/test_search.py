@@ -194,3 +194,23 @@ def test_questions_see_only_vectors_of_their_time(spark, plan):
     assert sorted((r.query_id, r.rank, r.id) for r in hits.collect()) == expected
     counts = {r.query_id: r.n_candidates for r in count_stored_before(qs, vs).collect()}
     assert counts == {query_id: sum(at <= until for _, _, at in vectors) for query_id, _, until in questions}
+
+
+def test_training_starts_from_a_clustered_sample(spark, scratch_dir, monkeypatch):
+    """Clusters are found in few passes, and every centroid is the mean of its cell over all vectors."""
+    monkeypatch.setattr(ivf, "SAMPLE_PER_CELL", 20)
+    rng = np.random.default_rng(9)
+    centres = srch.unit_rows(rng.normal(size=(12, 16)))
+    points = centres[rng.integers(0, 12, 3000)] + rng.normal(size=(3000, 16)) * 0.05
+    vectors = spark.createDataFrame([(i, 0, p) for i, p in enumerate(points.tolist())], "id long, batch_id long, embedding array<double>")
+    index = ivf.IvfIndex(spark, os.path.join(scratch_dir, "index"), dim=16)
+    index.build(vectors, nlist=12)
+    assert 1 <= index.meta()["passes"] <= 5
+    centroids = np.array([r.centroid for r in index.centroids().orderBy("cell").collect()])
+    unit = srch.unit_rows(points)
+    cell = np.argmax(unit @ centroids.T, axis=1)
+    means = srch.unit_rows(np.array([unit[cell == c].sum(0) for c in range(12)]))
+    assert np.abs(means - centroids).max() < 1e-3
+    assigned = {r.id: (r.cell, r.similarity) for r in ivf.assign_cells(vectors, index.centroids(), dim=16).collect()}
+    similarity = (unit @ centroids.T)[np.arange(len(unit)), cell]
+    assert all(assigned[i][0] == cell[i] and abs(assigned[i][1] - similarity[i]) < 1e-6 for i in range(len(unit)))
