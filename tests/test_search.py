@@ -7,6 +7,7 @@ import os
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,3 +215,21 @@ def test_training_starts_from_a_clustered_sample(spark, scratch_dir, monkeypatch
     assigned = {r.id: (r.cell, r.similarity) for r in ivf.assign_cells(vectors, index.centroids(), dim=16).collect()}
     similarity = (unit @ centroids.T)[np.arange(len(unit)), cell]
     assert all(assigned[i][0] == cell[i] and abs(assigned[i][1] - similarity[i]) < 1e-6 for i in range(len(unit)))
+
+
+def test_more_cells_than_one_block_of_centroids(spark, monkeypatch):
+    """200,000 cells are compared in bounded blocks, with the same result as all at once."""
+    rng = np.random.default_rng(2)
+    centroids = rng.normal(size=(200_000, 4))
+    centroids[150_000] = centroids[7]
+    points = np.vstack([rng.normal(size=(40, 4)), centroids[7]])
+    cells = spark.createDataFrame(pa.table({"cell": np.arange(200_000, dtype=np.int32), "centroid": list(centroids)}))
+    vectors = spark.createDataFrame([(i, i, 0, p) for i, p in enumerate(points.tolist())], "id long, query_id long, batch_id long, embedding array<double>")
+    monkeypatch.setattr(ivf, "CENTROID_BYTES", 60_000 * 4 * 8)
+    similar = srch.unit_rows(points) @ srch.unit_rows(centroids).T
+    best = np.argmax(similar.round(12), axis=1)
+    assigned = {r.id: r.cell for r in ivf.assign_cells(vectors, cells, dim=4).collect()}
+    assert assigned == dict(enumerate(best)) and assigned[40] == 7
+    assert {r.id: r.cell for r in ivf.with_cells(vectors, cells, dim=4).collect()} == assigned
+    probed = {(r.query_id, r.block) for r in ivf.probe_cells(vectors, cells, nprobe=3, dim=4).collect()}
+    assert probed == {(i, cell) for i, row in enumerate(similar.round(12)) for cell in np.argsort(-row, kind="stable")[:3]}
