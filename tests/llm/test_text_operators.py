@@ -231,6 +231,18 @@ def test_main_text(spark):
     assert extract("<div>" * 3000 + "deep") == "deep"
 
 
+def test_main_text_keeps_parts_named_after_their_headlines():
+    words = "words of the article " * 20
+    parts = "".join(f'<h2 id="{name}">About {name}</h2><p>{words}</p>' for name in ("pagination", "cookies", "search", "comments"))
+    section = f'<section id="navigation"><h2>Finding the way</h2><p>{words}</p></section>'
+    formula = "<p>Energy is <math><mi>E</mi><mo>=</mo><mi>m</mi><annotation>E=m</annotation></math>.</p>"
+    menus = '<div id="navigation"><a href=x>Next page</a></div><div id="comments"><p>Nice text!</div><div id="cookie-notice">We use cookies</div>'
+    lines = extract(f"<article><h1>Title</h1>{parts}{section}{formula}{menus}</article>").split("\n")
+    assert [line for line in lines if line != words.strip()] == [
+        "Title", "About pagination", "About cookies", "About search", "About comments", "Finding the way", "Energy is E=m.",
+    ]
+
+
 def test_main_text_keeps_short_blocks_beside_long_ones():
     long = "".join(f"<p>{n} {'words of a long section ' * 12}</p>" for n in range(10))
     short = "<h1>A short headline</h1><p>First paragraph.</p>"

@@ -27,7 +27,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"([^\s=/\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 
-RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "xmp"}
+RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "xmp", "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 SKIPPED_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "object", "canvas", "audio", "video"}
 SKIPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu", "menubar"}
@@ -48,11 +48,18 @@ LAYOUT_NAMES = re.compile(
     rf"|signup|login|search|toolbar|widget){_PART}",
     re.IGNORECASE,
 )
+# As the id of a part of the article, any other name of one word may stem from the part's headline.
+NEVER_HEADLINES = {
+    "comment", "comments", "respond", "replies", "disqus", "ad", "ads", "advert", "adverts", "advertisement", "advertisements", "advertising",
+    "sponsor", "sponsors", "sponsored", "promo", "promos", "promotion", "promotions", "subscribe", "newsletter", "consent", "gdpr",
+    "banner", "notice", "alert", "popup", "modal",
+}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = {
     "html", "body", "article", "main", "section", "div", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd",
     "table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption", "blockquote", "pre", "figure", "figcaption", "header", "address",
     "hr", "center", "details", "summary", "fieldset", *SKIPPED_TAGS,
-}
+}
 # Blocks that hold running text; the page's core is never one of them alone but what contains it.
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "tr", "td", "th", "blockquote", "ul", "ol", "dl", "tbody", "table"}
 # An element of these kinds ends an open one of the same group.
@@ -73,8 +80,8 @@ class Node:
         self.in_main = tag in ("article", "main") or parent is not None and parent.in_main
 
 
-# How surely an element is skipped: MAYBE gives way to what the element holds.
-MAYBE, SURELY = 1, 2
+# How surely an element is skipped: MAYBE gives way to what the element holds, UNLESS_TEXT to text that is no links.
+UNLESS_TEXT, MAYBE, SURELY = 1, 2, 3
 
 
 def _skipped(tag: str, attributes: str, in_main: bool) -> int:
@@ -89,7 +96,13 @@ def _skipped(tag: str, attributes: str, in_main: bool) -> int:
         if name == "role" and value.lower() in SKIPPED_ROLES:
             found = max(found, MAYBE if value.lower() == "form" else SURELY)
         elif name in ("class", "id"):
+            if name == "id" and tag in HEADINGS:
+                continue
             for word in value.split():
+                if name == "id" and in_main and word.isalpha() and word.lower() not in NEVER_HEADLINES:
+                    if FOREIGN_NAMES.fullmatch(word) or LAYOUT_NAMES.fullmatch(word):
+                        found = max(found, UNLESS_TEXT)
+                    continue
                 if FOREIGN_NAMES.fullmatch(word):
                     return SURELY
                 if LAYOUT_NAMES.fullmatch(word):
@@ -101,12 +114,16 @@ def _settle_skips(nodes: list[Node]) -> None:
     """Decide on every MAYBE by the text inside, and hand the skips down; parents come before children in ``nodes``."""
     place = {id(node): at for at, node in enumerate(nodes)}
     above = [place[id(node.parent)] if node.parent else 0 for node in nodes]
-    size, sure = [node.chars for node in nodes], [False] * len(nodes)
+    size, linked, sure = [node.chars for node in nodes], [node.link_chars for node in nodes], [False] * len(nodes)
     for at, node in enumerate(nodes):
         sure[at] = sure[above[at]] or node.skip == SURELY
     for at in range(len(nodes) - 1, 0, -1):
         if not sure[at]:
             size[above[at]] += size[at]
+            linked[above[at]] += linked[at]
+    for at, node in enumerate(nodes):
+        if node.skip == UNLESS_TEXT and 2 * linked[at] <= size[at]:
+            node.skip = 0
 
     def show(tag: str, least: int) -> None:
         """Skip nothing around the longest element of this tag, if it has more than ``least`` characters."""
@@ -159,7 +176,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                 node.parts.append(" ")
             if inline_skip:
                 inline_skip = _inside_skipped_inline(inline_skip, tag, closing, attributes)
-            elif not closing and tag not in VOID and _skipped(tag, attributes, node.in_main):
+            elif not closing and tag not in VOID and _skipped(tag, attributes, node.in_main) > UNLESS_TEXT:
                 inline_skip = [tag]
             elif tag == "a":
                 links = 0 if closing else 1

@@ -27,7 +27,7 @@ from vectorfeed.session import ship_package
 LOOKALIKES = {
     "a": "@4αаɑ", "b": "8в", "c": "сϲ", "e": "3еε", "g": "9ɡ", "h": "һн", "i": "1!іιı", "j": "ј", "k": "κк",
     "l": "ӏ", "m": "м", "n": "п", "o": "0οоσ", "p": "ρр", "s": "5$ѕ", "t": "7τт", "u": "υ", "v": "ν", "w": "ω", "x": "хχ", "y": "уγ",
-}
+}
 
 
 def _folding() -> np.ndarray:
