@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from vectorfeed.llm import jaccard_join, language, pii
+from vectorfeed.llm import jaccard_join, language, language_model, pii
 from vectorfeed.llm.decontaminate import Passages, find_in, find_leaks, plain
 from vectorfeed.llm.elias_fano import SortedNumbers
 from vectorfeed.llm.html_text import extract, extract_main_text
@@ -124,6 +124,30 @@ def test_text_scores(spark, texts):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+@pytest.mark.parametrize("common", [1 << 18, 5, 0])
+def test_text_probability_matches_plain_counts(spark, texts, monkeypatch, common):
+    """The chances of all words after any word add up to 1, and scores are their products, however few words are common."""
+    monkeypatch.setattr(language_model, "COMMON_WORDS", common)
+    tokens = {i: ["<s>", *(t or "").encode().lower().split(), "</s>"] for i, t in texts if len(t or "") < 2000}
+    train = [words for i, words in tokens.items() if i % 4]
+    pairs = collections.Counter(p for words in train for p in zip(words, words[1:]))
+    single = collections.Counter(w for words in train for w in words[1:])
+    context = collections.Counter(w for words in train for w in words[:-1])
+    share, size = language_model.PAIR_SHARE, single.total() + len(single) + 1
+
+    def chance(before, word):
+        alone = (single[word] + 1) / size
+        return share * pairs[before, word] / context[before] + (1 - share) * alone if context[before] else alone
+
+    for before in ("<s>", b"the", b"unseen", *list(context)[:20]):
+        assert sum(chance(before, word) for word in [*single, "unseen"]) == pytest.approx(1)
+    rows = score_texts(table(spark, [(i, t) for i, t in texts if i in tokens]), F.col("doc_id") % 4 != 0).collect()
+    for r in rows:
+        words = tokens[r.doc_id]
+        # Probabilities are kept in 8 bits.
+        assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in zip(words, words[1:])), abs=0.012 * len(words))
+
+
 def test_language_of_switching_text(spark):
     rng = random.Random(2)
     rows = [(lang, prose(rng, lang)) for lang in WORDS for _ in range(40)]

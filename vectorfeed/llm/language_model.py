@@ -1,8 +1,9 @@
 """Texts scored by a word-pair model kept in Elias-Fano coded tries.
 
 The probability of a word after another is interpolated from how often the
-pair and the word occur in the training texts.  The corpus is dealt into
-shards by word pair.  Each shard builds a trie of its words and, under every
+pair and the word occur in the training texts, so that the chances of all words
+after any other word add up to 1.  The corpus is dealt into shards by word
+pair.  Each shard builds a trie of its words and, under every
 word, of the words seen before it: rising numbers in Elias-Fano levels with
 8-bit codes of the smoothed probabilities, in memory-mapped files that live
 as long as the shard's task.  All texts' pairs of that shard are looked up in
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,15 +70,12 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 
 class _Common:
-    """Counts of the commonest words, and the mean count of all others."""
+    """Counts of the commonest words, and of the words seen before others, known by half of their hash."""
 
-    def __init__(self, word: np.ndarray, n: np.ndarray, total: int, types: int):
+    def __init__(self, word: np.ndarray, n: np.ndarray, total: int, types: int, texts: int):
         order = np.argsort(word)
         self.word, self.n, self.total, self.types = word[order], n[order], total, types
-        self.other = max(1.0, (total - n.sum()) / max(1, types - len(word)))
-        short = (self.word >> np.uint64(32)).astype(np.uint32)
-        self.short, first = np.unique(short, return_index=True)
-        self.short_n = self.n[first]
+        self.contexts = _Contexts(np.append(self.word, BEGIN), np.append(self.n, texts))
 
     def has(self, word: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.word, word), len(self.word) - 1)
@@ -87,20 +85,52 @@ class _Common:
         at = np.minimum(np.searchsorted(self.word, word), len(self.word) - 1)
         return np.where(self.has(word), self.n[at], otherwise) if len(self.word) else otherwise
 
-    def count_short(self, short: np.ndarray) -> np.ndarray:
-        """Count of the words before a pair's second word, known by half of their hash."""
+
+class _Contexts:
+    """How often words occur in training, looked up by the upper half of their hash; words that share it count together."""
+
+    def __init__(self, word: np.ndarray, n: np.ndarray):
+        self.short, place = np.unique(_short(word), return_inverse=True)
+        self.n = np.bincount(place, n, len(self.short))
+
+    def count(self, short: np.ndarray) -> np.ndarray:
         if not len(self.short):
-            return np.full(len(short), self.other)
+            return np.zeros(len(short))
         at = np.minimum(np.searchsorted(self.short, short), len(self.short) - 1)
-        return np.where(self.short[at] == short, self.short_n[at], self.other)
+        return np.where(self.short[at] == short, self.n[at], 0.0)
+
+
+def _short(word: np.ndarray) -> np.ndarray:
+    return (word >> np.uint64(32)).astype(np.uint32)
+
+
+def _shard_of(token: np.ndarray, before: np.ndarray, common: _Common, shards: int) -> np.ndarray:
+    """The shard of each pair: that of its word, or of the pair if the word is common."""
+    pair = mix(token ^ mix(_short(before).astype(np.uint64) + np.uint64(1)))
+    return (np.where(common.has(token), pair, mix(token)) % np.uint64(shards)).astype(np.int64)
+
+
+def _rare_contexts(docs: DataFrame, counts: DataFrame, shared: Broadcast, shards: int) -> DataFrame:
+    """``shard, word, n``: the training count of every word that a shard's pairs follow, other than the common ones."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = shared.value
+        for batch in batches:
+            for chunk in blocks(batch, size=CHUNK_BYTES):
+                _, token, before = _tokens(split_words(chunk.column("text"), lower=True))
+                rare = ~common.has(before) & (before != BEGIN)
+                token, before = token[rare], before[rare]
+                asked = np.unique(np.stack([_shard_of(token, before, common, shards).astype(np.uint64), before]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(asked[0].astype(np.int32)), pa.array(asked[1].view(np.int64))], ["shard", "word"])
+
+    return docs.select("text").mapInArrow(ask, "shard int, word long").distinct().join(counts, "word").select("shard", "word", "n")
 
 
 def _dealt_pairs(batch: pa.RecordBatch, common: _Common, shards: int, name: int) -> Iterator[dict]:
     """One row per shard with the chunk's pairs: words, words before, text numbers and repeats."""
     text, token, before = _tokens(split_words(batch.column("text"), lower=True))
-    short = (before >> np.uint64(32)).astype(np.uint32)
-    pair = mix(token ^ mix(short.astype(np.uint64) + np.uint64(1)))
-    shard = (np.where(common.has(token), pair, mix(token)) % np.uint64(shards)).astype(np.int64)
+    short = _short(before)
+    shard = _shard_of(token, before, common, shards)
     order = np.lexsort((text, short, token, shard))
     text, token, short, shard = text[order], token[order], short[order], shard[order]
     new = np.concatenate([[True], (np.diff(text) != 0) | (token[1:] != token[:-1]) | (short[1:] != short[:-1])])
@@ -127,17 +157,17 @@ def _dealt_pairs(batch: pa.RecordBatch, common: _Common, shards: int, name: int)
 class PairTrie:
     """Words of a shard and the words seen before each, with coded probabilities, in mapped files."""
 
-    def __init__(self, folder: str, word: np.ndarray, before: np.ndarray, times: np.ndarray, common: _Common):
-        """The arrays are the shard's training pairs, with repeats."""
+    def __init__(self, folder: str, word: np.ndarray, before: np.ndarray, times: np.ndarray, common: _Common, rare: _Contexts):
+        """The arrays are the shard's training pairs, with repeats; ``rare`` counts the words before them that aren't common."""
         self.words, place = np.unique(word, return_inverse=True)
         own = np.bincount(place, times, len(self.words))
         self.count = common.count(self.words, own)
-        self.common = common
+        self.common, self.rare = common, rare
         under, pair = np.unique(place.astype(np.uint64) << np.uint64(32) | before, return_inverse=True)
         seen = np.bincount(pair, times, len(under))
         left = (under & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        context = np.maximum(common.count_short(left), seen)
-        chance = np.log10(PAIR_SHARE * seen / context + self._alone(self.count)[(under >> np.uint64(32)).astype(np.int64)])
+        alone = (1 - PAIR_SHARE) * self._alone(self.count)[(under >> np.uint64(32)).astype(np.int64)]
+        chance = np.log10(PAIR_SHARE * seen / self._context(left) + alone)
         self.low, self.step = (chance.min(), max(np.ptp(chance), 1e-9) / 255) if len(chance) else (0.0, 1.0)
         first = SortedNumbers.of(self.words, 1 << 64)
         second = SortedNumbers.of(under, max(1, len(self.words)) << 32)
@@ -151,8 +181,12 @@ class PairTrie:
         self.second = SortedNumbers({k: levels[f"2{k}"] for k in second.arrays}, second.shift)
 
     def _alone(self, count: np.ndarray) -> np.ndarray:
-        """What words with these counts add to their probability after any other word."""
-        return (1 - PAIR_SHARE) * (count + 1) / (self.common.total + self.common.types + 1)
+        """The probability of words with these counts, whatever comes before."""
+        return (count + 1) / (self.common.total + self.common.types + 1)
+
+    def _context(self, before: np.ndarray) -> np.ndarray:
+        """How often the words before others occur in training."""
+        return self.common.contexts.count(before) + self.rare.count(before)
 
     def look_up(self, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Training count of each word, and log10 of its probability after ``before``."""
@@ -160,7 +194,8 @@ class PairTrie:
         at = self.first.find(distinct)
         own = np.where(at >= 0, self.count[np.maximum(at, 0)], 0.0) if len(self.count) else np.zeros(len(at))
         count, at = self.common.count(distinct, own)[place], at[place]
-        chance, known = np.log10(self._alone(count)), at >= 0
+        chance = np.log10(self._alone(count) * np.where(self._context(before) > 0, 1 - PAIR_SHARE, 1.0))
+        known = at >= 0
         pairs, where = np.unique(at[known].astype(np.uint64) << np.uint64(32) | before[known], return_inverse=True)
         found = self.second.find(pairs)[where]
         rows = np.flatnonzero(known)[found >= 0]
@@ -185,9 +220,12 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     path = f"{work_dir(spark, 'language-model')}/words"
     _word_counts(source).write.parquet(path)
     counts = spark.read.parquet(path)
-    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("types")).first()
+    is_end = F.col("word") == int(END.view(np.int64))
+    sums = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("types"), F.coalesce(F.max(F.when(is_end, F.col("n"))), F.lit(0)).alias("texts")
+    ).first()
     top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    common = _Common(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), sums.total, sums.types)
+    common = _Common(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), sums.total, sums.types, sums.texts)
     shared = spark.sparkContext.broadcast(common)
 
     parts = ["number", "train", "text", "word", "before", "times"]
@@ -195,6 +233,8 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
         [("shard", pa.int32()), ("chunk", pa.int64()), ("keys", pa.list_(_arrow_type(source)))] + [(p, pa.binary()) for p in parts]
     )
 
+    summed = pa.schema([("chunk", pa.int64()), dealt.field("keys")] + [(p, pa.binary()) for p in ("number", "train", "sums")])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -203,7 +243,10 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
                     yield pa.RecordBatch.from_pylist([row | {"keys": row["keys"].to_pylist()}], schema=dealt)
                 name += 1
 
-    def score(table: pa.Table) -> pa.Table:
+    def score(table: pa.Table, asked: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return summed.empty_table()
+        rare = _Contexts(asked.column("word").to_numpy().view(np.uint64), asked.column("n").to_numpy())
         read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)]
         word, before, times = (np.concatenate(read(n, k)) for n, k in (("word", np.uint64), ("before", np.uint32), ("times", np.uint32)))
         marks = read("train", bool)
@@ -212,7 +255,7 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
         owner = np.concatenate([p.astype(np.int32) + np.int32(s) for p, s in zip(places, np.cumsum(sizes) - sizes)])
         learn = np.concatenate(marks)[owner]
         with tempfile.TemporaryDirectory() as folder:
-            trie = PairTrie(folder, word[learn], before[learn], times[learn], shared.value)
+            trie = PairTrie(folder, word[learn], before[learn], times[learn], shared.value, rare)
             totals = np.zeros((4, sum(sizes)))
             for at in range(0, len(word), LOOKUPS):
                 part = slice(at, at + LOOKUPS)
@@ -237,7 +280,8 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
 
     layout = f"shard int, chunk long, keys array<{kind}>, " + ", ".join(f"{p} binary" for p in parts)
     partial = f"chunk long, keys array<{kind}>, number binary, train binary, sums binary"
-    scored = source.mapInArrow(deal, layout).groupBy("shard").applyInArrow(score, partial)
+    rare_contexts = _rare_contexts(source, counts, shared, shards)
+    scored = source.mapInArrow(deal, layout).groupBy("shard").cogroup(rare_contexts.groupBy("shard")).applyInArrow(score, partial)
     result = f"key {kind}, train boolean, n_tokens long, n_known long, logs double, score double"
     whole = scored.groupBy("chunk").applyInArrow(add, result)
     base = F.col("logs") - F.col("n_tokens") * F.lit(float(np.log10(common.total + common.types + 1)))
