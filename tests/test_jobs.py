@@ -6,6 +6,7 @@ import json
 import math
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from helpers import difference, duckdb_rows, spark_rows
@@ -102,3 +103,47 @@ def test_embeddings_are_finite_and_shared(spark, small_dir):
         by_question.setdefault(r["question"], set()).add(tuple(r["embedding"]))
         assert len(r["embedding"]) == 768 and all(math.isfinite(x) for x in r["embedding"])
     assert all(len(v) == 1 for v in by_question.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_decoded_values_and_payloads(spark, data_root, folder):
+    rows = pq.read_table(f"{data_root}/{folder}/change_records.parquet").to_pylist()
+    text = lambda r: None if r["value"] is None else r["value"].decode("utf-8", "replace")
+    decoded = spark_rows(jobs.decode_value(spark, f"{data_root}/{folder}"))
+    assert difference([(r["partition"], r["offset"], text(r)) for r in rows], decoded) == ([], [])
+    # An object as payload comes back with its fields, whatever its spacing.
+    plain = lambda payload: payload and json.dumps(json.loads(payload), sort_keys=True) if _is_json(payload) else payload
+    want = [(r["partition"], r["offset"], plain(None if r["value"] is None else _payload(r["value"]))) for r in rows]
+    got = [(p, o, plain(payload)) for p, o, payload in spark_rows(jobs.extract_payload(spark, f"{data_root}/{folder}"))]
+    assert difference(want, got) == ([], [])
+
+
+def _is_json(text):
+    try:
+        json.loads(text)
+    except (TypeError, ValueError):
+        return False
+    return True
+
+
+def test_cells_hold_the_most_similar_vectors(spark, small_dir):
+    """Every stored vector is in the cell of the nearest of the given centroids."""
+    stored = jobs._stored(spark, small_dir).select("id", "embedding").orderBy("id").collect()
+    unit = lambda rows: np.array(rows, float) / np.linalg.norm(np.array(rows, float), axis=1)[:, None]
+    centroids = [r.centroid for r in jobs.train_ivf(spark, small_dir).orderBy("cell").collect()]
+    similar = unit([r.embedding for r in stored]) @ unit(centroids).T
+    got = jobs.assign_cells(spark, small_dir).orderBy("id").collect()
+    assert [r.id for r in got] == [r.id for r in stored]
+    for row, scores in zip(got, similar):
+        assert scores[row.cell] > scores.max() - 1e-12 and abs(row.similarity - scores.max()) < 1e-6
+
+
+def test_contexts_by_index_are_parts_of_the_exact_ones(spark, small_dir):
+    """The index may miss texts but ranks those it finds as the exact search does."""
+    exact = {r.query_id: (r.question, json.loads(r.context)) for r in jobs.retrieve(spark, small_dir).collect()}
+    found = {r.query_id: r for r in jobs.retrieve_with_index(spark, small_dir).collect()}
+    assert set(found) == set(exact)
+    for query_id, (question, texts) in exact.items():
+        row, left = found[query_id], iter(texts)
+        assert row.question == question and row.n_chars == len(row.context)
+        assert all(text in left for text in json.loads(row.context)) and bool(json.loads(row.context)) == bool(texts)
