@@ -32,6 +32,8 @@ BEGIN, END = np.uint64(0x1F123BB5159A55E5), np.uint64(0x8B51F9DD3C6E5E5B)
 COMMON_WORDS = 1 << 18
 PAIR_SHARE = 0.6
 CHUNK_BYTES = 4 << 20
+# Shards for each split of the input: more take less memory each, but every one repeats the texts' numbers.
+SHARDS_PER_SPLIT = 2
 # Pairs looked up at a time.
 LOOKUPS = 1 << 19
 
@@ -127,7 +129,11 @@ def _rare_contexts(docs: DataFrame, counts: DataFrame, shared: Broadcast, shards
 
 
 def _dealt_pairs(batch: pa.RecordBatch, common: _Common, shards: int, name: int) -> Iterator[dict]:
-    """One row per shard with the chunk's pairs: words, words before, text numbers and repeats."""
+    """One row per shard with the chunk's pairs: words, words before, text numbers and repeats.
+
+    The keys of the chunk's texts travel with the first row only.
+    """
+    keys = batch.column("key")
     text, token, before = _tokens(split_words(batch.column("text"), lower=True))
     short = _short(before)
     shard = _shard_of(token, before, common, shards)
@@ -144,7 +150,7 @@ def _dealt_pairs(batch: pa.RecordBatch, common: _Common, shards: int, name: int)
             yield {
                 "shard": at,
                 "chunk": name,
-                "keys": batch.column("key").take(pa.array(texts)),
+                "keys": keys,
                 "train": np.asarray(batch.column("train"))[texts].tobytes(),
                 "number": texts.astype(np.int32).tobytes(),
                 "text": place.astype(np.uint32 if len(texts) > 65535 else np.uint16).tobytes(),
@@ -152,6 +158,7 @@ def _dealt_pairs(batch: pa.RecordBatch, common: _Common, shards: int, name: int)
                 "before": short[rows].tobytes(),
                 "times": times[cut[at] : cut[at + 1]].astype(np.uint32).tobytes(),
             }
+            keys = keys[:0]
 
 
 class PairTrie:
@@ -216,7 +223,7 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     ship_package(spark)
     kind = docs.schema[key].dataType.simpleString()
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    shards = max(spark.sparkContext.defaultParallelism, source.rdd.getNumPartitions())
+    shards = max(spark.sparkContext.defaultParallelism, SHARDS_PER_SPLIT * source.rdd.getNumPartitions())
     path = f"{work_dir(spark, 'language-model')}/words"
     _word_counts(source).write.parquet(path)
     counts = spark.read.parquet(path)
@@ -272,8 +279,8 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
         numbers = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column("number")])
         marks = np.concatenate([np.frombuffer(x.as_buffer(), bool) for x in table.column("train")])
         sums = np.concatenate([np.frombuffer(x.as_buffer(), float).reshape(4, -1) for x in table.column("sums")], axis=1)
-        _, first, place = np.unique(numbers, return_index=True, return_inverse=True)
-        keys = pa.concat_arrays([chunk.flatten() for chunk in table.column("keys").chunks]).take(pa.array(first))
+        text, first, place = np.unique(numbers, return_index=True, return_inverse=True)
+        keys = pa.concat_arrays([chunk.flatten() for chunk in table.column("keys").chunks]).take(pa.array(text))
         tokens, known, logs, score = (np.bincount(place, line) for line in sums)
         columns = [keys, marks[first], tokens.round().astype(np.int64), known.round().astype(np.int64), logs, score]
         return pa.table(columns, names=["key", "train", "n_tokens", "n_known", "logs", "score"])
