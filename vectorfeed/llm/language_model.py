@@ -271,14 +271,15 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
                     line += np.bincount(owner[part], values * times[part], len(line))
             del trie
         rows = np.cumsum(sizes) - sizes
-        parts = [totals[:, at : at + n].tobytes() for at, n in zip(rows, sizes)]
+        counted = totals[:2].round().astype(np.uint32)
+        parts = [counted[:, at : at + n].tobytes() + totals[2:, at : at + n].tobytes() for at, n in zip(rows, sizes)]
         return table.select(["chunk", "keys", "number", "train"]).append_column("sums", pa.array(parts, pa.binary()))
 
     def add(table: pa.Table) -> pa.Table:
         """Sums of a chunk's texts over all shards."""
         numbers = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column("number")])
         marks = np.concatenate([np.frombuffer(x.as_buffer(), bool) for x in table.column("train")])
-        sums = np.concatenate([np.frombuffer(x.as_buffer(), float).reshape(4, -1) for x in table.column("sums")], axis=1)
+        sums = np.concatenate([_unpacked(x.as_buffer().to_pybytes()) for x in table.column("sums")], axis=1)
         text, first, place = np.unique(numbers, return_index=True, return_inverse=True)
         keys = pa.concat_arrays([chunk.flatten() for chunk in table.column("keys").chunks]).take(pa.array(text))
         tokens, known, logs, score = (np.bincount(place, line) for line in sums)
@@ -297,6 +298,12 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     )
 
 
+def _unpacked(sums: bytes) -> np.ndarray:
+    """Two lines of counts in 4 bytes each and two of logarithms in 8, one column per text."""
+    n = len(sums) // 24
+    return np.concatenate([np.frombuffer(sums, np.uint32, 2 * n).reshape(2, n), np.frombuffer(sums, float, 2 * n, 8 * n).reshape(2, n)])
+
+
 def _arrow_type(source: DataFrame) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 
