@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from vectorfeed.llm import jaccard_join, language, language_model, pii
+from vectorfeed.llm import decontaminate, jaccard_join, language, language_model, pii
 from vectorfeed.llm.decontaminate import Passages, find_in, find_leaks, plain
 from vectorfeed.llm.elias_fano import SortedNumbers
 from vectorfeed.llm.html_text import extract, extract_main_text
@@ -317,7 +317,9 @@ def test_leaks_with_edits(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (1, 1)}
 
 
-def test_leaks_of_excerpts_from_any_place():
+@pytest.mark.parametrize("pairs", [1 << 20, 50])
+def test_leaks_of_excerpts_from_any_place(monkeypatch, pairs):
+    monkeypatch.setattr(decontaminate, "PAIRS", pairs)
     rng = random.Random(9)
     letters = "abcdefghijklmnopqrstuvwxyz "
     items = [(i, "".join(rng.choices(letters, k=n)).replace(" ", "x")) for i, n in enumerate((300, 359, 700, 100))]
@@ -336,6 +338,47 @@ def test_leaks_of_excerpts_from_any_place():
     assert found == want
 
 
+def plain_edits(part, text):
+    """Fewest edits that turn ``part`` into some part of ``text``, one cell at a time."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(part, 1):
+        new = [i]
+        for j, other in enumerate(text, 1):
+            new.append(min(new[-1] + 1, row[j] + 1, row[j - 1] + (letter != other)))
+        row = new
+    return min(row)
+
+
+@pytest.mark.parametrize("pairs", [1 << 20, 50])
+def test_leaks_match_alignment_with_every_item(monkeypatch, pairs):
+    monkeypatch.setattr(decontaminate, "PAIRS", pairs)
+    rng = random.Random(12)
+    items = [(i, " ".join(rng.choices(["0,", "1,", "ab", "[0,", "x"], k=28))) for i in range(8)]
+    texts = []
+    for i in range(60):
+        part = list(items[i % 8][1])
+        for at in rng.sample(range(len(part)), i // 8):
+            part[at] = rng.choice(["", "#", "0"])
+        texts.append("0, 0, 0, " * rng.randrange(40) + "".join(part) + " 0, 0, 1," * rng.randrange(9))
+    passages = Passages.of(items, 0.05)
+    # Only whole items are looked for here; excerpts have a test of their own.
+    monkeypatch.setattr(decontaminate, "find_excerpts", lambda *_: [])
+    found = {(doc, item) for doc, item, *_ in find_in(passages, *plain(pa.array(texts)))}
+    limits = dict(zip(passages.item, passages.edits))
+    assert found == {(d, i) for d, text in enumerate(texts) for i, item in items if plain_edits(item, text) <= limits[i]}
+
+
+def test_leaks_in_long_runs_of_one_sign():
+    code = [(i, f"def f{i}(values):\n" + "".join(f"{' ' * 4 * d}for v{d} in values[{i * d}]:\n" for d in range(1, 12)) + "-" * 300) for i in range(40)]
+    passages = Passages.of(code, 0.05)
+    reindented = code[7][1].replace("    ", "\t  \t  ")
+    texts = [" " * 1_000_000, "-" * 1_000_000 + reindented + "\n" * 1_000_000, "(\n" + " " * 40 + ")\n" * 9]
+    data, bounds = plain(pa.array(texts))
+    assert len(data) < 3000
+    assert {(doc, item) for doc, item, *_ in find_in(passages, data, bounds)} >= {(1, 7)}
+    assert not [f for f in find_in(passages, data, bounds) if f[0] != 1]
+
+
 def test_mixing_reaches_targets(spark):
     rng = random.Random(6)
     rows = [(i, prose(rng, lang, 50), lang) for i, lang in enumerate(["en"] * 90 + ["de"] * 30)] + [(900, None, None), (901, "", "en")]

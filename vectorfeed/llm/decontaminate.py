@@ -29,18 +29,29 @@ PIECE, STRIDE = 240, 120
 EXCERPT = 80
 # Excerpts aligned at a time.
 ALIGNED = 2048
+# Pairs of equal q-grams compared at a time.  A text with more is searched in stretches; what is found is shorter than OVERLAP.
+PAIRS, OVERLAP = 1 << 20, 512
 # Benchmark text held by every task at a time; a larger benchmark takes several passes over the documents.
 BENCHMARK_BYTES = 8 << 20
 
 # All white space and control characters as spaces.
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[:33] = 32
+# How often a byte counts where it is repeated: indentation, rules and leaders tell nothing, and would match each other everywhere.
+_REPEATS = np.full(256, 4)
+_REPEATS[32] = 1
 
 
 def plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case bytes of the texts as they are compared, and the bounds of each."""
     data, bounds = text_bytes(pc.utf8_lower(texts))
-    return _PLAIN[data], bounds
+    data = _PLAIN[data]
+    first = np.ones(len(data) + 1, bool)
+    first[1:-1] = data[1:] != data[:-1]
+    first[bounds] = True
+    place = np.arange(len(data))
+    kept = place - np.maximum.accumulate(np.where(first[:-1], place, 0)) < _REPEATS[data]
+    return data[kept], np.concatenate([[0], np.cumsum(kept)])[bounds]
 
 
 @dataclass
@@ -179,8 +190,8 @@ def find_excerpts(
     return found
 
 
-def find_in(passages: Passages, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, object, int, int, int]]:
-    """(text, item, first byte, last byte + 1, edits) of every piece found in the texts, or else of an excerpt."""
+def gram_hits(passages: Passages, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places of q-grams that the passages hold too: text, place, first entry in ``passages.gram``, number of entries."""
     gram = byte_runs(data, Q)
     at = np.flatnonzero(passages.present[gram >> np.uint64(42)])
     first = np.searchsorted(passages.gram, gram[at])
@@ -189,23 +200,33 @@ def find_in(passages: Passages, data: np.ndarray, bounds: np.ndarray) -> list[tu
     text = np.searchsorted(bounds, at, "right") - 1
     whole = at + Q <= bounds[text + 1]
     at, first, text = at[whole], first[whole], text[whole]
-    times = np.searchsorted(passages.gram, gram[at], "right") - first
-    row = np.repeat(np.arange(len(at)), times)
-    place = np.repeat(first - (np.cumsum(times) - times), times) + np.arange(len(row))
-    piece, diagonal = passages.owner[place], at[row] - passages.offset[place]
-    width = 2 * passages.edits[piece] + 1
-    found = []
-    band = (diagonal + PIECE + STRIDE) // width
-    hits = np.stack([np.tile(text[row], 2), np.tile(piece, 2), np.concatenate([band, band - 1]), np.tile(passages.offset[place], 2)])
-    if not hits.shape[1]:
-        return found
+    return text, at, first, np.searchsorted(passages.gram, gram[at], "right") - first
+
+
+def stretches(at: np.ndarray, times: np.ndarray) -> Iterator[slice]:
+    """Overlapping runs of the places ``at``, each with about ``PAIRS`` pairs at most or of twice the overlap."""
+    pairs = np.concatenate([[0], np.cumsum(times)])
+    begin = 0
+    while begin < len(at):
+        end = max(int(np.searchsorted(pairs, pairs[begin] + PAIRS, "right")) - 1, int(np.searchsorted(at, at[begin] + 2 * OVERLAP)))
+        yield slice(begin, end)
+        if end >= len(at):
+            return
+        begin = int(np.searchsorted(at, at[end] - OVERLAP))
+
+
+def find_pieces(
+    passages: Passages, data: np.ndarray, bounds: np.ndarray, text: np.ndarray, piece: np.ndarray, at: np.ndarray, offset: np.ndarray
+) -> list[tuple[int, object, int, int, int]]:
+    """Every piece found, from the q-gram hits of pieces at ``at``."""
+    band = (at - offset + PIECE + STRIDE) // (2 * passages.edits[piece] + 1)
+    hits = np.stack([np.tile(text, 2), np.tile(piece, 2), np.concatenate([band, band - 1]), np.tile(offset, 2)])
     # An offset counts once in a band, however often its q-gram recurs there.
-    order = np.lexsort(hits[::-1])
-    hits = hits[:, order]
+    hits = hits[:, np.lexsort(hits[::-1])]
     hits = hits[:, np.concatenate([[True], (np.diff(hits) != 0).any(0)])]
     cell = np.flatnonzero(np.concatenate([[True], (np.diff(hits[:3]) != 0).any(0)]))
     count = np.diff(np.append(cell, hits.shape[1]))
-    done: dict[tuple, int] = {}
+    found, done = [], {}
     for i in np.flatnonzero(count >= passages.least[hits[1, cell]]):
         doc, p, b, _ = (int(x) for x in hits[:, cell[i]])
         w, e, size = int(2 * passages.edits[p] + 1), int(passages.edits[p]), len(passages.piece[p])
@@ -219,8 +240,27 @@ def find_in(passages: Passages, data: np.ndarray, bounds: np.ndarray) -> list[tu
         if edits <= e:
             found.append((doc, passages.item[p], start + stop - size, start + stop, edits))
             done[doc, p] = start + stop
+    return found
+
+
+def find_in(passages: Passages, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, object, int, int, int]]:
+    """(text, item, first byte, last byte + 1, edits) of every piece found in the texts, or else of an excerpt."""
+    text, at, first, times = gram_hits(passages, data, bounds)
+
+    def pairs(part: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        n = times[part]
+        row = np.repeat(np.arange(len(n)), n)
+        place = np.repeat(first[part] - (np.cumsum(n) - n), n) + np.arange(len(row))
+        return text[part][row], passages.owner[place], at[part][row], passages.offset[place]
+
+    parts = list(stretches(at, times))
+    found = list(dict.fromkeys(f for part in parts for f in find_pieces(passages, data, bounds, *pairs(part))))
     known = {(doc, item) for doc, item, *_ in found}
-    return found + find_excerpts(passages, data, bounds, text[row], piece, at[row], passages.offset[place], known)
+    for part in parts:
+        more = find_excerpts(passages, data, bounds, *pairs(part), known)
+        known |= {(doc, item) for doc, item, *_ in more}
+        found += more
+    return found
 
 
 def find_leaks(
@@ -229,10 +269,12 @@ def find_leaks(
     """``key``, ``item``, ``n_found`` and ``edits`` for each document with (a part of) a benchmark item.
 
     A piece counts as found when at most ``edit_rate`` of its bytes are
-    edited; case and the kind of white space do not matter.  Where no piece is
-    found, any ``EXCERPT`` bytes of an item count as one, with the same rate.
-    ``edits`` is the smallest number in a found piece.  Items of under ``Q`` bytes, null ones
-    included, are never found, nor is anything in a null or empty text.
+    edited; case, the kind and amount of white space, and repeats of one sign
+    beyond the fourth do not matter.  Where no piece is found, any
+    ``EXCERPT`` bytes of an item count as one, with the same rate.  ``edits``
+    is the smallest number in a found piece.  Items of under ``Q`` bytes after
+    that, null ones included, are never found, nor is anything in a null or
+    empty text.
     Repeated documents, and repeated items, give a row for each key and item.
     """
     spark = docs.sparkSession
