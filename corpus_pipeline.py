@@ -1,12 +1,14 @@
 """From raw documents to a training corpus, in five stages.
 
 Each stage takes the documents that the stage before it left, as a table, and
-applies one operator of ``vectorfeed.llm`` to all of them.
+applies one operator of ``vectorfeed.llm`` to all of them.  Documents may have
+any further columns, also ones named like those that the operators add; they
+stay as they are.  An empty table gives an empty one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorfeed.llm.decontaminate import find_leaks
@@ -19,8 +21,16 @@ from vectorfeed.operators.rows import BROADCAST_MAX_BYTES
 from vectorfeed.session import work_dir
 from vectorfeed.sources.tables import read_table
 
-# Texts whose likeliest language has a smaller share are no running text of any known language.
-LEAST_LANGUAGE_SCORE = 0.4
+
+def _carried(docs: DataFrame, *used: str) -> DataFrame:
+    """``used`` columns of ``docs``, and all others in one column, so that no operator can replace them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*others).alias("carried columns"))
+
+
+def _columns(docs: DataFrame, *used: str) -> list[Column]:
+    """The columns of ``docs``, in their order, taken from what ``_carried`` made of them."""
+    return [F.col(c) if c in used else F.col("carried columns").getField(c).alias(c) for c in docs.columns]
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -32,14 +42,20 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents written in a language that the labelled ones teach; their ``lang`` stays as it is."""
+    """Documents written in a language, or in several; their ``lang`` stays as it is.
+
+    Null and empty texts, and those without a letter, are in none and go.
+    """
     model = fit_field(labelled_sample(docs, "lang", per_label=100))
-    named = identify_language(docs, model)
-    return named.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    named = identify_language(_carried(docs, "text"), model)
+    return named.where(F.col("lang_pred") != UNDETERMINED).select(*_columns(docs, "text"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near copies: the one with the smallest id."""
+    """One document of every group of near copies: the one with the smallest id.
+
+    Of rows that repeat both id and text one stays.  Texts without words are near copies of nothing.
+    """
     path = work_dir(spark, "near-copies")
     jaccard_components(docs).write.parquet(path)
     groups = spark.read.parquet(path)
@@ -51,21 +67,30 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item; null and empty texts hold none."""
     return _without(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind; ``n_chars`` follows the new text."""
-    clean = redact(find_personal_data(docs))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """All documents, with personal data replaced by its kind; ``n_chars`` follows the new text (null for a null text)."""
+    clean = redact(find_personal_data(_carried(docs, "text", "n_chars")))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*_columns(docs, "text", "n_chars"))
 
 
 def balanced_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The corpus with the same share of tokens for every language: each document as often as its rate says."""
-    mixed = mix_to_targets(docs, fit_domains(labelled_sample(docs, "lang", per_label=500)))
+    """The corpus with the same share of tokens for every language: each document as often as its rate says.
+
+    ``n_tokens``, ``rate`` and ``copy`` (from 1) tell how; where documents
+    have a column of such a name already, theirs stays instead.  Null and
+    empty texts add no tokens.
+    """
+    model = fit_domains(labelled_sample(docs, "lang", per_label=500))
+    mixed = mix_to_targets(_carried(docs, "doc_id", "text"), model)
     copies = F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies")).otherwise(F.array().cast("array<int>")))
-    return mixed.select(*docs.columns, "n_tokens", "rate", copies.alias("copy"))
+    taken = {c.lower() for c in docs.columns}
+    added = [c for c in ("n_tokens", "rate", "copy") if c not in taken]
+    repeated = mixed.withColumn("copy", copies)
+    return repeated.select(*_columns(docs, "doc_id", "text"), *added)
 
 
 STAGES = [
