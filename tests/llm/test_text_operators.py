@@ -221,6 +221,16 @@ def test_personal_data_that_strict_patterns_miss(spark):
     assert judged.count() == pii.labelled_examples(spark).count() and wrong.collect() == []
 
 
+def test_personal_data_in_a_text_full_of_it(spark):
+    # Invented addresses and numbers, some of them masked, between letters of several bytes.
+    forms = ["é jo{}@example.org", "ü jo{} [at] site [dot] org", "日本 555-555-0142"]
+    parts = [forms[i % 3].format(i) for i in range(60_000)]
+    docs = table(spark, [(1, "; ".join(parts)), (2, "")])
+    found = pii.find_personal_data(docs)
+    clean = {r.doc_id: r.text for r in pii.redact(found).collect()}
+    assert clean == {1: "; ".join(["é [EMAIL]", "ü [EMAIL]", "日本 [PHONE]"] * 20_000), 2: ""}
+
+
 def test_toxicity_on_new_texts(spark):
     rng = random.Random(4)
     bad = ["grumblefool", "snarkwit"]  # invented insults

@@ -18,6 +18,7 @@ the counts of each feature pattern, of which there are at most
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +105,8 @@ EXAMPLES = {
 }
 
 ROUNDS, RATE, SHRINK = 20, 0.5, 1.0
+# Characters that are read together when spans are replaced: reading from the start of a long text each time is slow.
+BLOCK = 2048
 
 
 def _matches(text: Column, pattern: str, guard: str | None = None) -> Column:
@@ -127,21 +130,32 @@ def _matches(text: Column, pattern: str, guard: str | None = None) -> Column:
     kind = "array<struct<value:string,start:int,end:int,before:string>>"
     empty = F.array().cast(kind)
 
-    def add(found, x):
-        start = found["at"] + x["gap"]
+    def add(at, x):
+        start = at + x["gap"]
         end = start + F.length(x["value"])
         one = F.struct(x["value"].alias("value"), start.alias("start"), end.alias("end"), x["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(found["out"], F.array(one)).alias("out"))
+        return end, F.array(one)
+
+    return F.when(text.rlike(guard or pattern), _walk(items, F.lit(0), empty, add)).otherwise(empty)
+
+
+def _walk(items: Column, at: Column, empty: Column, add: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``add`` returns for each of ``items``, joined; it gets what it noted at the item before, first ``at``.
+
+    ``add`` returns the new note and an array.  Results are gathered in
+    chunks, so that very many items take no quadratic time.
+    """
+
+    def step(found, x):
+        note, more = add(found["at"], x)
+        return F.struct(note.alias("at"), F.concat(found["out"], more).alias("out"))
 
     def add_chunk(chunks, chunk):
         begin = F.struct(F.element_at(chunks, -1)["at"].alias("at"), empty.alias("out"))
-        return F.concat(chunks, F.array(F.aggregate(chunk, begin, add)))
+        return F.concat(chunks, F.array(F.aggregate(chunk, begin, step)))
 
-    chunks = F.aggregate(
-        _chunked(items), F.array(F.struct(F.lit(0).alias("at"), empty.alias("out"))), add_chunk
-    )
-    found = F.flatten(F.transform(chunks, lambda c: c["out"]))
-    return F.when(text.rlike(guard or pattern), found).otherwise(empty)
+    chunks = F.aggregate(_chunked(items), F.array(F.struct(at.alias("at"), empty.alias("out"))), add_chunk)
+    return F.flatten(F.transform(chunks, lambda c: c["out"]))
 
 
 def _chunked(items: Column, size: int = 256) -> Column:
@@ -329,23 +343,38 @@ def _accepted(proposal: Column, model: dict) -> Column:
     return out
 
 
+def _outside(found: Column, spans: Column) -> Column:
+    """The spans of ``found`` that are inside none of ``spans`` of their kind, which do not overlap each other.
+
+    Both are walked once, side by side: only the last one of ``spans`` that begins before a find can hold it.
+    """
+    empty = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    marked = lambda rows, new: F.transform(rows, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), F.lit(new).alias("new"), s["end"].alias("end")))
+
+    def add(last, x):
+        held = (last["kind"] == x["kind"]) & (last["end"] >= x["end"])
+        return F.when(x["new"], last).otherwise(_fields(x, "kind", "end")), F.when(x["new"] & ~held, F.array(_fields(x, "start", "kind", "end"))).otherwise(empty)
+
+    both = F.array_sort(F.concat(marked(spans, False), marked(found, True)))
+    none = F.struct(F.lit(-1).alias("kind"), F.lit(-1).alias("end"))
+    return F.when(F.size(found) > 0, _walk(both, none, empty, add)).otherwise(empty)
+
+
 def find_personal_data(docs: DataFrame, text: str = "text", model: dict | None = None) -> DataFrame:
     """``docs`` with ``base_spans`` and ``spans``: arrays of (start, kind, end), kind indexing ``KINDS``.
 
     Positions count characters, the end is exclusive.  ``spans`` holds the
     strict finds and the accepted proposals that are not inside one of them.
     Null and empty texts have none; rows are neither dropped nor merged.
-    ``model`` defaults to one fitted on ``EXAMPLES``.
+    Columns of those two names are replaced.  ``model`` defaults to one fitted on ``EXAMPLES``.
     """
     if model is None:
         model = fit(labelled_examples(docs.sparkSession))
     found = docs.withColumn("base_spans", strict_spans(F.col(text)))
     if not model:
         return found.withColumn("spans", F.col("base_spans"))
-    inside = lambda p: F.exists("base_spans", lambda o: (o["kind"] == p["kind"]) & (o["start"] <= p["start"]) & (o["end"] >= p["end"]))
-    extra = F.filter(proposals(F.col(text)), lambda p: _accepted(p, model) & ~inside(p))
-    extra = F.transform(extra, lambda p: _fields(p, "start", "kind", "end"))
-    return found.withColumn("spans", F.array_sort(F.array_distinct(F.concat("base_spans", extra))))
+    extra = _outside(F.filter(proposals(F.col(text)), lambda p: _accepted(p, model)), F.col("base_spans"))
+    return found.withColumn("spans", F.array_sort(F.concat("base_spans", extra)))
 
 
 def count_of(spans: Column, kind: str) -> Column:
@@ -363,25 +392,23 @@ def span_list(spans: Column) -> Column:
 
 def redact(found: DataFrame, text: str = "text") -> DataFrame:
     """Put ``[KIND]`` in place of every span, overlapping ones as one; drops the span columns."""
-    pieces = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(
-                s["start"] >= acc["at"],
-                F.concat(
-                    acc["out"],
-                    F.array(
-                        F.substring(F.col(text), acc["at"] + 1, s["start"] - acc["at"]),
-                        F.concat(F.lit("["), F.upper(F.get(F.array(*map(F.lit, KINDS)), s["kind"])), F.lit("]")),
-                    ),
-                ),
-            )
-            .otherwise(acc["out"])
-            .alias("out"),
-        ),
-        lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(F.col(text), acc["at"] + 1, F.length(F.col(text)))),
-    )
-    clean = F.when(F.size("spans") > 0, pieces).otherwise(F.col(text))
+    names = F.array(*map(F.lit, KINDS))
+
+    def replaced(blocks: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            """Characters of the text, read from the blocks they are in."""
+            first = F.floor(start / BLOCK).cast("int")
+            near = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+            return F.substring(near, start - first * BLOCK + 1, end - start)
+
+        def add(at, s):
+            mark = F.concat(F.lit("["), F.upper(F.get(names, s["kind"])), F.lit("]"))
+            return F.greatest(at, s["end"]), F.when(s["start"] >= at, F.array(part(at, s["start"]), mark)).otherwise(F.array().cast("array<string>"))
+
+        end = F.struct(F.length(text).alias("start"), F.lit(None).cast("int").alias("kind"), F.length(text).alias("end"))
+        # The text's end is a span without a kind, whose mark is null and left out.
+        return F.array_join(_walk(F.concat("spans", F.array(end)), F.lit(0), F.array().cast("array<string>"), add), "")
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    clean = F.when(F.size("spans") > 0, F.get(F.transform(F.array(blocks), replaced), F.lit(0))).otherwise(F.col(text))
     return found.withColumn(text, clean).drop("spans", "base_spans")
