@@ -186,6 +186,11 @@ def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.document_field_profile(_current(spark, data_dir))
 
 
+def documents_as_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current documents as one typed table, with the fields that do not fit their column."""
+    return fields.documents_as_table(_current(spark, data_dir))
+
+
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 64-bit id per distinct (partition, offset)."""
     return ch.assign_ids(_records(spark, data_dir))
@@ -535,6 +540,14 @@ def maintain_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.rows()
 
 
+def search_lasting_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 400 per question, with texts, through the index that is kept with the collection."""
+    index = LastingIndex(spark, work_dir(spark, "lasting_index"))
+    questions = read_table(spark, data_dir, "question_vectors")
+    hits = retrieval.search_lasting_index(index, questions, _stored(spark, data_dir), _texts(spark, data_dir))
+    return hits.select("query_id", "rank", "id", "score", "text")
+
+
 def search_with_fresh_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index search over the older batches plus exact scoring of the newer ones."""
     stored = _stored(spark, data_dir)

@@ -14,6 +14,8 @@ from vectorfeed.operators.answers import (
     extract_questions,
     render_context,
 )
+from vectorfeed.operators.ivf import DEFAULT_NPROBE
+from vectorfeed.operators.lasting_index import LastingIndex
 from vectorfeed.operators.rows import keep_where
 from vectorfeed.operators.search import collect_hit_texts, fetch_output_fields, search_exact
 from vectorfeed.operators.store import check_rows, distinct_ids
@@ -38,6 +40,23 @@ def hits_with_texts(
     return fetch_output_fields(hits, stored if texts is None else texts, ["text"])
 
 
+def search_lasting_index(
+    index: LastingIndex, question_vectors: DataFrame, stored: DataFrame, texts: DataFrame, k: int = DEFAULT_TOP_K, nprobe: int = DEFAULT_NPROBE
+) -> DataFrame:
+    """Ranked hits with their text (``query_id, rank, id, score, text``) through the index kept with a collection.
+
+    ``stored``: the collection's ``id, batch_id, embedding``; ``texts``: its
+    ``id, text``, read for hits alone.  The search trains an index only where
+    there is none yet, and otherwise leaves it as it is: rows stored since its
+    last update are scored exactly.  An empty collection gives no hits.
+    """
+    if index.note() is None:
+        index.update(stored)
+    if index.note() is None:
+        return hits_with_texts(question_vectors, stored, k, texts=texts)
+    return fetch_output_fields(index.search(question_vectors, stored, k, nprobe), texts, ["text"])
+
+
 def contexts(questions: DataFrame, question_vectors: DataFrame, hits: DataFrame) -> DataFrame:
     """``query_id, question, texts, error, context, n_chars`` for every asked question."""
     texts = collect_hit_texts(hits)
