@@ -37,21 +37,24 @@ BENCHMARK_BYTES = 8 << 20
 # All white space and control characters as spaces.
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[:33] = 32
-# How often a byte counts where it is repeated: indentation, rules and leaders tell nothing, and would match each other everywhere.
-_REPEATS = np.full(256, 4)
-_REPEATS[32] = 1
 
 
 def plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case bytes of the texts as they are compared, and the bounds of each."""
+    """Lower-case bytes of the texts as they are compared, and the bounds of each.
+
+    A run of white space becomes one space, and one of another byte four at
+    most: indentation, rules and leaders tell nothing, and would match each
+    other everywhere.
+    """
     data, bounds = text_bytes(pc.utf8_lower(texts))
     data = _PLAIN[data]
-    first = np.ones(len(data) + 1, bool)
-    first[1:-1] = data[1:] != data[:-1]
-    first[bounds] = True
-    place = np.arange(len(data))
-    kept = place - np.maximum.accumulate(np.where(first[:-1], place, 0)) < _REPEATS[data]
-    return data[kept], np.concatenate([[0], np.cumsum(kept)])[bounds]
+    again = np.zeros(len(data) + 1, bool)
+    again[1:-1] = data[1:] == data[:-1]
+    again[bounds] = False
+    again = again[:-1]
+    dropped = again & (data == 32)
+    dropped[3:] |= again[3:] & again[2:-1] & again[1:-2] & again[:-3]
+    return data[~dropped], bounds - np.concatenate([[0], np.cumsum(dropped, dtype=np.int32)])[bounds]
 
 
 @dataclass
@@ -288,6 +291,8 @@ def find_leaks(
         passages = spark.sparkContext.broadcast(Passages.of([tuple(r) for r in part.distinct().collect()], edit_rate))
 
         def search(batches: Iterator[pa.RecordBatch], passages=passages) -> Iterator[pa.RecordBatch]:
+            # Workers serve many tasks, and Arrow keeps the memory that earlier ones used.
+            pa.default_memory_pool().release_unused()
             for batch in batches:
                 for block in blocks(batch):
                     if passages.value.piece and (found := find_in(passages.value, *plain(block.column("text")))):
