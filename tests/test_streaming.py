@@ -9,6 +9,7 @@ import os
 
 from vectorfeed.models.chat import StubChatClient
 from vectorfeed.models.embedders import HashingEmbedder
+from vectorfeed.plans import jobs
 from vectorfeed.plans.ingest import ingest_backfill
 from vectorfeed.schemas import BROKER_RECORD_SCHEMA
 from vectorfeed.sources.change_stream import read_change_stream
@@ -160,3 +161,15 @@ def test_questions_see_whole_batches_only(spark, scratch_dir):
     collection.note_progress(1)
     assert collection.progress() == {"last_batch": 1, "rows": 2}
     assert _fixed_state(collection, os.path.join(scratch_dir, "state")) == state
+
+
+def test_question_stream_reads_tables_kept_as_folders(spark, scratch_dir):
+    """A table of several files is read as a stream like one of a single file."""
+    path = lambda name: os.path.join(scratch_dir, f"{name}.parquet")
+    log = spark.createDataFrame([(i, T0, f"/query?question=q{i}") for i in (1, 2)], "query_id long, ts timestamp, url string")
+    log.repartition(2, "query_id").write.parquet(path("query_log"))
+    spark.createDataFrame([(i, [1.0] * 768) for i in (1, 2)], "query_id long, embedding array<float>").write.parquet(path("question_vectors"))
+    schema = "id long, batch_id long, text string, embedding array<float>, model string, embedded_at timestamp"
+    spark.createDataFrame([(10, 0, "doc", [1.0] * 768, "m", T0)], schema).write.parquet(path("embedded_texts"))
+    answers = jobs.answer_question_stream(spark, scratch_dir).collect()
+    assert sorted((r.query_id, r.question, r.context) for r in answers) == [(1, "q1", '["doc"]'), (2, "q2", '["doc"]')]
