@@ -173,3 +173,13 @@ def test_question_stream_reads_tables_kept_as_folders(spark, scratch_dir):
     spark.createDataFrame([(10, 0, "doc", [1.0] * 768, "m", T0)], schema).write.parquet(path("embedded_texts"))
     answers = jobs.answer_question_stream(spark, scratch_dir).collect()
     assert sorted((r.query_id, r.question, r.context) for r in answers) == [(1, "q1", '["doc"]'), (2, "q2", '["doc"]')]
+
+
+def test_feed_is_read_from_a_table_kept_as_a_folder(spark, scratch_dir):
+    """The service, and the feed on its own, take in the records of every file of the table."""
+    path = lambda name: os.path.join(scratch_dir, f"{name}.parquet")
+    for i in range(3):
+        write_records(spark, path("change_records"), [(None, value("a", {"n": i}), TOPIC, 0, i, T0, 0)])
+    spark.createDataFrame([(1, T0, "/query?question=n")], "query_id long, ts timestamp, url string").write.parquet(path("query_log"))
+    assert [r.collection_rows for r in jobs.answer_from_live_feed(spark, scratch_dir).collect()] == [3]
+    assert jobs.read_change_stream(spark, scratch_dir).count() == jobs.ingest_stream(spark, scratch_dir).count() == 3
