@@ -233,3 +233,14 @@ def test_more_cells_than_one_block_of_centroids(spark, monkeypatch):
     assert {r.id: r.cell for r in ivf.with_cells(vectors, cells, dim=4).collect()} == assigned
     probed = {(r.query_id, r.block) for r in ivf.probe_cells(vectors, cells, nprobe=3, dim=4).collect()}
     assert probed == {(i, cell) for i, row in enumerate(similar.round(12)) for cell in np.argsort(-row, kind="stable")[:3]}
+
+
+def test_training_sample_moves_each_distinct_vector_once(spark, monkeypatch):
+    """Copies are counted where they lie, and still weigh in the sample."""
+    rows = [(i, [1.0, 0.0] if i < 90 else [0.0, float(i)]) for i in range(95)]
+    vectors = spark.createDataFrame(rows, "id long, embedding array<float>").repartition(4)
+    moved, read = [], ivf.list_matrix
+    monkeypatch.setattr(ivf, "list_matrix", lambda column, dim: moved.append(len(column)) or read(column, dim))
+    sample = ivf._sample(vectors, 95, 42)
+    assert moved == [6] and len(sample) == 95 and (sample[:, 0] == 1).sum() == 90
+    assert len(ivf._sample(vectors, 50, 42)) == 50
