@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from vectorfeed.llm.elias_fano import SortedNumbers
 from vectorfeed.llm.html_text import extract, extract_main_text
 from vectorfeed.llm.language_model import score_texts
 from vectorfeed.llm.mixing import fit_domains, mix_to_targets
-from vectorfeed.llm.neighbours import nearest_neighbours
+from vectorfeed.llm.neighbours import _best_in_bin, _bins, nearest_neighbours
 from vectorfeed.llm.repeated_passages import remove_repeated_passages
 from vectorfeed.llm.sampling import labelled_sample
 from vectorfeed.llm.toxicity import fit_lexicon, score_toxicity
@@ -399,3 +400,12 @@ def test_mixing_reaches_targets(spark):
     tokens = sum(n * r * np.array(c) for n, r, c in zip(mixed.n_tokens, mixed.rate, mixed.chances))
     assert tokens == pytest.approx([4500, 1500], rel=1e-2)
     assert mix_to_targets(docs.limit(0), model).count() == 0
+
+
+def test_query_meets_the_leaves_of_a_bin_at_once():
+    """A query comes to a bin once, sees only the leaves it visits there, and leaves with its best vectors alone."""
+    assert _bins({0: 5, 1: 4, 3: 2, 4: 30, 7: 1}, most=10) == {0: 0, 1: 0, 3: 1, 4: 2, 7: 3}
+    held = pd.DataFrame({"id": range(1, 7), "v": [np.array([float(x), 1.0]) for x in (1, 9, 5, 7, 7, 8)], "leaf": [0, 0, 1, 1, 1, 2]})
+    asking = pd.DataFrame({"query_id": [20, 5], "v": [np.array([1.0, 0.0])] * 2, "leaves": [[0, 1], [1, 2]]})
+    found = _best_in_bin(asking, held, k=2)
+    assert sorted(zip(found.query_id, found.vec_id, found.score)) == [(5, 4, 7.0), (5, 6, 8.0), (20, 2, 9.0), (20, 4, 7.0)]
