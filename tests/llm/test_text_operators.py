@@ -125,6 +125,18 @@ def test_text_scores(spark, texts):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_text_scores_do_not_depend_on_the_number_of_shards(spark, texts, monkeypatch):
+    """The words of the texts, not the files they lie in, decide how many shards there are."""
+    some = table(spark, texts[:60])
+    scores = lambda: {r.doc_id: r for r in score_texts(some, F.col("doc_id") % 4 != 0).collect()}
+    few = scores()
+    monkeypatch.setattr(language_model, "WORDS_PER_SHARD", 200)
+    monkeypatch.setattr(language_model, "WAITING_KEYS", 10)
+    for doc_id, r in scores().items():
+        assert r[:5] == few[doc_id][:5] and r.base_score == pytest.approx(few[doc_id].base_score)
+        assert r.score == pytest.approx(few[doc_id].score, abs=0.024 * r.n_tokens)
+
+
 @pytest.mark.parametrize("common", [1 << 18, 5, 0])
 def test_text_probability_matches_plain_counts(spark, texts, monkeypatch, common):
     """The chances of all words after any word add up to 1, and scores are their products, however few words are common."""
