@@ -244,3 +244,19 @@ def test_training_sample_moves_each_distinct_vector_once(spark, monkeypatch):
     sample = ivf._sample(vectors, 95, 42)
     assert moved == [6] and len(sample) == 95 and (sample[:, 0] == 1).sum() == 90
     assert len(ivf._sample(vectors, 50, 42)) == 50
+
+
+def test_best_hits_hold_few_candidates_however_many_vectors_come():
+    rng = np.random.default_rng(5)
+    q_unit, v_unit = (srch.unit_rows(rng.normal(size=(n, 6))) for n in (300, 20_000))
+    # The best vectors come last, so every part brings new candidates.
+    v_unit = v_unit[np.argsort((v_unit @ q_unit.T).max(axis=1))]
+    best = srch._BestHits(q_unit, 5)
+    for start in range(0, len(v_unit), 200):
+        best.add(np.arange(300), np.arange(start, start + 200), v_unit[start : start + 200])
+        assert all(sum(len(part[0]) for part in held) <= 2 * 5 * srch.QUESTION_CHUNK for held in best.held)
+    found = pa.Table.from_batches(best.hits(np.arange(300))).to_pandas()
+    scores = srch.round_half_up(q_unit @ v_unit.T)
+    for question, hits in found.groupby("query_id"):
+        assert hits["id"].tolist() == np.lexsort((np.arange(len(v_unit)), -scores[question]))[:5].tolist()
+    assert found["query_id"].nunique() == 300
