@@ -260,3 +260,15 @@ def test_best_hits_hold_few_candidates_however_many_vectors_come():
     for question, hits in found.groupby("query_id"):
         assert hits["id"].tolist() == np.lexsort((np.arange(len(v_unit)), -scores[question]))[:5].tolist()
     assert found["query_id"].nunique() == 300
+
+
+def test_pair_scores_in_blocks_of_questions(spark):
+    rng = np.random.default_rng(6)
+    questions, vectors = ([(i, rng.normal(size=4).tolist()) for i in range(n)] for n in (40, 30))
+    pairs = spark.createDataFrame([(q, v) for q in range(40) for v in range(q % 30)], "query_id long, id long")
+    frames = [spark.createDataFrame(rows, f"{key} long, embedding array<float>") for rows, key in ((questions, "query_id"), (vectors, "id"))]
+    scored = srch.pair_scores(pairs, *frames, dim=4, max_bytes=200).collect()
+    assert sorted((r.query_id, r.id) for r in scored) == [(q, v) for q in range(40) for v in range(q % 30)]
+    for r in scored:
+        q, v = np.array(questions[r.query_id][1]), np.array(vectors[r.id][1])
+        assert abs(r.score - q @ v / np.linalg.norm(q) / np.linalg.norm(v)) < 1e-6

@@ -43,7 +43,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vectorfeed.functions.vectors import vector_problem
+from vectorfeed.functions.vectors import cosine_similarity_batched, vector_problem
 from vectorfeed.operators.rows import slices
 from vectorfeed.schemas import DEFAULT_TOP_K, EMBEDDING_DIM
 from vectorfeed.session import ship_package, work_dir
@@ -390,6 +390,30 @@ def search_exact(
     return for_distinct_vectors(valid_questions(questions, dim).select("query_id", "embedding"), search)
 
 
+def pair_scores(
+    pairs: DataFrame, questions: DataFrame, vectors: DataFrame, dim: int = EMBEDDING_DIM, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``pairs`` (``query_id, id``) with the cosine of their two vectors, computed pair by pair, as ``score``.
+
+    The stored vectors are joined by id, once per block of questions, and the
+    question vectors of a block (at most about ``max_bytes``) are broadcast.  So
+    no vector moves once per pair.  Each block's scores are written before the
+    next begins, and one block is in memory at a time.
+    """
+    spark = pairs.sparkSession
+    path = work_dir(spark, "pairs")
+    pairs.write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    blocks = max(1, math.ceil(questions.count() * 4 * dim / max_bytes))
+    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
+    for number in range(blocks):
+        asked = questions.where(block == number).select("query_id", F.col("embedding").alias("_q"))
+        found = pairs.where(block == number).join(vectors.select("id", F.col("embedding").alias("_v")), "id")
+        scored = found.join(F.broadcast(asked), "query_id").withColumn("score", cosine_similarity_batched(F.col("_q"), F.col("_v")))
+        scored.drop("_q", "_v").write.mode("append").parquet(f"{path}/scores")
+    return spark.read.parquet(f"{path}/scores")
+
+
 def search_as_of(
     questions: DataFrame, vectors: DataFrame, k: int = DEFAULT_TOP_K, dim: int = EMBEDDING_DIM, plan: str = "auto"
 ) -> DataFrame:
