@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import glob
 import os
 
 
@@ -78,6 +79,16 @@ def test_store_texts_outcomes_and_collection(spark, scratch_dir):
     assert rejects == {i: reason for i, _, _, reason in CASES if reason is not None}
 
 
+def test_many_small_batches_are_written_by_several_tasks(spark, scratch_dir):
+    collection = VectorCollection(spark, os.path.join(scratch_dir, "coll"))
+    data = [(i, i // 2, "text", vec(), "m", T0) for i in range(40)]
+    assert len(store_texts(spark.createDataFrame(data, ROW_SCHEMA), collection).collect()) == 40
+    for name in ("outcomes", "reports"):
+        files = glob.glob(os.path.join(collection.sub_path(name), "batch_id=*", "part-*"))
+        assert len(files) == 20
+        assert len({os.path.basename(path)[:10] for path in files}) > 1
+
+
 def test_plain_texts_are_embedded_and_stored(spark, scratch_dir):
     class FailsOnOneText:
         """Embeds every text but "broken"; a text that is too long must not come here."""
