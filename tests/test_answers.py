@@ -9,10 +9,12 @@ import json
 import sys
 
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from vectorfeed.models.calls import call_chat
 from vectorfeed.models.chat import StubChatClient
 from vectorfeed.operators import answers as ans
+from vectorfeed.plans import answering
 
 URL_CASES = [
     ("/query?question=who+is%20Zo%C3%AB", "who is Zoë"),
@@ -173,3 +175,34 @@ def test_assistant_turns_survive_chunking(spark, small_dir):
     df = spark.createDataFrame(rows, "query_id long, attempt int, status int, body string, error string")
     got = {r["query_id"]: r["answer"] for r in ans.assemble_answers(df).collect()}
     assert got == want
+
+
+def test_requests_are_sent_in_steps_of_bounded_size(spark, scratch_dir, monkeypatch):
+    class Client:
+        """Answers every request at once."""
+
+        def complete(self, request):
+            return 200, "data: [DONE]", None
+
+    steps = []
+
+    def noted(requests, *more):
+        steps.append(requests.agg(F.sum(F.length("request"))).first()[0])
+        return call_chat(requests, *more)
+
+    monkeypatch.setattr(answering, "call_chat", noted)
+    monkeypatch.setattr(answering, "CHARS_PER_STEP", 20_000)
+    monkeypatch.setattr(answering, "REQUESTS_PER_FILE", 4)
+    contexts = spark.range(60).select(
+        F.col("id").alias("query_id"), F.lit("q").alias("question"), F.repeat(F.lit("x"), 1000).alias("context"),
+        F.lit(1000).alias("n_chars"), F.lit(None).cast("string").alias("error"),
+    )
+    responses = answering.generate_completions(ans.build_chat_requests(contexts), Client(), f"{scratch_dir}/responses")
+    assert sorted(r["query_id"] for r in responses.collect()) == list(range(60))
+    assert len(steps) > 2 and max(steps) <= 20_000
+    steps.clear()
+    answers = answering.answer_contexts(contexts, Client(), f"{scratch_dir}/answers")
+    assert sorted((r["query_id"], r["status"]) for r in answers.collect()) == [(i, 200) for i in range(60)]
+    assert len(steps) > 2
+    none = answering.answer_contexts(contexts.limit(0), Client(), f"{scratch_dir}/answers", replace=True)
+    assert none.count() == 0
